@@ -32,15 +32,22 @@ def as_double(c: Column | str) -> Column:
 
 
 def ratio(numerator: Column, denominator: Column, places: int | None = 4) -> Column:
-    """``numerator / denominator`` as an exact decimal quotient, rounded half away from zero.
+    """``numerator / denominator`` rounded half away from zero to ``places``, as a double.
 
-    Both sides should be decimals (counts via :func:`count_ratio`), so the quotient is exact to at
-    least 14 places before rounding. A zero or NULL denominator gives NULL. The result is a double.
+    The rounding is exact: with k = (2|n| * 10^places + |d|) div (2|d|) in integer division of
+    the decimal (or integral) inputs, the result is sign(n/d) * k / 10^places. A decimal quotient
+    would first be cut to the scale Spark can keep (as few as 6 places for wide sums) and then be
+    rounded a second time. A zero or NULL denominator gives NULL, never an error.
+    ``places=None`` returns the unrounded quotient in double precision.
     """
-    q = F.try_divide(numerator, denominator)
-    if places is not None:
-        q = F.round(q, places)
-    return q.cast(T.DoubleType())
+    if places is None:
+        return F.try_divide(numerator.cast(T.DoubleType()), denominator.cast(T.DoubleType()))
+    scale = 10**places
+    divisor = F.when(denominator != 0, F.abs(denominator) * 2)
+    k = F.call_function("div", F.abs(numerator) * (2 * scale) + F.abs(denominator), divisor)
+    negative = (numerator < 0) != (denominator < 0)
+    signed = F.when(negative, -k).otherwise(k)
+    return signed.cast(T.DoubleType()) / float(scale)
 
 
 def count_ratio(numerator: Column, denominator: Column, places: int = 4) -> Column:

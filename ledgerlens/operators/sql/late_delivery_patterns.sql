@@ -1,0 +1,19 @@
+WITH live AS (SELECT DISTINCT * FROM order_headers WHERE deleted_at IS NULL),
+base AS (SELECT * FROM live WHERE cancelled_at IS NULL AND on_time_delivery IS NOT NULL),
+j AS (
+  SELECT CAST(dayofweek(b.order_date) AS INTEGER) AS dow, b.delivery_slot, ro.route_id, r.driver_id,
+         b.on_time_delivery AS on_time
+  FROM base b
+  LEFT JOIN route_orders ro ON ro.order_number = b.order_number
+  LEFT JOIN routes r ON r.id = ro.route_id
+),
+g AS (
+  SELECT dow, delivery_slot, route_id, driver_id, count(*) AS total_orders,
+         count(*) FILTER (WHERE NOT on_time) AS late_orders
+  FROM j GROUP BY 1, 2, 3, 4
+  HAVING count(*) >= 30
+)
+SELECT dow, delivery_slot, route_id, driver_id, total_orders, late_orders,
+       CAST((2 * late_orders * 10000 + total_orders) // (2 * total_orders) AS DOUBLE) / 10000 AS late_rate
+FROM g
+ORDER BY late_rate DESC
