@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -255,12 +255,12 @@ def ar_history_daily(
     """Overdue invoice count and value as they stood on each day of the window.
 
     An order is overdue on day d when issued on or before d, due before d, and unpaid or paid on or
-    after d. Each order contributes +1 on the first such day and -1 after the last, clipped to the
+    after d (so still overdue on the day it is paid). Each order contributes +1 on the first such day and -1 after the last, clipped to the
     window; the per-day changes are summed (map-side) and accumulated over the calendar, whose length
     is the number of days in the window. Orders are never expanded per day.
     """
     first = F.greatest(F.col("invoice_issue_date"), F.date_add(F.col("invoice_due_date"), 1))
-    last = F.date_sub(F.to_date("invoice_paid_at"), 1)
+    last = F.to_date("invoice_paid_at")
     lo = F.greatest(first, F.lit(start))
     hi = F.coalesce(F.least(last, F.lit(end)), F.lit(end))
     amount = F.coalesce(F.col("total_amount"), F.lit(0).cast(T.DecimalType(18, 2)))
@@ -283,8 +283,6 @@ def ar_history_daily(
         ).alias("c")
     ).select("c.*")
     per_day = changes.groupBy("day").agg(F.sum("dn").alias("dn"), F.sum("da").alias("da"))
-    from pyspark.sql import Window
-
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         calendar(orders, start, end)
