@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,69 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
+# The rank tolerance asked of an approximate quantile: the share of values <= v is within this of q.
+RANK_TOLERANCE = 0.01
+
+
+def _candidate_quantiles(values: Column, qs: list[float]) -> Column:
+    """Sketch quantiles at q and just above q - tolerance, for each q, in one summary."""
+    probes = []
+    for q in qs:
+        probes += [q, max(q - RANK_TOLERANCE + 2.0 / QUANTILE_ACCURACY, 0.0)]
+    return F.percentile_approx(values, probes, QUANTILE_ACCURACY)
+
+
+def _pick(candidates: Column, shares: list[Column], qs: list[float]) -> list[Column]:
+    """For each q, the candidate whose share of values <= it lies closest to q.
+
+    With many tied values the smallest value reaching q can overshoot q by more than the tolerance
+    while the value below it is within it; measuring both candidates settles it.
+    """
+    picked = []
+    for i, q in enumerate(qs):
+        at_q, below = candidates[2 * i], candidates[2 * i + 1]
+        better_below = F.abs(shares[2 * i + 1] - q) < F.abs(shares[2 * i] - q)
+        picked.append(F.when(better_below, below).otherwise(at_q))
+    return picked
+
+
+def approx_quantiles(
+    df: DataFrame, value: str, qs: list[float], group: str | None = None
+) -> DataFrame:
+    """Approximate quantiles of ``value`` (optionally per ``group``) that occur in the data.
+
+    Pass one builds a quantile sketch per group and reads two candidates per quantile. Pass two
+    counts, per group, the values at or below each candidate, in one aggregate whose state is a
+    handful of counters. The candidates table has one row per group (months here), so broadcasting
+    it is bounded by the number of groups; without a group the candidates are scalar subqueries.
+    """
+    keys = [group] if group else []
+    cand = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), _candidate_quantiles(F.col(value), qs).alias("_c")
+    )
+    if group:
+        joined = df.select(group, value).join(F.broadcast(cand), group)
+        counts = [
+            F.count_if(F.col(value) <= F.col("_c")[i]).alias(f"_k{i}")
+            for i in range(2 * len(qs))
+        ]
+        measured = joined.groupBy(*keys, "_n", "_c").agg(*counts)
+    else:
+        # One group: the candidates are scalar subqueries, constants to the counting scan.
+        c = cand.select("_c").scalar()
+        counts = [
+            F.count_if(F.col(value) <= c[i]).alias(f"_k{i}") for i in range(2 * len(qs))
+        ]
+        measured = df.agg(*counts).select(
+            cand.select("_n").scalar().alias("_n"), c.alias("_c"), *[f"_k{i}" for i in range(2 * len(qs))]
+        )
+    shares = [F.col(f"_k{i}") / F.col("_n") for i in range(2 * len(qs))]
+    picked = _pick(F.col("_c"), shares, qs)
+    return measured.select(
+        *keys, F.col("_n").alias("n"), *[c.alias(f"q{i}") for i, c in enumerate(picked)]
+    )
+
+
 def dso_percentiles_approx(
     orders: DataFrame,
     start: dt.date | None = days_before(AS_OF, LONG_DAYS),
@@ -36,39 +99,31 @@ def dso_percentiles_approx(
     """Approximate 50th, 75th and 90th percentiles of days to pay; exactly one row."""
     paid = live_orders(orders, start, end).where(
         F.col("invoice_issue_date").isNotNull() & F.col("invoice_paid_at").isNotNull()
-    )
-    return paid.agg(
-        F.count(F.lit(1)).alias("paid_orders"),
-        F.percentile_approx(days_to_pay(), [0.5, 0.75, 0.9], QUANTILE_ACCURACY).alias("_p"),
-    ).select(
-        "paid_orders",
-        F.col("_p")[0].cast(T.IntegerType()).alias("p50_days"),
-        F.col("_p")[1].cast(T.IntegerType()).alias("p75_days"),
-        F.col("_p")[2].cast(T.IntegerType()).alias("p90_days"),
+    ).select(days_to_pay().alias("days"))
+    q = approx_quantiles(paid, "days", [0.5, 0.75, 0.9])
+    return q.select(
+        F.col("n").alias("paid_orders"),
+        F.col("q0").cast(T.IntegerType()).alias("p50_days"),
+        F.col("q1").cast(T.IntegerType()).alias("p75_days"),
+        F.col("q2").cast(T.IntegerType()).alias("p90_days"),
     )
 
 
 def order_amount_quantiles_approx(orders: DataFrame) -> DataFrame:
     """Approximate monthly median, 90th and 99th percentile order value, over all history."""
-    return (
+    amounts = (
         live_orders(orders)
         .where(F.col("total_amount").isNotNull())
-        .groupBy(month_start().alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.percentile_approx(
-                F.col("total_amount").cast(T.DoubleType()), [0.5, 0.9, 0.99], QUANTILE_ACCURACY
-            ).alias("_p"),
-        )
-        .select(
-            "month",
-            "orders",
-            F.col("_p")[0].alias("p50"),
-            F.col("_p")[1].alias("p90"),
-            F.col("_p")[2].alias("p99"),
-        )
-        .orderBy("month")
+        .select(month_start().alias("month"), F.col("total_amount").cast(T.DoubleType()).alias("a"))
     )
+    q = approx_quantiles(amounts, "a", [0.5, 0.9, 0.99], group="month")
+    return q.select(
+        "month",
+        F.col("n").alias("orders"),
+        F.col("q0").alias("p50"),
+        F.col("q1").alias("p90"),
+        F.col("q2").alias("p99"),
+    ).orderBy("month")
 
 
 def active_companies_approx(orders: DataFrame) -> DataFrame:
