@@ -84,7 +84,7 @@ def approx_quantiles(
         measured = df.agg(*counts).select(
             cand.select("_n").scalar().alias("_n"), c.alias("_c"), *[f"_k{i}" for i in range(2 * len(qs))]
         )
-    shares = [F.col(f"_k{i}") / F.col("_n") for i in range(2 * len(qs))]
+    shares = [F.try_divide(F.col(f"_k{i}"), F.col("_n")) for i in range(2 * len(qs))]
     picked = _pick(F.col("_c"), shares, qs)
     return measured.select(
         *keys, F.col("_n").alias("n"), *[c.alias(f"q{i}") for i, c in enumerate(picked)]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,16 +53,51 @@ def load_table(
     return spark.read.format(file_format).schema(declared).load(path)
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The six operational tables as lazy DataFrames."""
+    """The six operational tables, each loaded on first use and then reused.
 
-    order_headers: DataFrame
-    order_line_items: DataFrame
-    companies: DataFrame
-    products: DataFrame
-    routes: DataFrame
-    route_orders: DataFrame
+    A job that reads two tables never opens the other four, so it pays for no extra file listing or
+    footer check. ``Tables.of`` wraps DataFrames that already exist.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame]):
+        self._loader = loader
+        self._frames: dict[str, DataFrame] = {}
+
+    @classmethod
+    def of(cls, **frames: DataFrame) -> Tables:
+        return cls(frames.__getitem__)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise KeyError(f"unknown table {name}")
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    @property
+    def order_headers(self) -> DataFrame:
+        return self.table("order_headers")
+
+    @property
+    def order_line_items(self) -> DataFrame:
+        return self.table("order_line_items")
+
+    @property
+    def companies(self) -> DataFrame:
+        return self.table("companies")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("products")
+
+    @property
+    def routes(self) -> DataFrame:
+        return self.table("routes")
+
+    @property
+    def route_orders(self) -> DataFrame:
+        return self.table("route_orders")
 
     @property
     def orders(self) -> DataFrame:
@@ -74,11 +109,8 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, source: str, file_format: str = "parquet") -> Tables:
-    """Load all six tables from ``<source>/<name>.parquet``."""
-    frames = {
-        name: load_table(spark, name, table_path(source, name), file_format) for name in SCHEMAS
-    }
-    return Tables(**frames)
+    """The six tables under ``<source>/<name>.parquet``, each loaded when first used."""
+    return Tables(lambda name: load_table(spark, name, table_path(source, name), file_format))
 
 
 def day_start(day: dt.date | str) -> Column:
