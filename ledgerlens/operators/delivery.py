@@ -29,29 +29,27 @@ def route_links(route_orders: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def late_delivery_patterns(
-    orders: DataFrame, route_orders: DataFrame, routes: DataFrame, min_orders: int = 30
-) -> DataFrame:
-    """Late rate by weekday placed (Sunday 0), delivery slot, route and driver, over all history.
-
-    Every matching link row makes a row, so an order on two routes (or a repeated link) counts in
-    each; unlinked orders stay under NULL route and driver. Groups under ``min_orders`` drop.
-    """
-    base = rated_orders(orders).select(
+def rated_with_links(rated: DataFrame, links: DataFrame) -> DataFrame:
+    """Rated orders as (dow, slot, on-time flag) with every matching link row's route and driver."""
+    base = rated.select(
         "order_number",
         weekday_sunday_zero().alias("dow"),
         "delivery_slot",
         F.col("on_time_delivery").alias("_on_time"),
     )
-    links = route_links(route_orders, routes)
+    return base.join(links, "order_number", "left")
+
+
+def late_counts(joined: DataFrame) -> DataFrame:
+    return joined.groupBy("dow", "delivery_slot", "route_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_if(~F.col("_on_time")).alias("late_orders"),
+    )
+
+
+def finish_late_patterns(counts: DataFrame, min_orders: int = 30) -> DataFrame:
     return (
-        base.join(links, "order_number", "left")
-        .groupBy("dow", "delivery_slot", "route_id", "driver_id")
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.count_if(~F.col("_on_time")).alias("late_orders"),
-        )
-        .where(F.col("total_orders") >= min_orders)
+        counts.where(F.col("total_orders") >= min_orders)
         .select(
             "dow",
             "delivery_slot",
@@ -72,6 +70,18 @@ def late_delivery_patterns(
     )
 
 
+def late_delivery_patterns(
+    orders: DataFrame, route_orders: DataFrame, routes: DataFrame, min_orders: int = 30
+) -> DataFrame:
+    """Late rate by weekday placed (Sunday 0), delivery slot, route and driver, over all history.
+
+    Every matching link row makes a row, so an order on two routes (or a repeated link) counts in
+    each; unlinked orders stay under NULL route and driver. Groups under ``min_orders`` drop.
+    """
+    joined = rated_with_links(rated_orders(orders), route_links(route_orders, routes))
+    return finish_late_patterns(late_counts(joined), min_orders)
+
+
 def late_rate_by_dimension(orders: DataFrame, min_orders: int = 30) -> DataFrame:
     """Late rate by slot, by weekday and by both, in one pass with grouping sets.
 

@@ -43,6 +43,23 @@ def _health_aggregates():
     ]
 
 
+def daily_health_counts(live: DataFrame) -> DataFrame:
+    """Additive per-day counts and sums behind :func:`order_health_daily`."""
+    return live.groupBy(order_day().alias("order_day")).agg(*_health_aggregates())
+
+
+def finish_daily_health(counts: DataFrame) -> DataFrame:
+    """Rates and means from :func:`daily_health_counts`, newest day first."""
+    return counts.select(
+        "order_day",
+        "orders",
+        as_double("_total").alias("total_amount"),
+        mean(F.col("_total"), F.col("_amounts")).alias("avg_order_value"),
+        count_ratio(F.col("_cancelled"), F.col("orders")).alias("cancel_rate"),
+        count_ratio(F.col("_on_time"), F.col("_flags")).alias("on_time_rate"),
+    ).orderBy(F.desc("order_day"))
+
+
 def order_health_daily(
     orders: DataFrame,
     start: dt.date | None = days_before(AS_OF, SHORT_DAYS),
@@ -54,20 +71,7 @@ def order_health_daily(
     rate is true flags over non-NULL flags and is NULL on a day without flags. Days without orders
     have no row. ``end`` is compared as midnight, so only orders placed at 00:00 on it count.
     """
-    return (
-        live_orders(orders, start, end)
-        .groupBy(order_day().alias("order_day"))
-        .agg(*_health_aggregates())
-        .select(
-            "order_day",
-            "orders",
-            as_double("_total").alias("total_amount"),
-            mean(F.col("_total"), F.col("_amounts")).alias("avg_order_value"),
-            count_ratio(F.col("_cancelled"), F.col("orders")).alias("cancel_rate"),
-            count_ratio(F.col("_on_time"), F.col("_flags")).alias("on_time_rate"),
-        )
-        .orderBy(F.desc("order_day"))
-    )
+    return finish_daily_health(daily_health_counts(live_orders(orders, start, end)))
 
 
 def order_line_totals(lines: DataFrame, *measures: str) -> DataFrame:
@@ -93,6 +97,28 @@ def _type(measure: str) -> T.DataType:
     }[measure]
 
 
+def weekly_fill_counts(lines_with_week: DataFrame) -> DataFrame:
+    """Ordered and received sums (NULL as 0) per ``week_start`` of line rows that carry it."""
+    return lines_with_week.groupBy("week_start").agg(
+        F.sum(ordered_quantity()).alias("_ordered"),
+        F.sum(delivered_quantity()).alias("_received"),
+    )
+
+
+def finish_weekly_fill(counts: DataFrame) -> DataFrame:
+    return counts.select(
+        "week_start",
+        as_double("_ordered").alias("ordered_qty"),
+        as_double("_received").alias("received_qty"),
+        ratio(F.col("_received"), F.col("_ordered")).alias("fill_rate"),
+    ).orderBy(F.desc("week_start"))
+
+
+def window_weeks(orders: DataFrame, start, end) -> DataFrame:
+    """Live window orders as (id, week_start)."""
+    return live_orders(orders, start, end).select("id", week_start().alias("week_start"))
+
+
 def fill_rate_weekly(
     orders: DataFrame,
     lines: DataFrame,
@@ -103,24 +129,12 @@ def fill_rate_weekly(
 
     Live lines of live orders in the window; cancelled orders count. Each NULL quantity is 0 on its
     own. The fill rate is received over ordered, NULL when nothing was ordered and never capped.
+    Lines are summed per order first, so the join moves one row per order.
     """
     per_order = order_line_totals(lines, "order_quantity", "quantity_received")
-    o = live_orders(orders, start, end).select("id", week_start().alias("week_start"))
-    return (
-        per_order.join(o, per_order["order_id"] == o["id"], "inner")
-        .groupBy("week_start")
-        .agg(
-            F.sum("order_quantity").alias("_ordered"),
-            F.sum("quantity_received").alias("_received"),
-        )
-        .select(
-            "week_start",
-            as_double("_ordered").alias("ordered_qty"),
-            as_double("_received").alias("received_qty"),
-            ratio(F.col("_received"), F.col("_ordered")).alias("fill_rate"),
-        )
-        .orderBy(F.desc("week_start"))
-    )
+    o = window_weeks(orders, start, end)
+    joined = per_order.join(o, per_order["order_id"] == o["id"], "inner")
+    return finish_weekly_fill(weekly_fill_counts(joined))
 
 
 def daily_kpi_board(

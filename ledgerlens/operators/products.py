@@ -22,6 +22,27 @@ from ledgerlens.operators.orders import order_line_totals
 from ledgerlens.sources.tables import lines_with_orders, live_lines, live_orders
 
 
+def monthly_impact_counts(lines_with_month: DataFrame) -> DataFrame:
+    """Rescued kg and CO2 sums (NULL as 0) per ``month`` of line rows that carry it."""
+    return lines_with_month.groupBy("month").agg(
+        F.sum(zero_if_null("kgs_rescued")).alias("_kgs"),
+        F.sum(zero_if_null("co2_tonnes")).alias("_co2"),
+    )
+
+
+def finish_monthly_impact(counts: DataFrame) -> DataFrame:
+    return counts.select(
+        "month",
+        as_double("_kgs").alias("kgs_rescued"),
+        as_double("_co2").alias("co2_tonnes"),
+    ).orderBy(F.desc("month"))
+
+
+def window_months(orders: DataFrame, start, end) -> DataFrame:
+    """Live window orders as (id, month)."""
+    return live_orders(orders, start, end).select("id", month_start().alias("month"))
+
+
 def impact_monthly(
     orders: DataFrame,
     lines: DataFrame,
@@ -34,18 +55,9 @@ def impact_monthly(
     per order before the join with the orders of the window.
     """
     per_order = order_line_totals(lines, "kgs_rescued", "co2_tonnes")
-    o = live_orders(orders, start, end).select("id", month_start().alias("month"))
-    return (
-        per_order.join(o, per_order["order_id"] == o["id"], "inner")
-        .groupBy("month")
-        .agg(F.sum("kgs_rescued").alias("_kgs"), F.sum("co2_tonnes").alias("_co2"))
-        .select(
-            "month",
-            as_double("_kgs").alias("kgs_rescued"),
-            as_double("_co2").alias("co2_tonnes"),
-        )
-        .orderBy(F.desc("month"))
-    )
+    o = window_months(orders, start, end)
+    joined = per_order.join(o, per_order["order_id"] == o["id"], "inner")
+    return finish_monthly_impact(monthly_impact_counts(joined))
 
 
 def impact_growth(

@@ -281,3 +281,54 @@ def duplicate_rows_report(spark: SparkSession, source: str) -> DataFrame:
             "route_orders": t.route_orders,
         }
     )
+
+
+# --- jobs that write ------------------------------------------------------------------------
+
+
+def health_pack_run(spark: SparkSession, source: str) -> DataFrame:
+    """The weekly pack at the default date, written under the session's shared folder."""
+    from ledgerlens.plans.pack import health_pack
+    from ledgerlens.session import shared_dir
+
+    return health_pack(spark, _t(spark, source), shared_dir(spark, "health_pack"))
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+
+def order_health_daily_stream(spark: SparkSession, source: str) -> DataFrame:
+    from ledgerlens.streaming import incremental as s
+
+    path = table_path(source, "order_headers")
+    sink, checkpoint = s.stream_folders(spark, "order_health_daily", path)
+    return s.order_health_daily_stream(spark, path, sink, checkpoint)
+
+
+def fill_rate_weekly_stream(spark: SparkSession, source: str) -> DataFrame:
+    from ledgerlens.streaming import incremental as s
+
+    path = table_path(source, "order_line_items")
+    sink, checkpoint = s.stream_folders(spark, "fill_rate_weekly", path)
+    return s.fill_rate_weekly_stream(
+        spark, path, _one(spark, source, "order_headers"), sink, checkpoint
+    )
+
+
+def impact_monthly_stream(spark: SparkSession, source: str) -> DataFrame:
+    from ledgerlens.streaming import incremental as s
+
+    path = table_path(source, "order_line_items")
+    sink, checkpoint = s.stream_folders(spark, "impact_monthly", path)
+    return s.impact_monthly_stream(
+        spark, path, _one(spark, source, "order_headers"), sink, checkpoint
+    )
+
+
+def late_delivery_stream(spark: SparkSession, source: str) -> DataFrame:
+    from ledgerlens.streaming import incremental as s
+
+    t = _t(spark, source)
+    path = table_path(source, "order_headers")
+    sink, checkpoint = s.stream_folders(spark, "late_delivery_patterns", path)
+    return s.late_delivery_stream(spark, path, t.route_orders, t.routes, sink, checkpoint)
