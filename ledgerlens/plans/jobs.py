@@ -332,3 +332,48 @@ def late_delivery_stream(spark: SparkSession, source: str) -> DataFrame:
     path = table_path(source, "order_headers")
     sink, checkpoint = s.stream_folders(spark, "late_delivery_patterns", path)
     return s.late_delivery_stream(spark, path, t.route_orders, t.routes, sink, checkpoint)
+
+
+# --- curated tables --------------------------------------------------------------------------
+
+
+def _target(spark: SparkSession, job: str, source: str) -> str:
+    import hashlib
+
+    from ledgerlens.session import shared_dir
+
+    return shared_dir(spark, job, hashlib.sha1(source.encode()).hexdigest()[:12])
+
+
+def snapshot_load(spark: SparkSession, source: str) -> DataFrame:
+    from ledgerlens.plans import merge
+
+    return merge.snapshot_load(spark, source, _target(spark, "snapshot_load", source))
+
+
+def orders_upsert_merge(spark: SparkSession, source: str) -> DataFrame:
+    from ledgerlens.plans import merge
+
+    path = table_path(source, "order_headers")
+    return merge.orders_upsert_merge(spark, path, _target(spark, "orders_upsert_merge", path))
+
+
+def line_items_upsert_merge(spark: SparkSession, source: str) -> DataFrame:
+    from ledgerlens.plans import merge
+
+    path = table_path(source, "order_line_items")
+    return merge.line_items_upsert_merge(
+        spark, path, _target(spark, "line_items_upsert_merge", path)
+    )
+
+
+def orders_stream_upsert(spark: SparkSession, source: str) -> DataFrame:
+    import os
+
+    from ledgerlens.plans import merge
+
+    path = table_path(source, "order_headers")
+    base = _target(spark, "orders_stream_upsert", path)
+    return merge.orders_stream_upsert(
+        spark, path, os.path.join(base, "table"), os.path.join(base, "checkpoint")
+    )

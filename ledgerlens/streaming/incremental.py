@@ -27,6 +27,11 @@ from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.tables import order_window
 
 
+# Part of every checkpoint folder name: a change to a stream's state layout takes a new number, so
+# a new layout never resumes from a checkpoint written by an old one.
+STATE_VERSION = 1
+
+
 def read_stream(spark: SparkSession, name: str, path: str, files_per_batch: int = 1) -> DataFrame:
     """New files of a table as a stream, with the table's declared schema.
 
@@ -69,7 +74,7 @@ def run_counts(counts: DataFrame, sink: str, checkpoint: str) -> None:
 def stream_folders(spark: SparkSession, report: str, source_path: str) -> tuple[str, str]:
     """Sink and checkpoint folders of one report over one source, under the shared folder."""
     tag = hashlib.sha1(source_path.encode()).hexdigest()[:12]
-    base = shared_dir(spark, "streams", report, tag)
+    base = shared_dir(spark, "streams", f"{report}-v{STATE_VERSION}", tag)
     return os.path.join(base, "counts"), os.path.join(base, "checkpoint")
 
 
