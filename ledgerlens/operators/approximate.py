@@ -97,7 +97,9 @@ def dso_percentiles_approx(
     end: dt.date | None = AS_OF,
 ) -> DataFrame:
     """Approximate 50th, 75th and 90th percentiles of days to pay; exactly one row."""
-    paid = live_orders(orders, start, end).where(
+    paid = live_orders(
+        orders, start, end, ["order_date", "invoice_issue_date", "invoice_paid_at"]
+    ).where(
         F.col("invoice_issue_date").isNotNull() & F.col("invoice_paid_at").isNotNull()
     ).select(days_to_pay().alias("days"))
     q = approx_quantiles(paid, "days", [0.5, 0.75, 0.9])
@@ -112,7 +114,7 @@ def dso_percentiles_approx(
 def order_amount_quantiles_approx(orders: DataFrame) -> DataFrame:
     """Approximate monthly median, 90th and 99th percentile order value, over all history."""
     amounts = (
-        live_orders(orders)
+        live_orders(orders, columns=["order_date", "total_amount"])
         .where(F.col("total_amount").isNotNull())
         .select(month_start().alias("month"), F.col("total_amount").cast(T.DoubleType()).alias("a"))
     )
@@ -129,7 +131,7 @@ def order_amount_quantiles_approx(orders: DataFrame) -> DataFrame:
 def active_companies_approx(orders: DataFrame) -> DataFrame:
     """Exact order count and approximate distinct ordering companies per Monday week."""
     return (
-        live_orders(orders)
+        live_orders(orders, columns=["order_date", "company_id"])
         .where(F.col("company_id").isNotNull())
         .groupBy(week_start().alias("week_start"))
         .agg(
@@ -149,7 +151,7 @@ def product_heavy_hitters_approx(lines: DataFrame, min_share: float = 0.01) -> D
     row per product and partition, and a product holding a third of all lines costs no more than
     any other. The total is a scalar subquery over those per-product rows.
     """
-    per_product = live_lines(lines).groupBy("product_unit_variant_id").agg(
+    per_product = live_lines(lines, ["product_unit_variant_id"]).groupBy("product_unit_variant_id").agg(
         F.count(F.lit(1)).alias("lines")
     )
     total = per_product.agg(F.sum("lines").alias("t")).select("t").scalar()

@@ -11,7 +11,9 @@ from ledgerlens.sources.tables import live_orders
 
 
 def _company_orders(orders: DataFrame) -> DataFrame:
-    return live_orders(orders).where(F.col("company_id").isNotNull())
+    return live_orders(orders, columns=["company_id", "order_date"]).where(
+        F.col("company_id").isNotNull()
+    )
 
 
 def company_order_cadence(orders: DataFrame) -> DataFrame:

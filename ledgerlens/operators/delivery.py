@@ -10,9 +10,12 @@ from ledgerlens.operators.orders import order_line_totals
 from ledgerlens.sources.tables import live_orders
 
 
+RATED_COLUMNS = ["order_number", "order_date", "delivery_slot", "cancelled_at", "on_time_delivery"]
+
+
 def rated_orders(orders: DataFrame) -> DataFrame:
     """Live orders that were not cancelled by time and carry an on-time flag (status is ignored)."""
-    return live_orders(orders).where(
+    return live_orders(orders, columns=RATED_COLUMNS).where(
         F.col("cancelled_at").isNull() & F.col("on_time_delivery").isNotNull()
     )
 
@@ -136,9 +139,7 @@ def driver_scorecard(
         .select("driver_id", "order_number")
         .distinct()
     )
-    o = live_orders(orders).select(
-        "id", "order_number", "cancelled_at", "on_time_delivery"
-    )
+    o = live_orders(orders, columns=["order_number", "cancelled_at", "on_time_delivery"])
     per_order = order_line_totals(lines, "order_quantity", "quantity_received")
     driver_orders = pairs.join(o, "order_number", "inner")
     rated = F.col("cancelled_at").isNull() & F.col("on_time_delivery").isNotNull()

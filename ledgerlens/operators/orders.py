@@ -43,6 +43,9 @@ def _health_aggregates():
     ]
 
 
+HEALTH_COLUMNS = ["order_date", "total_amount", "status", "cancelled_at", "on_time_delivery"]
+
+
 def daily_health_counts(live: DataFrame) -> DataFrame:
     """Additive per-day counts and sums behind :func:`order_health_daily`."""
     return live.groupBy(order_day().alias("order_day")).agg(*_health_aggregates())
@@ -71,7 +74,7 @@ def order_health_daily(
     rate is true flags over non-NULL flags and is NULL on a day without flags. Days without orders
     have no row. ``end`` is compared as midnight, so only orders placed at 00:00 on it count.
     """
-    return finish_daily_health(daily_health_counts(live_orders(orders, start, end)))
+    return finish_daily_health(daily_health_counts(live_orders(orders, start, end, HEALTH_COLUMNS)))
 
 
 def order_line_totals(lines: DataFrame, *measures: str) -> DataFrame:
@@ -83,7 +86,7 @@ def order_line_totals(lines: DataFrame, *measures: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("lines")]
     for m in measures:
         aggs.append(F.sum(F.coalesce(F.col(m), F.lit(0).cast(_type(m)))).alias(m))
-    return live_lines(lines).groupBy("order_id").agg(*aggs)
+    return live_lines(lines, ["order_id", *measures]).groupBy("order_id").agg(*aggs)
 
 
 def _type(measure: str) -> T.DataType:
@@ -116,7 +119,9 @@ def finish_weekly_fill(counts: DataFrame) -> DataFrame:
 
 def window_weeks(orders: DataFrame, start, end) -> DataFrame:
     """Live window orders as (id, week_start)."""
-    return live_orders(orders, start, end).select("id", week_start().alias("week_start"))
+    return live_orders(orders, start, end, ["order_date"]).select(
+        "id", week_start().alias("week_start")
+    )
 
 
 def fill_rate_weekly(
@@ -149,7 +154,7 @@ def daily_kpi_board(
     day's orders. A day whose orders have no lines has a NULL fill rate and 0 kg.
     """
     per_order = order_line_totals(lines, "order_quantity", "quantity_received", "kgs_rescued")
-    o = live_orders(orders, start, end).select(
+    o = live_orders(orders, start, end, HEALTH_COLUMNS).select(
         "id", "status", "cancelled_at", "on_time_delivery", order_day().alias("order_day")
     )
     return (
@@ -202,7 +207,8 @@ def order_health_rolling_7d(
             live_rows(orders).where(
                 (F.col("order_date") >= day_start(lookback))
                 & (F.col("order_date") < day_start(end + dt.timedelta(days=1)))
-            )
+            ),
+            HEALTH_COLUMNS,
         )
         .groupBy(order_day().alias("d"))
         .agg(

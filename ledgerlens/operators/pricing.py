@@ -30,7 +30,9 @@ def _audit_lines(orders: DataFrame, lines: DataFrame, products: DataFrame, start
     qty is received, else ordered, else 0; price and cost are 0 when NULL. The product join is a
     semi join: names are attached after aggregation, to one row per group.
     """
-    joined = lines_with_orders(lines, orders, ["company_id"], start, end).join(
+    line_columns = ["product_unit_variant_id", "order_quantity", "quantity_received"]
+    line_columns += ["selling_price", "cogs"]
+    joined = lines_with_orders(lines, orders, ["company_id"], start, end, line_columns).join(
         products.select(F.col("id").alias("product_unit_variant_id")),
         "product_unit_variant_id",
         "left_semi",
@@ -143,6 +145,9 @@ def loss_by_product(
     )
 
 
+COUPON_COLUMNS = ["total_amount", "coupon_id", "coupon_discount_amount", "cancelled_at"]
+
+
 def coupon_performance(
     orders: DataFrame,
     start: dt.date | None = days_before(AS_OF, MEDIUM_DAYS),
@@ -154,7 +159,7 @@ def coupon_performance(
     """
     bucket = F.when(has_coupon(), F.lit("COUPON")).otherwise(F.lit("NO_COUPON"))
     return (
-        live_orders(orders, start, end)
+        live_orders(orders, start, end, COUPON_COLUMNS)
         .groupBy(bucket.alias("bucket"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -183,7 +188,7 @@ def coupon_uplift(
     """
     c = has_coupon()
     amount = F.col("total_amount")
-    agg = live_orders(orders, start, end).agg(
+    agg = live_orders(orders, start, end, COUPON_COLUMNS).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(c).alias("coupon_orders"),
         F.sum(F.when(c, amount)).alias("_sc"),

@@ -40,7 +40,9 @@ def finish_monthly_impact(counts: DataFrame) -> DataFrame:
 
 def window_months(orders: DataFrame, start, end) -> DataFrame:
     """Live window orders as (id, month)."""
-    return live_orders(orders, start, end).select("id", month_start().alias("month"))
+    return live_orders(orders, start, end, ["order_date"]).select(
+        "id", month_start().alias("month")
+    )
 
 
 def impact_monthly(
@@ -90,6 +92,9 @@ def impact_growth(
     )
 
 
+MEASURES = ["order_quantity", "quantity_received", "selling_price", "cogs", "kgs_rescued", "co2_tonnes"]
+
+
 def _delivered_measures():
     received = zero_if_null("quantity_received")
     price = zero_if_null("selling_price")
@@ -118,7 +123,7 @@ def product_leaderboard(
     by an inner join that drops unknown products, then ranked (ties to the lower id).
     """
     per_product = (
-        lines_with_orders(lines, orders, [], start, end)
+        lines_with_orders(lines, orders, [], start, end, ["product_unit_variant_id", *MEASURES])
         .groupBy("product_unit_variant_id")
         .agg(*_delivered_measures())
     )
@@ -151,7 +156,9 @@ def product_monthly_performance(
     """Revenue, margin and fill rate per known product and month, without a top-k cut."""
     known = products.select(F.col("id").alias("product_unit_variant_id"))
     return (
-        lines_with_orders(lines, orders, ["order_date"], start, end)
+        lines_with_orders(
+            lines, orders, ["order_date"], start, end, ["product_unit_variant_id", *MEASURES]
+        )
         .join(known, "product_unit_variant_id", "left_semi")
         .groupBy(month_start().alias("month"), F.col("product_unit_variant_id").alias("product_id"))
         .agg(*_delivered_measures())
@@ -179,14 +186,14 @@ def gross_margin_monthly(
     """
     received = zero_if_null("quantity_received")
     per_order = (
-        live_lines(lines)
+        live_lines(lines, ["order_id", "quantity_received", "selling_price", "cogs"])
         .groupBy("order_id")
         .agg(
             F.sum(received * zero_if_null("selling_price")).alias("_revenue"),
             F.sum(zero_if_null("cogs")).alias("_cogs"),
         )
     )
-    o = live_orders(orders, start, end).select("id", month_start().alias("month"))
+    o = live_orders(orders, start, end, ["order_date"]).select("id", month_start().alias("month"))
     return (
         per_order.join(o, per_order["order_id"] == o["id"], "inner")
         .groupBy("month")
@@ -219,7 +226,7 @@ def basket_pairs(
     from pyspark.ml.fpm import FPGrowth
 
     baskets = (
-        lines_with_orders(lines, orders, [], start, end)
+        lines_with_orders(lines, orders, [], start, end, ["product_unit_variant_id"])
         .groupBy("order_id")
         .agg(F.collect_set("product_unit_variant_id").alias("items"))
     )

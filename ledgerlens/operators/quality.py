@@ -24,15 +24,21 @@ from ledgerlens.sources.schemas import ORDER_HEADERS, ORDER_LINE_ITEMS
 from ledgerlens.sources.tables import live_lines, live_orders, live_rows
 
 
-def lines_of_live_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct live lines whose order exists and is live (a semi join carries no order columns)."""
+def lines_of_live_orders(
+    lines: DataFrame, orders: DataFrame, columns: list[str] | None = None
+) -> DataFrame:
+    """Distinct live lines whose order exists and is live (a semi join carries no order columns).
+
+    Existence needs no de-duplication of the orders, so only the lines are made distinct.
+    """
     live_ids = live_rows(orders).select(F.col("id").alias("order_id"))
-    return live_lines(lines).join(live_ids, "order_id", "left_semi")
+    keep = None if columns is None else ["order_id", *columns]
+    return live_lines(lines, keep).join(live_ids, "order_id", "left_semi")
 
 
 def order_date_bounds(orders: DataFrame) -> DataFrame:
     """Live order count, first and last order time and the number of days with orders."""
-    return live_orders(orders).agg(
+    return live_orders(orders, columns=["order_date"]).agg(
         F.count(F.lit(1)).alias("orders"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
@@ -47,7 +53,7 @@ def cancellation_signals(orders: DataFrame) -> DataFrame:
     """Live orders by which cancellation signals they carry: time, status text, both or neither."""
     ts = F.col("cancelled_at").isNotNull()
     st = status_reads_cancelled()
-    counts = live_orders(orders).agg(
+    counts = live_orders(orders, columns=["cancelled_at", "status"]).agg(
         F.count_if(ts & st).alias("both"),
         F.count_if(ts & ~st).alias("timestamp_only"),
         F.count_if(~ts & st).alias("status_only"),
@@ -68,7 +74,7 @@ def cancellation_signals(orders: DataFrame) -> DataFrame:
 def status_variants(orders: DataFrame) -> DataFrame:
     """Live orders per raw status text, and whether the text reads as cancelled."""
     return (
-        live_orders(orders)
+        live_orders(orders, columns=["status"])
         .groupBy("status")
         .agg(F.count(F.lit(1)).alias("orders"))
         .select("status", "orders", status_reads_cancelled().alias("reads_cancelled"))
@@ -101,8 +107,16 @@ def null_share(df: DataFrame, table_name: str, columns: list[str] | None = None)
 def fact_null_share(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """:func:`null_share` for every column of both fact tables, on distinct live rows."""
     return null_share(
-        live_orders(orders), "order_headers", ORDER_HEADERS.fieldNames()
-    ).unionByName(null_share(live_lines(lines), "order_line_items", ORDER_LINE_ITEMS.fieldNames()))
+        live_orders(orders, columns=ORDER_HEADERS.fieldNames()),
+        "order_headers",
+        ORDER_HEADERS.fieldNames(),
+    ).unionByName(
+        null_share(
+            live_lines(lines, ORDER_LINE_ITEMS.fieldNames()),
+            "order_line_items",
+            ORDER_LINE_ITEMS.fieldNames(),
+        )
+    )
 
 
 def amount_outliers(orders: DataFrame, factor: int = 5) -> DataFrame:
@@ -112,7 +126,7 @@ def amount_outliers(orders: DataFrame, factor: int = 5) -> DataFrame:
     the orders are read without a join. The filter compares amount x count with factor x sum in exact
     decimals; the ratio is amount x count / sum in double precision.
     """
-    live = live_orders(orders)
+    live = live_orders(orders, columns=["order_date", "total_amount"])
     totals = live.agg(F.sum("total_amount").alias("s"), F.count("total_amount").alias("n"))
     s = totals.select("s").scalar()
     n = totals.select(F.col("n").cast(T.DecimalType(20, 0))).scalar()
@@ -129,7 +143,7 @@ def route_coverage(orders: DataFrame, route_orders: DataFrame) -> DataFrame:
     """Live orders with at least one route link (exact order number text), and their share."""
     linked = route_orders.select("order_number").distinct().withColumn("_linked", F.lit(True))
     return (
-        live_orders(orders)
+        live_orders(orders, columns=["order_number"])
         .select("order_number")
         .join(linked, "order_number", "left")
         .agg(
@@ -164,7 +178,7 @@ def _coverage(df: DataFrame, key: Column, key_name: str) -> DataFrame:
 def impact_coverage(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Share of live lines of live orders that carry impact values, per product id."""
     return _coverage(
-        lines_of_live_orders(lines, orders),
+        lines_of_live_orders(lines, orders, ["product_unit_variant_id", "kgs_rescued", "co2_tonnes"]),
         F.col("product_unit_variant_id"),
         "product_unit_variant_id",
     ).orderBy("product_unit_variant_id")
@@ -172,8 +186,10 @@ def impact_coverage(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def impact_coverage_monthly(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Share of live lines of live orders that carry impact values, per month of the order date."""
-    o = live_orders(orders).select(F.col("id").alias("_oid"), month_start().alias("month"))
-    lv = live_lines(lines)
+    o = live_orders(orders, columns=["order_date"]).select(
+        F.col("id").alias("_oid"), month_start().alias("month")
+    )
+    lv = live_lines(lines, ["order_id", "kgs_rescued", "co2_tonnes"])
     joined = lv.join(o, lv["order_id"] == o["_oid"], "inner")
     return _coverage(joined, F.col("month"), "month").orderBy("month")
 
@@ -182,7 +198,7 @@ def unmatched_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Product ids on live lines with no catalogue entry, and their live line counts."""
     known = products.select(F.col("id").alias("product_unit_variant_id"))
     return (
-        live_lines(lines)
+        live_lines(lines, ["product_unit_variant_id"])
         .join(known, "product_unit_variant_id", "left_anti")
         .groupBy("product_unit_variant_id")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -194,7 +210,7 @@ def unmatched_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Order ids on live lines that match no order row at all (deleted orders count as existing)."""
     known = orders.select(F.col("id").alias("order_id"))
     return (
-        live_lines(lines)
+        live_lines(lines, ["order_id"])
         .join(known, "order_id", "left_anti")
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -206,7 +222,7 @@ def unknown_companies(orders: DataFrame, companies: DataFrame) -> DataFrame:
     """Live orders whose company id is NULL or not in the customer table, per company id."""
     known = companies.select(F.col("id").alias("company_id"))
     return (
-        live_orders(orders)
+        live_orders(orders, columns=["company_id", "total_amount"])
         .join(known, "company_id", "left_anti")
         .groupBy("company_id")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("_total"))
@@ -218,7 +234,11 @@ def unknown_companies(orders: DataFrame, companies: DataFrame) -> DataFrame:
 def zero_quantity_losses(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Live lines of live orders with no quantity (received, else ordered, else 0) but a positive cost."""
     return (
-        lines_of_live_orders(lines, orders)
+        lines_of_live_orders(
+            lines,
+            orders,
+            ["product_unit_variant_id", "quantity_received", "order_quantity", "cogs"],
+        )
         .where((audit_quantity() == 0) & (F.col("cogs") > 0))
         .select(
             "id", "order_id", "product_unit_variant_id", as_double("cogs").alias("cogs")
@@ -229,7 +249,9 @@ def zero_quantity_losses(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def over_delivery(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Products whose total received quantity exceeds the total ordered (NULLs as 0)."""
     return (
-        lines_of_live_orders(lines, orders)
+        lines_of_live_orders(
+            lines, orders, ["product_unit_variant_id", "order_quantity", "quantity_received"]
+        )
         .groupBy("product_unit_variant_id")
         .agg(
             F.sum(zero_if_null("order_quantity")).alias("_ordered"),
@@ -249,7 +271,7 @@ def over_delivery(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def payment_signals(orders: DataFrame) -> DataFrame:
     """Live orders by payment status text (as stored) and by whether a paid time is present."""
     return (
-        live_orders(orders)
+        live_orders(orders, columns=["payment_status", "invoice_paid_at"])
         .groupBy("payment_status", F.col("invoice_paid_at").isNotNull().alias("has_paid_at"))
         .agg(F.count(F.lit(1)).alias("orders"))
         .orderBy("payment_status", "has_paid_at")
@@ -265,7 +287,9 @@ def cogs_basis_check(orders: DataFrame, lines: DataFrame) -> DataFrame:
     received = zero_if_null("quantity_received")
     price = zero_if_null("selling_price")
     cogs = zero_if_null("cogs")
-    return lines_of_live_orders(lines, orders).agg(
+    return lines_of_live_orders(
+        lines, orders, ["quantity_received", "selling_price", "cogs"]
+    ).agg(
         F.count(F.lit(1)).alias("lines"),
         as_double(F.sum(received * price)).alias("revenue"),
         as_double(F.sum(received * price - cogs)).alias("margin_line_cost"),
@@ -297,7 +321,8 @@ def invoice_date_anomalies(orders: DataFrame) -> DataFrame:
         "status_paid_no_time": says_paid & paid.isNull(),
         "time_without_paid_status": paid.isNotNull() & ~says_paid,
     }
-    counts = live_orders(orders).agg(
+    payment_columns = ["invoice_issue_date", "invoice_due_date", "invoice_paid_at", "payment_status"]
+    counts = live_orders(orders, columns=payment_columns).agg(
         *[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in conditions.items()]
     )
     return _explode_counts(counts, ANOMALIES, "anomaly", "orders")

@@ -26,6 +26,7 @@ from ledgerlens.operators.orders import calendar
 from ledgerlens.sources.tables import live_orders
 
 MASKED_NAME = "[ANONYMISED]"
+INVOICE_COLUMNS = ["total_amount", "invoice_issue_date", "invoice_due_date", "invoice_paid_at"]
 
 
 def invoice_aging(
@@ -40,7 +41,7 @@ def invoice_aging(
     ``payment_status`` is ignored; ``invoice_paid_at`` decides.
     """
     return (
-        live_orders(orders, start, end)
+        live_orders(orders, start, end, INVOICE_COLUMNS)
         .groupBy(invoice_state(as_of).alias("invoice_state"))
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("_total"))
         .select("invoice_state", "orders", as_double("_total").alias("total_amount"))
@@ -50,7 +51,7 @@ def invoice_aging(
 
 def _paid_days(orders: DataFrame, start, end) -> DataFrame:
     return (
-        live_orders(orders, start, end)
+        live_orders(orders, start, end, ["company_id", *INVOICE_COLUMNS])
         .where(F.col("invoice_issue_date").isNotNull() & F.col("invoice_paid_at").isNotNull())
         .select("company_id", days_to_pay().alias("days"))
     )
@@ -121,7 +122,7 @@ def dso_by_terms(
 
 def overdue_orders(orders: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Live orders of any age, cancelled included, that are issued, unpaid and due before ``as_of``."""
-    return live_orders(orders).where(is_overdue(as_of))
+    return live_orders(orders, columns=["company_id", *INVOICE_COLUMNS]).where(is_overdue(as_of))
 
 
 def overdue_by_company(orders: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -265,7 +266,7 @@ def ar_history_daily(
     hi = F.coalesce(F.least(last, F.lit(end)), F.lit(end))
     amount = F.coalesce(F.col("total_amount"), F.lit(0).cast(T.DecimalType(18, 2)))
     spans = (
-        live_orders(orders)
+        live_orders(orders, columns=INVOICE_COLUMNS)
         .where(F.col("invoice_issue_date").isNotNull() & F.col("invoice_due_date").isNotNull())
         .select(lo.alias("lo"), hi.alias("hi"), amount.alias("amount"))
         .where(F.col("lo") <= F.col("hi"))
@@ -318,7 +319,10 @@ def company_scorecard(
         days_to_pay(),
     )
     per_company = (
-        live_orders(orders)
+        live_orders(
+            orders,
+            columns=["company_id", "order_date", "status", "cancelled_at", *INVOICE_COLUMNS],
+        )
         .groupBy("company_id")
         .agg(
             F.count_if(in_window).alias("orders"),

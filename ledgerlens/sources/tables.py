@@ -147,25 +147,31 @@ def live_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("deleted_at").isNull())
 
 
-def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per ``id``.
+def distinct_by_id(df: DataFrame, columns: list[str] | None = None, key: str = "id") -> DataFrame:
+    """One row per ``id``, keeping ``key`` and ``columns`` (all columns when ``None``).
 
-    Rows that share an id are exact copies in these exports, so this equals ``distinct()`` while
-    keeping column pruning: only the columns a report reads are shuffled. The partial aggregate
-    before the shuffle collapses copies on the map side, so a heavily repeated row never lands whole
-    on one task.
+    Rows that share an id are exact copies in these exports, so the distinct rows of the columns a
+    report reads are exactly one row per id: only those columns are shuffled, and the de-duplication
+    is a hash aggregate keyed by them. Its partial aggregate before the shuffle collapses copies on
+    the map side, so a heavily repeated row never lands whole on one task.
     """
-    return df.dropDuplicates([key])
+    if columns is None:
+        return df.dropDuplicates([key])
+    keep = [key] + [c for c in dict.fromkeys(columns) if c != key]
+    return df.select(*keep).distinct()
 
 
-def live_orders(orders: DataFrame, start=None, end=None) -> DataFrame:
-    """Distinct live orders in an optional ``order_date`` window (filters run before the shuffle)."""
-    return distinct_by_id(order_window(live_rows(orders), start, end))
+def live_orders(orders: DataFrame, start=None, end=None, columns: list[str] | None = None) -> DataFrame:
+    """Distinct live orders in an optional ``order_date`` window (filters run before the shuffle).
+
+    ``columns`` names the columns the caller reads besides ``id``; see :func:`distinct_by_id`.
+    """
+    return distinct_by_id(order_window(live_rows(orders), start, end), columns)
 
 
-def live_lines(lines: DataFrame) -> DataFrame:
-    """Distinct live line items."""
-    return distinct_by_id(live_rows(lines))
+def live_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct live line items, keeping ``id`` and ``columns``."""
+    return distinct_by_id(live_rows(lines), columns)
 
 
 def lines_with_orders(
@@ -174,6 +180,7 @@ def lines_with_orders(
     order_columns: list[str],
     start=None,
     end=None,
+    line_columns: list[str] | None = None,
 ) -> DataFrame:
     """Live lines joined to live orders in a window, carrying ``order_columns`` from the order.
 
@@ -181,8 +188,8 @@ def lines_with_orders(
     the join, so only window orders are shuffled; Spark picks broadcast or sort-merge at run time
     from the measured size of that side.
     """
-    o = live_orders(orders, start, end).select(
+    o = live_orders(orders, start, end, order_columns).select(
         F.col("id").alias("_oid"), *[F.col(c) for c in order_columns]
     )
-    lv = live_lines(lines)
+    lv = live_lines(lines, None if line_columns is None else ["order_id", *line_columns])
     return lv.join(o, lv["order_id"] == o["_oid"], "inner").drop("_oid")
