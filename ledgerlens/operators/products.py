@@ -219,29 +219,34 @@ def basket_pairs(
     """Pairs of products bought together in at least ``min_orders`` window orders, with their lift.
 
     Baskets are the distinct products of each order. Frequent pairs are mined with Spark's parallel
-    FP-growth, which never lists every pair of a basket: it only grows itemsets whose items are
-    themselves frequent. lift = together * all_orders / (orders_a * orders_b), where all_orders
-    counts window orders with at least one live line.
+    PrefixSpan, each basket one itemset and patterns capped at two items, so only single products
+    and pairs are grown, and only from products that are themselves frequent; no basket has its
+    pairs listed. lift = together * all_orders / (orders_a * orders_b), where all_orders counts
+    window orders with at least one live line.
     """
-    from pyspark.ml.fpm import FPGrowth
+    from pyspark.ml.fpm import PrefixSpan
 
     baskets = (
         lines_with_orders(lines, orders, [], start, end, ["product_unit_variant_id"])
         .groupBy("order_id")
-        .agg(F.collect_set("product_unit_variant_id").alias("items"))
+        .agg(F.array(F.array_sort(F.collect_set("product_unit_variant_id"))).alias("basket"))
     )
     all_orders = baskets.count()
     if all_orders == 0:
         return _empty_pairs(orders)
     support = (min_orders - 0.5) / all_orders
-    model = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=1.0).fit(baskets)
-    itemsets = model.freqItemsets
-    singles = itemsets.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("item"), F.col("freq").alias("n")
+    miner = PrefixSpan(
+        minSupport=min(support, 1.0), maxPatternLength=2, sequenceCol="basket"
     )
-    pairs = itemsets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"),
-        F.array_max("items").alias("product_b"),
+    patterns = miner.findFrequentSequentialPatterns(baskets)
+    singles = patterns.where(
+        (F.size("sequence") == 1) & (F.size(F.col("sequence")[0]) == 1)
+    ).select(F.col("sequence")[0][0].alias("item"), F.col("freq").alias("n"))
+    pairs = patterns.where(
+        (F.size("sequence") == 1) & (F.size(F.col("sequence")[0]) == 2)
+    ).select(
+        F.array_min(F.col("sequence")[0]).alias("product_a"),
+        F.array_max(F.col("sequence")[0]).alias("product_b"),
         F.col("freq").alias("orders_together"),
     )
     a = singles.select(F.col("item").alias("product_a"), F.col("n").alias("orders_a"))
