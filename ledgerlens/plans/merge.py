@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.plans.versions import new_version, read_latest
 from ledgerlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from ledgerlens.sources.tables import load_table, table_path
 
@@ -141,10 +142,10 @@ class UpsertTable:
             return False
         seq = self._next_seq()
         rows = batch if POSITION in batch.columns else batch.withColumn(POSITION, F.lit(0))
-        folder = self._batch_dir(seq)
-        rows.select(
-            *self.schema.fieldNames(), F.col(POSITION).cast(T.LongType())
-        ).write.mode("overwrite").parquet(folder)
+        folder = f"{self._batch_dir(seq)}-{uuid.uuid4().hex[:8]}"
+        rows.select(*self.schema.fieldNames(), F.col(POSITION).cast(T.LongType())).write.parquet(
+            folder
+        )
         self._commit(label, seq, folder)
         return True
 
@@ -258,17 +259,19 @@ def snapshot_load(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load the six exports into curated tables with exact repeated rows removed.
 
     ``<output>/curated/<table>`` holds the distinct rows with a first column; rows whose first column
-    is NULL go to ``<output>/quarantine/<table>``. A rerun replaces both. Values are kept exactly as
-    exported. Returns one row of load counts per table, read back from what was written.
+    is NULL go to ``<output>/quarantine/<table>``. Both are versioned outputs
+    (:mod:`ledgerlens.plans.versions`): a rerun writes new versions that replace the old ones for
+    readers of :func:`curated_table`, without deleting them. Values are kept exactly as exported.
+    Returns one row of load counts per table, read back from what was written.
     """
     stats = None
     for name in TABLE_NAMES:
         df = load_table(spark, name, table_path(source, name))
         key = df.columns[0]
-        curated = os.path.join(output, "curated", name)
-        quarantine = os.path.join(output, "quarantine", name)
-        df.where(F.col(key).isNotNull()).distinct().write.mode("overwrite").parquet(curated)
-        df.where(F.col(key).isNull()).distinct().write.mode("overwrite").parquet(quarantine)
+        curated = new_version(os.path.join(output, "curated", name))
+        quarantine = new_version(os.path.join(output, "quarantine", name))
+        df.where(F.col(key).isNotNull()).distinct().write.parquet(curated)
+        df.where(F.col(key).isNull()).distinct().write.parquet(quarantine)
         deleted = (
             F.col("deleted_at").isNotNull() if "deleted_at" in df.columns else F.lit(False)
         )
@@ -294,3 +297,8 @@ def snapshot_load(spark: SparkSession, source: str, output: str) -> DataFrame:
         )
         stats = row if stats is None else stats.unionByName(row)
     return stats
+
+
+def curated_table(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The current curated copy of one table written by :func:`snapshot_load`."""
+    return read_latest(spark, os.path.join(output, "curated", name), SCHEMAS[name])

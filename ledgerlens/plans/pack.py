@@ -1,9 +1,11 @@
 """The weekly health pack: all ten reports for one reporting date, each written to its own folder.
 
-Layout: ``<output>/as_of=<date>/<report>/`` (Parquet). Each report is written whole by one Spark job
-and is complete once its ``_SUCCESS`` marker exists. With ``resume=True`` a restart skips the reports
-that finished and computes only the missing ones; without it, a rerun replaces that date's reports
-and leaves other dates alone.
+Layout: ``<output>/as_of=<date>/<report>/v-<order>-<id>/`` (Parquet, see
+:mod:`ledgerlens.plans.versions`). Each report is written whole by one Spark job into a new version
+folder and is complete once its ``_SUCCESS`` marker exists. With ``resume=True`` a restart skips the
+reports that already have a complete version and computes only the missing ones; without it, a
+rerun adds a new version of each of that date's reports, which becomes current when written, and
+leaves other dates alone. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.metrics import AS_OF, LONG_DAYS, MEDIUM_DAYS, SHORT_DAYS, days_before
 from ledgerlens.operators import delivery, orders, pricing, products, receivables
 from ledgerlens.sources.schemas import TABLE_NAMES
+from ledgerlens.plans.versions import latest_version, new_version, read_latest
 from ledgerlens.sources.tables import Tables
 
 REPORTS = [
@@ -59,13 +62,6 @@ def report_folder(output: str, as_of: dt.date, report: str) -> str:
     return os.path.join(output, f"as_of={as_of.isoformat()}", report)
 
 
-def _finished(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 def health_pack(
     spark: SparkSession,
     t: Tables,
@@ -81,11 +77,11 @@ def health_pack(
         t.table(name)
     for report, df in pack_reports(t, as_of).items():
         folder = report_folder(output, as_of, report)
-        if resume and _finished(spark, folder):
+        if resume and latest_version(spark, folder) is not None:
             continue
-        df.write.mode("overwrite").parquet(folder)
+        df.write.parquet(new_version(folder))
     counts = [
-        spark.read.parquet(report_folder(output, as_of, r))
+        read_latest(spark, report_folder(output, as_of, r))
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(r).alias("report"), F.col("rows").cast(T.LongType()))
         for r in REPORTS

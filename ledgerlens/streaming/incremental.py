@@ -4,8 +4,9 @@ Each stream reads new files of one table (at most one file per micro-batch, so f
 order), drops rows whose id it has already seen (the id set lives in the state store and is
 restored from the checkpoint), and maintains the report's additive counts in a stateful
 aggregation. Nothing is dropped for lateness: a late row simply updates the day, week or month it
-belongs to. The complete count table is written at every micro-batch, keyed by the batch id, so a
-replay after a failure rewrites the same result. The checkpoint lets a stopped stream resume
+belongs to. The complete count table is written at every micro-batch as a new version ordered by the
+batch id (:mod:`ledgerlens.plans.versions`); a replay after a failure writes the same counts again,
+and readers take the newest complete version. The checkpoint lets a stopped stream resume
 without counting a file twice; after the whole table has streamed, the finished report equals the
 batch report.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.metrics import AS_OF, LONG_DAYS, SHORT_DAYS, days_before, month_start, week_start
 from ledgerlens.operators import delivery, orders as order_reports, products
+from ledgerlens.plans.versions import new_version, read_latest
 from ledgerlens.session import shared_dir
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.tables import order_window
@@ -29,7 +31,7 @@ from ledgerlens.sources.tables import order_window
 
 # Part of every checkpoint folder name: a change to a stream's state layout takes a new number, so
 # a new layout never resumes from a checkpoint written by an old one.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def read_stream(spark: SparkSession, name: str, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -59,7 +61,7 @@ def run_counts(counts: DataFrame, sink: str, checkpoint: str) -> None:
     """Run a streaming aggregation until the available files are processed (complete output)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.write.parquet(new_version(sink, order=batch_id))
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -94,7 +96,7 @@ def order_health_daily_stream(
     """Daily order health maintained from streamed order files; returns the current report."""
     stream = order_window(read_stream(spark, "order_headers", orders_path), start, end)
     run_counts(order_reports.daily_health_counts(_first_seen(stream)), sink, checkpoint)
-    return order_reports.finish_daily_health(spark.read.parquet(sink))
+    return order_reports.finish_daily_health(read_latest(spark, sink))
 
 
 def _window_orders(orders: DataFrame, start, end) -> DataFrame:
@@ -117,7 +119,7 @@ def fill_rate_weekly_stream(
     )
     joined = lines.join(o, lines["order_id"] == o["_oid"], "inner")
     run_counts(order_reports.weekly_fill_counts(joined), sink, checkpoint)
-    return order_reports.finish_weekly_fill(spark.read.parquet(sink))
+    return order_reports.finish_weekly_fill(read_latest(spark, sink))
 
 
 def impact_monthly_stream(
@@ -136,7 +138,7 @@ def impact_monthly_stream(
     )
     joined = lines.join(o, lines["order_id"] == o["_oid"], "inner")
     run_counts(products.monthly_impact_counts(joined), sink, checkpoint)
-    return products.finish_monthly_impact(spark.read.parquet(sink))
+    return products.finish_monthly_impact(read_latest(spark, sink))
 
 
 def late_delivery_stream(
@@ -154,5 +156,5 @@ def late_delivery_stream(
     )
     joined = delivery.rated_with_links(rated, delivery.route_links(route_orders, routes))
     run_counts(delivery.late_counts(joined), sink, checkpoint)
-    counts = spark.read.parquet(sink).withColumn("dow", F.col("dow").cast(T.IntegerType()))
+    counts = read_latest(spark, sink).withColumn("dow", F.col("dow").cast(T.IntegerType()))
     return delivery.finish_late_patterns(counts, min_orders)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import orders as order_reports
 from ledgerlens.plans import merge
 from ledgerlens.plans.pack import REPORTS, health_pack, report_folder
+from ledgerlens.plans.versions import latest_version
 from ledgerlens.sources.schemas import ORDER_HEADERS
 from ledgerlens.sources.tables import MissingColumnsError, load_tables
 from ledgerlens.streaming import incremental
@@ -21,24 +22,22 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def _mtimes(folder):
-    return {f: os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)}
-
-
 def test_pack_writes_every_report_and_resumes(spark, small, scratch):
     out = os.path.join(scratch, "pack")
     counts = {r.report: r.rows for r in health_pack(spark, load_tables(spark, small), out).collect()}
     assert set(counts) == set(REPORTS) and counts["dso_distribution"] == 1
-    for r in REPORTS:
-        assert os.path.exists(os.path.join(report_folder(out, AS_OF, r), "_SUCCESS"))
-    kept = report_folder(out, AS_OF, "invoice_aging")
-    redo = report_folder(out, AS_OF, "fill_rate_weekly")
-    before = _mtimes(kept)
-    os.remove(os.path.join(redo, "_SUCCESS"))  # the test's own output: a report that did not finish
+    current = {r: latest_version(spark, report_folder(out, AS_OF, r)) for r in REPORTS}
+    assert all(current.values())
+    # the test's own output: make one report look unfinished
+    os.remove(os.path.join(current["fill_rate_weekly"], "_SUCCESS"))
     again = {r.report: r.rows for r in health_pack(spark, load_tables(spark, small), out, resume=True).collect()}
     assert again == counts
-    assert _mtimes(kept) == before
-    assert os.path.exists(os.path.join(redo, "_SUCCESS"))
+    after = {r: latest_version(spark, report_folder(out, AS_OF, r)) for r in REPORTS}
+    assert after["invoice_aging"] == current["invoice_aging"]
+    assert after["fill_rate_weekly"] not in (None, current["fill_rate_weekly"])
+    rerun = {r.report: r.rows for r in health_pack(spark, load_tables(spark, small), out).collect()}
+    assert rerun == counts
+    assert latest_version(spark, report_folder(out, AS_OF, "invoice_aging")) != current["invoice_aging"]
 
 
 def test_pack_fails_before_writing_when_a_column_is_missing(spark, small, scratch):
@@ -101,7 +100,7 @@ def test_snapshot_load_counts_and_rerun(spark, small, scratch):
     raw = spark.read.parquet(os.path.join(small, "order_headers.parquet"))
     assert headers.rows_read == raw.count()
     assert headers.rows_written == raw.distinct().count()
-    assert spark.read.parquet(os.path.join(out, "curated", "order_headers")).count() == headers.rows_written
+    assert merge.curated_table(spark, out, "order_headers").count() == headers.rows_written
 
 
 def test_stream_resumes_without_double_counting(spark, small, scratch):
