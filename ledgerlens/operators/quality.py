@@ -175,8 +175,15 @@ def _coverage(df: DataFrame, key: Column, key_name: str) -> DataFrame:
     )
 
 
-def impact_coverage(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Share of live lines of live orders that carry impact values, per product id."""
+def impact_coverage(orders: DataFrame, lines: DataFrame, by: str = "product") -> DataFrame:
+    """Share of live lines of live orders that carry impact values, per product id or per month.
+
+    ``by`` is ``"product"`` (the default) or ``"month"`` (see :func:`impact_coverage_monthly`).
+    """
+    if by == "month":
+        return impact_coverage_monthly(orders, lines)
+    if by != "product":
+        raise ValueError(f"impact coverage is by 'product' or 'month', not {by!r}")
     return _coverage(
         lines_of_live_orders(lines, orders, ["product_unit_variant_id", "kgs_rescued", "co2_tonnes"]),
         F.col("product_unit_variant_id"),
