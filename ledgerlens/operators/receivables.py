@@ -345,3 +345,60 @@ def company_scorecard(
         as_double(F.coalesce(F.col("_overdue"), F.lit(0))).alias("overdue_amount"),
         "median_days_to_pay",
     )
+
+
+def credit_terms_breaches(
+    orders: DataFrame,
+    companies: DataFrame,
+    as_of: dt.date = AS_OF,
+    start: dt.date | None = days_before(AS_OF, LONG_DAYS),
+    end: dt.date | None = AS_OF,
+) -> DataFrame:
+    """Known customers whose median days to pay exceeds their credit terms, largest overdue first.
+
+    Days to pay come from window orders that are issued and paid; late-paid orders are those paid
+    after more days than the terms allow. The overdue value (NULL amounts as 0) covers live orders of
+    any age unpaid and due before ``as_of``. One pass counts orders per (company, days to pay); that
+    small result meets the customer table, and the median weighs each day value by its count.
+    Companies without terms are left out.
+    """
+    in_window = F.lit(True)
+    if start is not None:
+        in_window = in_window & (F.col("order_date") >= F.lit(start).cast(T.TimestampNTZType()))
+    if end is not None:
+        in_window = in_window & (F.col("order_date") <= F.lit(end).cast(T.TimestampNTZType()))
+    paid_days = F.when(
+        in_window & F.col("invoice_issue_date").isNotNull() & F.col("invoice_paid_at").isNotNull(),
+        days_to_pay(),
+    )
+    per_days = (
+        live_orders(orders, columns=["company_id", "order_date", *INVOICE_COLUMNS])
+        .groupBy("company_id", paid_days.alias("days"))
+        .agg(
+            F.count_if(paid_days.isNotNull()).alias("n"),
+            F.sum(F.when(is_overdue(as_of), F.coalesce(F.col("total_amount"), F.lit(0)))).alias("od"),
+        )
+    )
+    c = companies.select(F.col("id").alias("company_id"), "invoice_due_days").where(
+        F.col("invoice_due_days").isNotNull()
+    )
+    return (
+        per_days.join(c, "company_id", "inner")
+        .groupBy("company_id", "invoice_due_days")
+        .agg(
+            F.sum("n").alias("paid_orders"),
+            F.sum(F.when(F.col("days") > F.col("invoice_due_days"), F.col("n"))).alias("_late"),
+            F.percentile("days", 0.5, F.col("n")).alias("median_days_to_pay"),
+            F.sum("od").alias("_overdue"),
+        )
+        .where(F.col("median_days_to_pay") > F.col("invoice_due_days"))
+        .select(
+            "company_id",
+            "invoice_due_days",
+            "paid_orders",
+            F.coalesce(F.col("_late"), F.lit(0)).cast(T.LongType()).alias("late_paid_orders"),
+            "median_days_to_pay",
+            as_double(F.coalesce(F.col("_overdue"), F.lit(0))).alias("overdue_amount"),
+        )
+        .orderBy(F.desc("overdue_amount"), "company_id")
+    )

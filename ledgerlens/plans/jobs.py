@@ -377,3 +377,8 @@ def orders_stream_upsert(spark: SparkSession, source: str) -> DataFrame:
     return merge.orders_stream_upsert(
         spark, path, os.path.join(base, "table"), os.path.join(base, "checkpoint")
     )
+
+
+def credit_terms_breaches(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return receivables.credit_terms_breaches(t.orders, t.companies)
