@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.metrics import count_ratio, ratio, weekday_sunday_zero
 from ledgerlens.operators.orders import order_line_totals
@@ -21,14 +22,19 @@ def rated_orders(orders: DataFrame) -> DataFrame:
 
 
 def route_links(route_orders: DataFrame, routes: DataFrame) -> DataFrame:
-    """Every link row with its route's driver; links to unknown routes keep a NULL driver.
+    """Distinct links with their multiplicity ``_links`` and the route's driver.
 
-    The bridge meets the route table before it meets the orders: the bridge is small, and joining
-    it first avoids shuffling the orders on a route key that is NULL for almost every order.
+    Identical link rows are collapsed first (each still counts through ``_links``), so a link
+    repeated many times cannot pile up on one task of the join. The bridge meets the route table
+    before it meets the orders: joining it first avoids shuffling the orders on a route key that is
+    NULL for almost every order. Links to unknown routes keep a NULL driver.
     """
+    links = route_orders.groupBy("order_number", "route_id").agg(
+        F.count(F.lit(1)).alias("_links")
+    )
     r = routes.select(F.col("id").alias("_rid"), "driver_id")
-    return route_orders.join(r, route_orders["route_id"] == r["_rid"], "left").select(
-        "order_number", "route_id", "driver_id"
+    return links.join(r, links["route_id"] == r["_rid"], "left").select(
+        "order_number", "route_id", "driver_id", "_links"
     )
 
 
@@ -44,9 +50,13 @@ def rated_with_links(rated: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def late_counts(joined: DataFrame) -> DataFrame:
+    """Rows and late rows per group; a linked order counts once per link row."""
+    weight = F.coalesce(F.col("_links"), F.lit(1)).cast(T.LongType())
     return joined.groupBy("dow", "delivery_slot", "route_id", "driver_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_if(~F.col("_on_time")).alias("late_orders"),
+        F.sum(weight).alias("total_orders"),
+        F.sum(F.when(~F.col("_on_time"), weight).otherwise(F.lit(0).cast(T.LongType()))).alias(
+            "late_orders"
+        ),
     )
 
 

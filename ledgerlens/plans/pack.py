@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,18 +69,26 @@ def health_pack(
     output: str,
     as_of: dt.date = AS_OF,
     resume: bool = False,
+    parallel: int = 4,
 ) -> DataFrame:
     """Write the ten reports for ``as_of`` under ``output``; return (report, rows written).
 
     All six tables are opened first, so a missing column fails the run before anything is written.
+    The reports are independent, so up to ``parallel`` of them are submitted at once and share the
+    cluster; a failure in one is raised after the others finish.
     """
     for name in TABLE_NAMES:
         t.table(name)
-    for report, df in pack_reports(t, as_of).items():
+
+    def write(item) -> None:
+        report, df = item
         folder = report_folder(output, as_of, report)
         if resume and latest_version(spark, folder) is not None:
-            continue
+            return
         df.write.parquet(new_version(folder))
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(write, pack_reports(t, as_of).items()))
     counts = [
         read_latest(spark, report_folder(output, as_of, r))
         .agg(F.count(F.lit(1)).alias("rows"))

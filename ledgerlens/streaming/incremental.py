@@ -31,7 +31,7 @@ from ledgerlens.sources.tables import order_window
 
 # Part of every checkpoint folder name: a change to a stream's state layout takes a new number, so
 # a new layout never resumes from a checkpoint written by an old one.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def read_stream(spark: SparkSession, name: str, path: str, files_per_batch: int = 1) -> DataFrame:
