@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -255,17 +256,17 @@ def orders_stream_upsert(
     return table.current()
 
 
-def snapshot_load(spark: SparkSession, source: str, output: str) -> DataFrame:
+def snapshot_load(spark: SparkSession, source: str, output: str, parallel: int = 3) -> DataFrame:
     """Load the six exports into curated tables with exact repeated rows removed.
 
     ``<output>/curated/<table>`` holds the distinct rows with a first column; rows whose first column
     is NULL go to ``<output>/quarantine/<table>``. Both are versioned outputs
     (:mod:`ledgerlens.plans.versions`): a rerun writes new versions that replace the old ones for
     readers of :func:`curated_table`, without deleting them. Values are kept exactly as exported.
-    Returns one row of load counts per table, read back from what was written.
+    Returns one row of load counts per table, read back from what was written. Up to ``parallel``
+    tables load at once.
     """
-    stats = None
-    for name in TABLE_NAMES:
+    def load(name: str) -> DataFrame:
         df = load_table(spark, name, table_path(source, name))
         key = df.columns[0]
         curated = new_version(os.path.join(output, "curated", name))
@@ -282,7 +283,7 @@ def snapshot_load(spark: SparkSession, source: str, output: str) -> DataFrame:
             .unionByName(written.select(F.lit("written").alias("kind"), deleted.alias("_del")))
             .unionByName(aside.select(F.lit("aside").alias("kind"), deleted.alias("_del")))
         )
-        row = parts.agg(
+        return parts.agg(
             F.count_if(F.col("kind") == "read").alias("rows_read"),
             F.count_if(F.col("kind") == "written").alias("rows_written"),
             F.count_if((F.col("kind") != "read") & F.col("_del")).alias("soft_deleted"),
@@ -295,7 +296,12 @@ def snapshot_load(spark: SparkSession, source: str, output: str) -> DataFrame:
             "soft_deleted",
             "quarantined",
         )
-        stats = row if stats is None else stats.unionByName(row)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(load, TABLE_NAMES))
+    stats = rows[0]
+    for row in rows[1:]:
+        stats = stats.unionByName(row)
     return stats
 
 
