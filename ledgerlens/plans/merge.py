@@ -26,6 +26,7 @@ from ledgerlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from ledgerlens.sources.tables import load_table, table_path
 
 POSITION = "_pos"
+MARKER_SCHEMA = "seq long, batch string, folder string, day string"
 SEQUENCE = "seq"
 
 
@@ -35,12 +36,16 @@ class _Fs:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._systems: dict[str, object] = {}
 
     def _path(self, p: str):
         return self._jvm.org.apache.hadoop.fs.Path(p)
 
     def _fs(self, p):
-        return p.getFileSystem(self._conf)
+        scheme = str(p.toUri().getScheme())
+        if scheme not in self._systems:
+            self._systems[scheme] = p.getFileSystem(self._conf)
+        return self._systems[scheme]
 
     def exists(self, p: str) -> bool:
         path = self._path(p)
@@ -49,7 +54,7 @@ class _Fs:
     def write_text(self, p: str, text: str) -> None:
         path = self._path(p)
         out = self._fs(path).create(path, True)
-        out.write(bytearray(text.encode()))
+        out.writeBytes(text)
         out.close()
 
     def read_text(self, p: str) -> str:
@@ -108,13 +113,23 @@ class UpsertTable:
         return os.path.join(self.path, "batches", f"{SEQUENCE}={seq}")
 
     def _markers(self) -> dict[str, dict]:
+        """Commit markers, read in one scan of the commit folder (one small record per batch)."""
         if self._done is None:
             done = {}
-            for name in self._fs.list_names(self._commit_dir()):
-                if name.isdigit():
-                    info = json.loads(self._fs.read_text(os.path.join(self._commit_dir(), name)))
-                    info.setdefault("folder", self._batch_dir(info["seq"]))
-                    done[info["batch"]] = info
+            if self._fs.list_names(self._commit_dir()):
+                rows = (
+                    self.spark.read.schema(MARKER_SCHEMA)
+                    .option("mode", "DROPMALFORMED")
+                    .json(self._commit_dir())
+                    .where(F.col("seq").isNotNull() & F.col("batch").isNotNull())
+                    .collect()
+                )
+                for r in rows:
+                    info = {"seq": r.seq, "batch": r.batch}
+                    info["folder"] = r.folder or self._batch_dir(r.seq)
+                    if r.day is not None:
+                        info["day"] = r.day
+                    done[r.batch] = info
             self._done = done
         return self._done
 
@@ -129,8 +144,10 @@ class UpsertTable:
     def _next_seq(self) -> int:
         return max(self.committed().values(), default=-1) + 1
 
-    def _commit(self, label: str, seq: int, folder: str) -> None:
+    def _commit(self, label: str, seq: int, folder: str, day: str | None = None) -> None:
         info = {"seq": seq, "batch": label, "folder": folder}
+        if day is not None:
+            info["day"] = day
         self._fs.write_text(os.path.join(self._commit_dir(), str(seq)), json.dumps(info))
         self._markers()[label] = info
 
@@ -150,15 +167,16 @@ class UpsertTable:
         self._commit(label, seq, folder)
         return True
 
-    def adopt(self, folder: str, label: str) -> bool:
+    def adopt(self, folder: str, label: str, day: str | None = None) -> bool:
         """Merge a batch that is already written, whole and never changed again, at ``folder``.
 
-        The folder holds the table's columns and ``_pos``. Only the commit marker is written, so the
-        merge copies no data. False if the label is already merged.
+        The folder holds the table's columns and ``_pos`` (and ``_day`` when ``day`` is given, in
+        which case the batch is the folder's rows of that day). Only the commit marker is written, so
+        the merge copies no data. False if the label is already merged.
         """
         if label in self._markers():
             return False
-        self._commit(label, self._next_seq(), folder)
+        self._commit(label, self._next_seq(), folder, day)
         return True
 
     def current(self) -> DataFrame:
@@ -167,13 +185,34 @@ class UpsertTable:
         if not markers:
             return self.spark.createDataFrame([], self.schema)
         read_schema = T.StructType(self.schema.fields + [T.StructField(POSITION, T.LongType())])
-        by_folder = {m["folder"]: m["seq"] for m in markers}
-        log = self.spark.read.schema(read_schema).parquet(*by_folder)
-        seq_of = F.create_map(
-            *[x for folder, seq in by_folder.items() for x in (F.lit(folder), F.lit(seq))]
-        )
-        folder_of_row = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
-        log = log.withColumn(SEQUENCE, seq_of[_strip_scheme(folder_of_row)])
+        whole = {m["folder"]: m["seq"] for m in markers if "day" not in m}
+        by_day: dict[str, list[tuple[str, int]]] = {}
+        for m in markers:
+            if "day" in m:
+                by_day.setdefault(m["folder"], []).append((m["day"], m["seq"]))
+        parts = []
+        if whole:
+            seq_of = F.create_map(
+                *[x for folder, seq in whole.items() for x in (F.lit(folder), F.lit(seq))]
+            )
+            folder_of_row = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+            parts.append(
+                self.spark.read.schema(read_schema)
+                .parquet(*whole)
+                .withColumn(SEQUENCE, seq_of[_strip_scheme(folder_of_row)].cast(T.LongType()))
+            )
+        for folder, days in by_day.items():
+            # One row per committed day: bounded by the number of batches, so broadcast.
+            committed = self.spark.createDataFrame(days, "_day string, seq long").select(
+                F.to_date("_day").alias("_day"), F.col("seq").alias(SEQUENCE)
+            )
+            staged = self.spark.read.schema(
+                T.StructType(read_schema.fields + [T.StructField("_day", T.DateType())])
+            ).parquet(folder)
+            parts.append(staged.join(F.broadcast(committed), "_day").drop("_day"))
+        log = parts[0]
+        for part in parts[1:]:
+            log = log.unionByName(part)
         version = F.struct(F.col(SEQUENCE), F.col(POSITION))
         latest = log.groupBy(self.key).agg(
             F.max_by(F.struct(*[F.col(c) for c in self.schema.fieldNames()]), version).alias("_r")
@@ -193,22 +232,23 @@ def _strip_scheme(path_col):
 def orders_upsert_merge(spark: SparkSession, orders_path: str, target: str) -> DataFrame:
     """Merge order exports day by day (calendar day of ``order_date``) into a table keyed by id.
 
-    The export is first staged once into a new folder of this run, partitioned by day with each
-    row's file position; each day's folder is then merged in day order by reference, without a copy.
+    The export is first staged once into a new folder of this run, with each row's file position
+    and day; each day is then merged in day order by a commit marker naming the staged folder and
+    the day, without copying rows.
     A restart resumes after the last committed day (a committed day is skipped) and stages afresh;
     folders of earlier runs stay as long as commits refer to them.
     """
     table = UpsertTable(spark, target, SCHEMAS["order_headers"])
     staging = os.path.join(target, "_staging", f"run-{uuid.uuid4().hex[:12]}")
     source = with_file_position(load_table(spark, "order_headers", orders_path))
-    source.withColumn("_day", F.to_date("order_date")).write.partitionBy("_day").parquet(staging)
+    source.withColumn("_day", F.to_date("order_date")).write.parquet(staging)
     staged = spark.read.parquet(staging)
     days = sorted(r[0] for r in staged.select("_day").distinct().collect())
     done = table.committed()
     for day in days:
         label = day.isoformat()
         if label not in done:
-            table.adopt(os.path.join(staging, f"_day={label}"), label)
+            table.adopt(staging, label, day=label)
     return table.current()
 
 
