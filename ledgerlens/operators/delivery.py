@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.metrics import count_ratio, ratio, weekday_sunday_zero
+from ledgerlens.functions.metrics import as_double, count_ratio, order_day, ratio, weekday_sunday_zero
 from ledgerlens.operators.orders import order_line_totals
 from ledgerlens.sources.tables import live_orders
 
@@ -172,3 +172,57 @@ def driver_scorecard(
         )
         .orderBy("driver_id")
     )
+
+
+def route_day_load(
+    orders: DataFrame,
+    lines: DataFrame,
+    route_orders: DataFrame,
+    routes: DataFrame,
+    start=None,
+    end=None,
+) -> DataFrame:
+    """Per route and day: routed orders, late rate and fill rate, to plan dispatch per driver.
+
+    The day is the calendar day the order was placed (the tables carry no delivery date). Links
+    are de-duplicated and joined to known routes, so each (route, order) pair counts once; an order
+    on two routes counts on both. Cancelled orders count as routed orders, while the late rate
+    covers orders not cancelled by time that carry an on-time flag. Line quantities are summed per
+    order before they meet the routed orders; NULL quantities are 0 and the fill rate is received
+    over ordered, NULL when nothing was ordered. ``start``/``end`` bound the order time.
+    """
+    r = routes.select(F.col("id").alias("route_id"), "driver_id")
+    pairs = (
+        route_orders.select("route_id", "order_number")
+        .distinct()
+        .join(r, "route_id", "inner")
+    )
+    columns = ["order_number", "order_date", "cancelled_at", "on_time_delivery"]
+    o = live_orders(orders, start, end, columns)
+    routed = pairs.join(o, "order_number", "inner")
+    per_order = order_line_totals(lines, "order_quantity", "quantity_received")
+    rated = F.col("cancelled_at").isNull() & F.col("on_time_delivery").isNotNull()
+    return (
+        routed.join(per_order, routed["id"] == per_order["order_id"], "left")
+        .groupBy("route_id", "driver_id", order_day().alias("order_day"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(rated).alias("rated_orders"),
+            F.count_if(rated & ~F.col("on_time_delivery")).alias("late_orders"),
+            F.sum("order_quantity").alias("_ordered"),
+            F.sum("quantity_received").alias("_received"),
+        )
+        .select(
+            "route_id",
+            "driver_id",
+            "order_day",
+            "orders",
+            "rated_orders",
+            "late_orders",
+            count_ratio(F.col("late_orders"), F.col("rated_orders")).alias("late_rate"),
+            as_double(F.coalesce(F.col("_ordered"), F.lit(0))).alias("ordered_qty"),
+            as_double(F.coalesce(F.col("_received"), F.lit(0))).alias("received_qty"),
+            ratio(F.col("_received"), F.col("_ordered")).alias("fill_rate"),
+        )
+        .orderBy("route_id", F.desc_nulls_last("order_day"))
+    )

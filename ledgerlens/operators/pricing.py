@@ -19,6 +19,7 @@ from ledgerlens.functions.metrics import (
     is_cancelled_by_time,
     mean,
     ratio,
+    week_start,
     zero_if_null,
 )
 from ledgerlens.sources.tables import lines_with_orders, live_orders
@@ -210,3 +211,79 @@ def coupon_uplift(
         ratio(F.col("_so"), no, None).alias("avg_other"),
         gap.alias("value_gap"),
     )
+
+
+def price_consistency(
+    orders: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    start: dt.date | None = days_before(AS_OF, MEDIUM_DAYS),
+    end: dt.date | None = None,
+    min_companies: int = 2,
+) -> DataFrame:
+    """Per product and Monday week: how far the unit selling price varies across buying companies.
+
+    Lines of live orders in the window with a known product, a known company and a unit price
+    count. Prices are first reduced per (product, week, company) to their lowest, highest, sum and
+    count, then per (product, week); the two-level aggregation replaces a distinct count, and the
+    map-side partial aggregate keeps a product with a large share of lines from landing on one task.
+    ``spread_ratio`` is (highest - lowest) / lowest, NULL when the lowest price is 0. Product weeks
+    sold to fewer than ``min_companies`` companies drop; the widest spreads come first.
+    """
+    priced = (
+        lines_with_orders(
+            lines, orders, ["order_date", "company_id"], start, end,
+            ["product_unit_variant_id", "selling_price"],
+        )
+        .where(F.col("company_id").isNotNull() & F.col("selling_price").isNotNull())
+        .join(
+            products.select(F.col("id").alias("product_unit_variant_id")),
+            "product_unit_variant_id",
+            "left_semi",
+        )
+        .select(
+            "product_unit_variant_id", "company_id", "selling_price",
+            week_start().alias("week_start"),
+        )
+    )
+    per_company = priced.groupBy("product_unit_variant_id", "week_start", "company_id").agg(
+        F.min("selling_price").alias("_lo"),
+        F.max("selling_price").alias("_hi"),
+        F.sum("selling_price").alias("_sum"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    per_week = (
+        per_company.groupBy("product_unit_variant_id", "week_start")
+        .agg(
+            F.count(F.lit(1)).alias("companies"),
+            F.sum("_n").alias("lines"),
+            F.min("_lo").alias("_lo"),
+            F.max("_hi").alias("_hi"),
+            F.sum("_sum").alias("_sum"),
+        )
+        .where(F.col("companies") >= min_companies)
+    )
+    names = products.select(
+        F.col("id").alias("product_unit_variant_id"), F.col("name").alias("product_name")
+    )
+    spread = F.col("_hi") - F.col("_lo")
+    return (
+        per_week.join(names, "product_unit_variant_id", "inner")
+        .select(
+            "product_unit_variant_id",
+            "product_name",
+            "week_start",
+            "companies",
+            "lines",
+            as_double("_lo").alias("min_price"),
+            as_double("_hi").alias("max_price"),
+            mean(F.col("_sum"), F.col("lines")).alias("avg_price"),
+            as_double(spread).alias("price_spread"),
+            ratio(spread, F.col("_lo")).alias("spread_ratio"),
+        )
+        .orderBy(
+            F.desc_nulls_last("spread_ratio"),
+            F.desc("week_start"),
+            "product_unit_variant_id",
+        )
+    )

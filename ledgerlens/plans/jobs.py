@@ -382,3 +382,13 @@ def orders_stream_upsert(spark: SparkSession, source: str) -> DataFrame:
 def credit_terms_breaches(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return receivables.credit_terms_breaches(t.orders, t.companies)
+
+
+def price_consistency(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return pricing.price_consistency(t.orders, t.lines, t.products)
+
+
+def route_day_load(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return delivery.route_day_load(t.orders, t.lines, t.route_orders, t.routes)

@@ -328,3 +328,87 @@ def test_late_rate_grouping_tells_null_slot_from_subtotal(spark):
     got = {(x.grouping, x.dow, x.delivery_slot): x.total_orders
            for x in delivery.late_rate_by_dimension(o, min_orders=0).collect()}
     assert got == {("slot", None, None): 2, ("dow", 3, None): 2, ("slot_dow", 3, None): 2}
+
+
+# --- price consistency and route load ------------------------------------------------------------
+
+
+def test_price_consistency_spread_across_companies(spark):
+    week = ts("2025-10-06 09:00:00")
+    o = b.orders(
+        spark,
+        {"id": "a", "company_id": "c1", "order_date": week},
+        {"id": "a", "company_id": "c1", "order_date": week},  # exact copy of order a
+        {"id": "b", "company_id": "c2", "order_date": ts("2025-10-12 18:00:00")},
+        {"id": "n", "company_id": None, "order_date": week},
+        {"id": "gone", "company_id": "c3", "order_date": week, "deleted_at": week},
+    )
+    ln = b.lines(
+        spark,
+        {"id": "l1", "order_id": "a", "selling_price": 100},
+        {"id": "l1", "order_id": "a", "selling_price": 100},  # exact copy of line l1
+        {"id": "l2", "order_id": "b", "selling_price": 125},
+        {"id": "l3", "order_id": "b", "selling_price": None},
+        {"id": "l4", "order_id": "n", "selling_price": 1},
+        {"id": "l5", "order_id": "gone", "selling_price": 1},
+        {"id": "l6", "order_id": "b", "product_unit_variant_id": "unknown", "selling_price": 1},
+        {"id": "l7", "order_id": "a", "product_unit_variant_id": "p2", "selling_price": 9},
+    )
+    p = b.products(spark, ("p1", "Kale - Grade 1 - 1kg"), ("p2", "Leeks - Grade 1 - 1kg"))
+    row = one(pricing.price_consistency(o, ln, p))
+    assert (row.product_unit_variant_id, row.week_start, row.companies, row.lines) == (
+        "p1", d("2025-10-06"), 2, 2)
+    assert (row.min_price, row.max_price, row.avg_price, row.price_spread, row.spread_ratio) == (
+        100.0, 125.0, 112.5, 25.0, 0.25)
+
+
+def test_price_consistency_zero_floor_has_no_ratio(spark):
+    o = b.orders(spark, {"id": "a", "company_id": "c1"}, {"id": "b", "company_id": "c2"})
+    ln = b.lines(
+        spark,
+        {"order_id": "a", "selling_price": 0},
+        {"order_id": "b", "selling_price": 3},
+        {"order_id": "b", "selling_price": 4},
+    )
+    p = b.products(spark, ("p1", "Kale"))
+    row = one(pricing.price_consistency(o, ln, p))
+    assert (row.companies, row.lines, row.avg_price, row.spread_ratio) == (2, 3, 2.33, None)
+
+
+def test_route_day_load_counts_pairs_once(spark):
+    day = ts("2025-10-01 09:00:00")
+    o = b.orders(
+        spark,
+        {"id": "o1", "order_number": "N1", "order_date": day, "on_time_delivery": False},
+        {"id": "o2", "order_number": "N2", "order_date": day, "on_time_delivery": True},
+        {"id": "o3", "order_number": "N3", "order_date": day, "on_time_delivery": False,
+         "cancelled_at": day},
+    )
+    ln = b.lines(
+        spark,
+        {"order_id": "o1", "order_quantity": 10, "quantity_received": 8},
+        {"order_id": "o3", "order_quantity": 5, "quantity_received": None},
+    )
+    r = b.routes(spark, ("r1", 7), ("r2", None))
+    ro = b.route_orders(
+        spark, ("r1", "N1"), ("r1", "N1"), ("r1", "N2"), ("r1", "N3"), ("r2", "N1"),
+        ("nowhere", "N2"),
+    )
+    got = {x.route_id: x for x in delivery.route_day_load(o, ln, ro, r).collect()}
+    assert set(got) == {"r1", "r2"}
+    r1 = got["r1"]
+    assert (r1.driver_id, r1.order_day, r1.orders, r1.rated_orders, r1.late_orders) == (
+        7, d("2025-10-01"), 3, 2, 1)
+    assert (r1.late_rate, r1.ordered_qty, r1.received_qty, r1.fill_rate) == (0.5, 15.0, 8.0, 0.5333)
+    r2 = got["r2"]
+    assert (r2.driver_id, r2.orders, r2.late_rate, r2.fill_rate) == (None, 1, 1.0, 0.8)
+
+
+def test_route_day_load_order_without_lines(spark):
+    o = b.orders(spark, {"id": "o1", "order_number": "N1", "on_time_delivery": None})
+    ln = b.lines(spark, {"order_id": "elsewhere", "order_quantity": 1})
+    r = b.routes(spark, ("r1", 1))
+    ro = b.route_orders(spark, ("r1", "N1"))
+    row = one(delivery.route_day_load(o, ln, ro, r))
+    assert (row.orders, row.rated_orders, row.late_rate, row.ordered_qty, row.fill_rate) == (
+        1, 0, None, 0.0, None)
