@@ -255,18 +255,26 @@ def orders_upsert_merge(spark: SparkSession, orders_path: str, target: str) -> D
 def line_items_upsert_merge(
     spark: SparkSession, lines_path: str, target: str, chunk_rows: int = 100_000
 ) -> DataFrame:
-    """Merge line exports in consecutive chunks of ``chunk_rows`` rows (file order) by id."""
+    """Merge line exports in consecutive chunks of ``chunk_rows`` rows (file order) by id.
+
+    The export is read and positioned once, staged into a new folder of this run partitioned by
+    chunk, and each chunk is then merged from its own partition folder (partition pruning), so the
+    whole run reads the export once instead of once per chunk. A restart skips committed chunks.
+    """
     table = UpsertTable(spark, target, SCHEMAS["order_line_items"])
+    staging = os.path.join(target, "_staging", f"run-{uuid.uuid4().hex[:12]}")
     source = with_file_position(load_table(spark, "order_line_items", lines_path)).withColumn(
         "_chunk", F.floor(F.col(POSITION) / chunk_rows).cast(T.LongType())
     )
-    chunks = source.agg(F.max("_chunk")).first()[0]
+    source.write.partitionBy("_chunk").parquet(staging)
+    staged = spark.read.parquet(staging)
+    chunks = sorted(r[0] for r in staged.select("_chunk").distinct().collect())
     done = table.committed()
-    for chunk in range(0 if chunks is None else chunks + 1):
+    for chunk in chunks:
         label = f"chunk-{chunk:09d}"
         if label in done:
             continue
-        table.merge(source.where(F.col("_chunk") == chunk).drop("_chunk"), label)
+        table.merge(staged.where(F.col("_chunk") == chunk).drop("_chunk"), label)
     return table.current()
 
 
