@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 800_000
 KEPT_LENGTH = 200
 SHORT = 40
 OTHER = 1 << 24
