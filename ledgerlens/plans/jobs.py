@@ -6,8 +6,11 @@ six operational tables. Parameters are the reports' defaults (as of 2025-10-21).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.functions.metrics import AS_OF
 from ledgerlens.operators import (
     approximate,
     customers,
@@ -286,12 +289,14 @@ def duplicate_rows_report(spark: SparkSession, source: str) -> DataFrame:
 # --- jobs that write ------------------------------------------------------------------------
 
 
-def health_pack_run(spark: SparkSession, source: str) -> DataFrame:
-    """The weekly pack at the default date, written under the session's shared folder."""
+def health_pack_run(spark: SparkSession, source: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The weekly pack for one date, written under the session's shared folder.
+
+    Takes up the last run for the same source and date if that was stopped.
+    """
     from ledgerlens.plans.pack import health_pack
-    from ledgerlens.session import shared_dir
 
-    return health_pack(spark, _t(spark, source), shared_dir(spark, "health_pack"))
+    return health_pack(spark, _t(spark, source), _target(spark, "health_pack", source), as_of)
 
 
 # --- streams ---------------------------------------------------------------------------------

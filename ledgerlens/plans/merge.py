@@ -1,280 +1,173 @@
-"""Curated tables kept by key: snapshot loads and batch-by-batch upserts.
-
-An upserted table is stored as an ordered log of merged batches: each batch is written whole to
-``<target>/batches/seq=<n>/`` and then committed by a small marker ``<target>/_commits/<n>``
-naming the batch. A batch folder without its marker is not part of the table, so a crash between
-the two leaves the table as it was; a restart rewrites that batch and commits it. Committing a
-batch that is already committed changes nothing. Reading the table keeps, per key, the row of the
-latest committed batch (and within a batch the last row in file order), so the cost of a merge is
-the size of the batch, not of the table; :meth:`UpsertTable.compact` rewrites the log into one
-snapshot when it grows long.
+"""Curated tables kept by key: snapshot loads, and upserts of one export after another.
+
+An upserted table is a log. Each merge writes the batches that the table does not hold yet into a new
+folder, every row with the number of its merge, its batch and its place in the export, and then commits
+them in order by small markers. What has no marker is not part of the table, so a stopped merge leaves
+the batches committed so far, and the next one takes up the rest. A batch is known by its content: an
+export that comes again changes nothing, and a day or chunk that has gained or changed rows is merged
+again. Readers get the last row of each key; :meth:`UpsertTable.compact` writes that down once, and later
+reads start from there.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.plans.versions import new_version, read_latest
+from ledgerlens.plans.versions import exists, new_version, read_latest, write_marker
 from ledgerlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from ledgerlens.sources.tables import load_table, table_path
 
+BATCH = "_batch"
 POSITION = "_pos"
-MARKER_SCHEMA = "seq long, batch string, folder string, day string"
-SEQUENCE = "seq"
-
-
-class _Fs:
-    """Hadoop file system calls for small markers (works on any Spark-supported storage)."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._systems: dict[str, object] = {}
-
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self, p):
-        scheme = str(p.toUri().getScheme())
-        if scheme not in self._systems:
-            self._systems[scheme] = p.getFileSystem(self._conf)
-        return self._systems[scheme]
-
-    def exists(self, p: str) -> bool:
-        path = self._path(p)
-        return self._fs(path).exists(path)
-
-    def write_text(self, p: str, text: str) -> None:
-        path = self._path(p)
-        out = self._fs(path).create(path, True)
-        out.writeBytes(text)
-        out.close()
-
-    def read_text(self, p: str) -> str:
-        path = self._path(p)
-        stream = self._fs(path).open(path)
-        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-
-    def list_names(self, p: str) -> list[str]:
-        path = self._path(p)
-        fs = self._fs(path)
-        if not fs.exists(path):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(path)]
+MERGE = "_merge"
+KEPT_WITH_ROWS = f"{MERGE} long, {BATCH} long, {POSITION} struct<file:string,row:bigint>"
+COMMITS = 16
 
 
-def with_file_position(df: DataFrame) -> DataFrame:
-    """Add ``_pos``: the row's position in file order (files by name, then row index).
+def file_place(prefix: Column | None = None) -> Column:
+    """Where a row stands in an export: its file, by name or by ``prefix`` first, and its row there."""
+    path = F.col("_metadata.file_path")
+    return F.struct(
+        (path if prefix is None else F.concat(prefix, path)).alias("file"), F.col("_metadata.row_index").alias("row")
+    ).alias(POSITION)
 
-    Per-file row counts (one row per file) give each file's offset; the window over them is
-    bounded by the number of files, and the offsets are broadcast by that same bound.
-    """
-    located = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                        F.col("_metadata.row_index").alias("_row"))
-    per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    by_name = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(by_name), F.lit(0)).alias("_off"))
+
+def row_number_in_export(placed: DataFrame) -> DataFrame:
+    """Adds ``_number``, from 0, in the order of ``_pos``. The only window is over one row per file."""
+    file = F.col(f"{POSITION}.file")
+    files = placed.groupBy(file.alias("_file")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     return (
-        located.join(F.broadcast(offsets), "_file")
-        .withColumn(POSITION, F.col("_off") + F.col("_row"))
-        .drop("_file", "_row", "_off")
+        placed.join(offsets, file == F.col("_file"))
+        .withColumn("_number", F.col("_before") + F.col(f"{POSITION}.row"))
+        .drop("_file", "_before")
     )
 
 
-class UpsertTable:
-    """A table keyed by ``key`` kept as a log of merged batches (see the module docstring)."""
+@dataclass(frozen=True)
+class Merged:
+    """Batches of one merge that are committed: those up to ``through``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "id"):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.key = key
-        self._fs = _Fs(spark)
-        self._done: dict[str, dict] | None = None
-
-    def _commit_dir(self) -> str:
-        return os.path.join(self.path, "_commits")
-
-    def _batch_dir(self, seq: int) -> str:
-        return os.path.join(self.path, "batches", f"{SEQUENCE}={seq}")
-
-    def _markers(self) -> dict[str, dict]:
-        """Commit markers, read in one scan of the commit folder (one small record per batch)."""
-        if self._done is None:
-            done = {}
-            if self._fs.list_names(self._commit_dir()):
-                rows = (
-                    self.spark.read.schema(MARKER_SCHEMA)
-                    .option("mode", "DROPMALFORMED")
-                    .json(self._commit_dir())
-                    .where(F.col("seq").isNotNull() & F.col("batch").isNotNull())
-                    .collect()
-                )
-                for r in rows:
-                    info = {"seq": r.seq, "batch": r.batch}
-                    info["folder"] = r.folder or self._batch_dir(r.seq)
-                    if r.day is not None:
-                        info["day"] = r.day
-                    done[r.batch] = info
-            self._done = done
-        return self._done
-
-    def committed(self) -> dict[str, int]:
-        """Committed batch labels and their sequence numbers (markers are read once)."""
-        return {label: info["seq"] for label, info in self._markers().items()}
-
-    def last_committed(self) -> str | None:
-        done = self.committed()
-        return max(done, key=done.get) if done else None
-
-    def _next_seq(self) -> int:
-        return max(self.committed().values(), default=-1) + 1
-
-    def _commit(self, label: str, seq: int, folder: str, day: str | None = None) -> None:
-        info = {"seq": seq, "batch": label, "folder": folder}
-        if day is not None:
-            info["day"] = day
-        self._fs.write_text(os.path.join(self._commit_dir(), str(seq)), json.dumps(info))
-        self._markers()[label] = info
-
-    def merge(self, batch: DataFrame, label: str) -> bool:
-        """Merge one batch: new keys are inserted, existing keys replaced. False if already merged.
-
-        ``batch`` may carry ``_pos`` (file order); the last row per key within the batch wins.
-        """
-        if label in self._markers():
-            return False
-        seq = self._next_seq()
-        rows = batch if POSITION in batch.columns else batch.withColumn(POSITION, F.lit(0))
-        folder = f"{self._batch_dir(seq)}-{uuid.uuid4().hex[:8]}"
-        rows.select(*self.schema.fieldNames(), F.col(POSITION).cast(T.LongType())).write.parquet(
-            folder
-        )
-        self._commit(label, seq, folder)
-        return True
+    merge: int
+    folder: str
+    through: int
+    whole: bool
+    snapshot: bool
 
-    def adopt(self, folder: str, label: str, day: str | None = None) -> bool:
-        """Merge a batch that is already written, whole and never changed again, at ``folder``.
 
-        The folder holds the table's columns and ``_pos`` (and ``_day`` when ``day`` is given, in
-        which case the batch is the folder's rows of that day). Only the commit marker is written, so
-        the merge copies no data. False if the label is already merged.
-        """
-        if label in self._markers():
-            return False
-        self._commit(label, self._next_seq(), folder, day)
-        return True
+class UpsertTable:
+    """A table keyed by ``key``, kept as a log of merges (see the module's description).
 
-    def current(self) -> DataFrame:
-        """The table as of the last commit: one row per key, from its latest batch."""
-        markers = sorted(self._markers().values(), key=lambda m: m["seq"])
-        if not markers:
-            return self.spark.createDataFrame([], self.schema)
-        read_schema = T.StructType(self.schema.fields + [T.StructField(POSITION, T.LongType())])
-        whole = {m["folder"]: m["seq"] for m in markers if "day" not in m}
-        by_day: dict[str, list[tuple[str, int]]] = {}
-        for m in markers:
-            if "day" in m:
-                by_day.setdefault(m["folder"], []).append((m["day"], m["seq"]))
-        parts = []
-        if whole:
-            seq_of = F.create_map(
-                *[x for folder, seq in whole.items() for x in (F.lit(folder), F.lit(seq))]
-            )
-            folder_of_row = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
-            parts.append(
-                self.spark.read.schema(read_schema)
-                .parquet(*whole)
-                .withColumn(SEQUENCE, seq_of[_strip_scheme(folder_of_row)].cast(T.LongType()))
-            )
-        for folder, days in by_day.items():
-            # One row per committed day: bounded by the number of batches, so broadcast.
-            committed = self.spark.createDataFrame(days, "_day string, seq long").select(
-                F.to_date("_day").alias("_day"), F.col("seq").alias(SEQUENCE)
-            )
-            staged = self.spark.read.schema(
-                T.StructType(read_schema.fields + [T.StructField("_day", T.DateType())])
-            ).parquet(folder)
-            parts.append(staged.join(F.broadcast(committed), "_day").drop("_day"))
-        log = parts[0]
-        for part in parts[1:]:
-            log = log.unionByName(part)
-        version = F.struct(F.col(SEQUENCE), F.col(POSITION))
-        latest = log.groupBy(self.key).agg(
-            F.max_by(F.struct(*[F.col(c) for c in self.schema.fieldNames()]), version).alias("_r")
-        )
-        return latest.select("_r.*")
+    One merge at a time may write to a table.
+    """
 
-    def compact(self, label: str) -> None:
-        """Rewrite the log as one snapshot batch committed under ``label``."""
-        self.merge(self.current().withColumn(POSITION, F.lit(0)), label)
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "id"):
+        self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
 
+    def merges(self) -> list[Merged]:
+        """What is committed of each merge, in order."""
+        folder = f"{self.path}/commits"
+        if not exists(self.spark, folder):
+            return []
+        kind = "merge long, folder string, through long, whole boolean, snapshot boolean"
+        markers = self.spark.read.schema(kind).json(folder)
+        last = markers.groupBy("merge").agg(F.max_by(F.struct("*"), "through").alias("m")).orderBy("merge")
+        return [Merged(**r.m.asDict()) for r in last.collect()]
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/merges/{name}"
+
+    def _commit(self, merged: Merged) -> None:
+        name = f"{merged.merge:08d}-{merged.through:012d}"
+        write_marker(self.spark, f"{self.path}/commits/{name}.json", json.dumps(merged.__dict__))
+
+    def _read(self, merges: list[Merged], part: str, schema: T.StructType) -> DataFrame:
+        """Committed rows of ``part`` of some merges; whole merges are read together."""
+        reader = self.spark.read.schema(schema)
+        found = [reader.parquet(f"{self._folder(m.folder)}/{part}").where(F.col(BATCH) <= m.through) for m in merges if not m.whole]
+        if whole := [f"{self._folder(m.folder)}/{part}" for m in merges if m.whole]:
+            found.append(reader.parquet(*whole))
+        out = found[0] if found else self.spark.createDataFrame([], schema)
+        for more in found[1:]:
+            out = out.unionByName(more)
+        return out
+
+    def merge(self, rows: DataFrame) -> int:
+        """Merge the batches of ``rows`` that the table does not hold yet; returns how many these are.
+
+        ``rows`` has the table's columns, ``_batch`` (a number; batches are applied in its order) and
+        ``_pos``. A row replaces what the table holds under its key, and the last one in a batch counts.
+        """
+        done, names = self.merges(), self.schema.fieldNames()
+        content = F.sum(F.xxhash64(*names).cast("decimal(38,0)")).cast("decimal(38,0)")
+        found = rows.groupBy(BATCH).agg(F.count("*").alias("n"), content.alias("content"))
+        known = self._read(done, "batches", found.schema)
+        number = done[-1].merge + 1 if done else 0
+        folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        batches = f"{self._folder(folder)}/batches"
+        found.join(known, [BATCH, "n", "content"], "left_anti").write.parquet(batches)
+        new = self.spark.read.schema(found.schema).parquet(batches)
+        n, first, last = new.agg(F.count("*"), F.min(BATCH), F.max(BATCH)).first()
+        if n:
+            rows.join(new.select(BATCH), BATCH, "left_semi").select(
+                *names, F.lit(number).cast("long").alias(MERGE), BATCH, POSITION
+            ).write.parquet(f"{self._folder(folder)}/rows")
+            step = ceil((last - first + 1) / COMMITS)
+            for through in [*range(first + step - 1, last, step), last]:
+                self._commit(Merged(number, folder, through, through == last, False))
+        return n
 
-def _strip_scheme(path_col):
-    """``file:/a/b`` and ``file:///a/b`` as ``/a/b``, to match folders named without a scheme."""
-    return F.regexp_replace(path_col, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "")
+    def current(self) -> DataFrame:
+        """The table as of the last commit: one row per key."""
+        done = self.merges()
+        start = max((i for i, m in enumerate(done) if m.snapshot), default=0)
+        schema = T.StructType(self.schema.fields + T._parse_datatype_string(KEPT_WITH_ROWS).fields)
+        log = self._read(done[start:], "rows", schema)
+        if len(done) == start + 1 and done[start].snapshot:
+            return log.select(*self.schema.fieldNames())
+        row = F.struct(*self.schema.fieldNames())
+        return log.groupBy(self.key).agg(F.max_by(row, F.struct(MERGE, BATCH, POSITION)).alias("row")).select("row.*")
+
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, from which later reads start."""
+        done = self.merges()
+        if not done:
+            return
+        number = done[-1].merge + 1
+        folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        place = F.struct(F.lit("").alias("file"), F.lit(0).cast("long").alias("row"))
+        self.current().withColumns(
+            {MERGE: F.lit(number).cast("long"), BATCH: F.lit(0).cast("long"), POSITION: place}
+        ).write.parquet(f"{self._folder(folder)}/rows")
+        kind = T._parse_datatype_string(f"{BATCH} long, n long, content decimal(38,0)")
+        self.spark.createDataFrame([], kind).write.parquet(f"{self._folder(folder)}/batches")
+        self._commit(Merged(number, folder, 0, True, True))
 
 
 def orders_upsert_merge(spark: SparkSession, orders_path: str, target: str) -> DataFrame:
-    """Merge order exports day by day (calendar day of ``order_date``) into a table keyed by id.
-
-    The export is first staged once into a new folder of this run, with each row's file position
-    and day; each day is then merged in day order by a commit marker naming the staged folder and
-    the day, without copying rows.
-    A restart resumes after the last committed day (a committed day is skipped) and stages afresh;
-    folders of earlier runs stay as long as commits refer to them.
-    """
+    """Merge an order export into a table keyed by id, a batch per calendar day of ``order_date``."""
     table = UpsertTable(spark, target, SCHEMAS["order_headers"])
-    staging = os.path.join(target, "_staging", f"run-{uuid.uuid4().hex[:12]}")
-    source = with_file_position(load_table(spark, "order_headers", orders_path))
-    source.withColumn("_day", F.to_date("order_date")).write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    days = sorted(r[0] for r in staged.select("_day").distinct().collect())
-    done = table.committed()
-    for day in days:
-        label = day.isoformat()
-        if label not in done:
-            table.adopt(staging, label, day=label)
+    day = F.coalesce(F.unix_date(F.to_date("order_date")), F.lit(-1)).cast("long")
+    table.merge(load_table(spark, "order_headers", orders_path, extra=[file_place()]).withColumn(BATCH, day))
     return table.current()
 
 
 def line_items_upsert_merge(
     spark: SparkSession, lines_path: str, target: str, chunk_rows: int = 100_000
 ) -> DataFrame:
-    """Merge line exports in consecutive chunks of ``chunk_rows`` rows (file order) by id.
-
-    The export is read and positioned once, staged into a new folder of this run partitioned by
-    chunk, and each chunk is then merged from its own partition folder (partition pruning), so the
-    whole run reads the export once instead of once per chunk. A restart skips committed chunks.
-    """
+    """Merge a line export into a table keyed by id, a batch per ``chunk_rows`` rows in file order."""
     table = UpsertTable(spark, target, SCHEMAS["order_line_items"])
-    staging = os.path.join(target, "_staging", f"run-{uuid.uuid4().hex[:12]}")
-    source = with_file_position(load_table(spark, "order_line_items", lines_path)).withColumn(
-        "_chunk", F.floor(F.col(POSITION) / chunk_rows).cast(T.LongType())
-    )
-    source.write.partitionBy("_chunk").parquet(staging)
-    staged = spark.read.parquet(staging)
-    chunks = sorted(r[0] for r in staged.select("_chunk").distinct().collect())
-    done = table.committed()
-    for chunk in chunks:
-        label = f"chunk-{chunk:09d}"
-        if label in done:
-            continue
-        table.merge(staged.where(F.col("_chunk") == chunk).drop("_chunk"), label)
+    placed = row_number_in_export(load_table(spark, "order_line_items", lines_path, extra=[file_place()]))
+    table.merge(placed.withColumn(BATCH, F.floor(F.col("_number") / chunk_rows).cast("long")))
     return table.current()
 
 
@@ -283,18 +176,20 @@ def orders_stream_upsert(
 ) -> DataFrame:
     """Keep a curated orders table current from new order files, one upsert per micro-batch.
 
-    The stream's checkpoint and the table's commit markers use the same micro-batch id, so a batch
-    that is replayed after a failure is recognised and not merged twice.
+    A micro-batch that is replayed after a failure has the same number and rows as before, so it is
+    recognised and not merged twice.
     """
     from ledgerlens.streaming.incremental import read_stream
 
     table = UpsertTable(spark, target, SCHEMAS["order_headers"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn(POSITION, F.monotonically_increasing_id()), f"microbatch-{batch_id:012d}")
+    def upsert(rows: DataFrame, number: int) -> None:
+        table.merge(rows.withColumn(BATCH, F.lit(number).cast("long")))
 
+    written = F.lpad(F.unix_millis("_metadata.file_modification_time").cast("string"), 16, "0")
     query = (
         read_stream(spark, "order_headers", orders_path)
+        .select("*", file_place(written))
         .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -311,14 +206,14 @@ def snapshot_load(spark: SparkSession, source: str, output: str, parallel: int =
     is NULL go to ``<output>/quarantine/<table>``. Both are versioned outputs
     (:mod:`ledgerlens.plans.versions`): a rerun writes new versions that replace the old ones for
     readers of :func:`curated_table`, without deleting them. Values are kept exactly as exported.
-    Returns one row of load counts per table, read back from what was written. Up to ``parallel``
-    tables load at once.
+    Returns one row of load counts per table, read back from what was written; every row read was
+    written, put in quarantine or a repeated copy. Up to ``parallel`` tables load at once.
     """
     def load(name: str) -> DataFrame:
         df = load_table(spark, name, table_path(source, name))
         key = df.columns[0]
-        curated = new_version(os.path.join(output, "curated", name))
-        quarantine = new_version(os.path.join(output, "quarantine", name))
+        curated = new_version(f"{output}/curated/{name}")
+        quarantine = new_version(f"{output}/quarantine/{name}")
         df.where(F.col(key).isNotNull()).distinct().write.parquet(curated)
         df.where(F.col(key).isNull()).distinct().write.parquet(quarantine)
         deleted = (
@@ -340,7 +235,7 @@ def snapshot_load(spark: SparkSession, source: str, output: str, parallel: int =
             F.lit(name).alias("table_name"),
             "rows_read",
             "rows_written",
-            (F.col("rows_read") - F.col("rows_written")).alias("duplicate_rows"),
+            (F.col("rows_read") - F.col("rows_written") - F.col("quarantined")).alias("duplicate_rows"),
             "soft_deleted",
             "quarantined",
         )
@@ -355,4 +250,4 @@ def snapshot_load(spark: SparkSession, source: str, output: str, parallel: int =
 
 def curated_table(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The current curated copy of one table written by :func:`snapshot_load`."""
-    return read_latest(spark, os.path.join(output, "curated", name), SCHEMAS[name])
+    return read_latest(spark, f"{output}/curated/{name}", SCHEMAS[name])

@@ -2,16 +2,16 @@
 
 Layout: ``<output>/as_of=<date>/<report>/v-<order>-<id>/`` (Parquet, see
 :mod:`ledgerlens.plans.versions`). Each report is written whole by one Spark job into a new version
-folder and is complete once its ``_SUCCESS`` marker exists. With ``resume=True`` a restart skips the
-reports that already have a complete version and computes only the missing ones; without it, a
-rerun adds a new version of each of that date's reports, which becomes current when written, and
-leaves other dates alone. Nothing is deleted.
+folder and is complete once its ``_SUCCESS`` marker exists. Markers in ``<date>/_runs`` tell when a run
+began and when it was complete. A run that was stopped is taken up again: its finished reports stay,
+and only the missing ones are computed. After a complete run, the next one adds a new version of each
+of that date's reports and leaves other dates alone. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.metrics import AS_OF, LONG_DAYS, MEDIUM_DAYS, SHORT_DAYS, days_before
 from ledgerlens.operators import delivery, orders, pricing, products, receivables
 from ledgerlens.sources.schemas import TABLE_NAMES
-from ledgerlens.plans.versions import latest_version, new_version, read_latest
+from ledgerlens.plans.versions import latest_version, names_in, new_version, read_latest, version_order, write_marker
 from ledgerlens.sources.tables import Tables
 
 REPORTS = [
@@ -60,7 +60,7 @@ def pack_reports(t: Tables, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
 
 
 def report_folder(output: str, as_of: dt.date, report: str) -> str:
-    return os.path.join(output, f"as_of={as_of.isoformat()}", report)
+    return f"{output}/as_of={as_of.isoformat()}/{report}"
 
 
 def health_pack(
@@ -68,7 +68,6 @@ def health_pack(
     t: Tables,
     output: str,
     as_of: dt.date = AS_OF,
-    resume: bool = False,
     parallel: int = 4,
 ) -> DataFrame:
     """Write the ten reports for ``as_of`` under ``output``; return (report, rows written).
@@ -79,16 +78,23 @@ def health_pack(
     """
     for name in TABLE_NAMES:
         t.table(name)
+    runs = report_folder(output, as_of, "_runs")
+    begun = [n.split(".") for n in names_in(spark, runs)]
+    run = max((int(n) for n, _ in begun), default=0)
+    if not run or [f"{run:020d}", "complete"] in begun:
+        run = time.time_ns()
+        write_marker(spark, f"{runs}/{run:020d}.begun")
 
     def write(item) -> None:
         report, df = item
         folder = report_folder(output, as_of, report)
-        if resume and latest_version(spark, folder) is not None:
-            return
-        df.write.parquet(new_version(folder))
+        done = latest_version(spark, folder)
+        if done is None or version_order(done) != run:
+            df.write.parquet(new_version(folder, run))
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         list(pool.map(write, pack_reports(t, as_of).items()))
+    write_marker(spark, f"{runs}/{run:020d}.complete")
     counts = [
         read_latest(spark, report_folder(output, as_of, r))
         .agg(F.count(F.lit(1)).alias("rows"))

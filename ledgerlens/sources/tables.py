@@ -1,6 +1,6 @@
 """Loading the operational tables and the shared row filters every report applies.
 
-Tables are read with their declared schema, never inferred. Extra columns in a file are ignored;
+Every column gets its declared type, whatever the file stores. Extra columns in a file are ignored;
 a missing column fails the load before any job runs.
 
 Two properties of the exports shape the shared filters:
@@ -27,9 +27,9 @@ class MissingColumnsError(ValueError):
     """A source file lacks columns that its declared schema requires."""
 
 
-def table_path(source: str, name: str) -> str:
-    """Location of one table under a source folder: ``<source>/<name>.parquet``."""
-    return os.path.join(source, f"{name}.parquet")
+def table_path(source: str, name: str, file_format: str = "parquet") -> str:
+    """Location of one table under a source folder: ``<source>/<name>.<file_format>``."""
+    return os.path.join(source, f"{name}.{file_format}")
 
 
 def load_table(
@@ -38,19 +38,26 @@ def load_table(
     path: str,
     file_format: str = "parquet",
     schema: T.StructType | None = None,
+    options: dict[str, str] | None = None,
+    extra: list[Column] | None = None,
 ) -> DataFrame:
-    """Scan one table with its declared schema.
+    """Scan one table and give its columns their declared types.
 
-    The file's own schema is read from its footer first, so that a missing column raises
-    :class:`MissingColumnsError` instead of silently reading as NULL. Extra columns are ignored.
+    A missing column raises :class:`MissingColumnsError` instead of silently reading as NULL. Extra
+    columns are ignored. ``options`` go to the reader; CSV files are taken to have a header line.
+    ``extra`` columns, such as those of the files' metadata, are added.
     """
     declared = schema if schema is not None else SCHEMAS[name]
-    found = spark.read.format(file_format).load(path).schema
-    present = {f.name for f in found.fields}
-    missing = [f.name for f in declared.fields if f.name not in present]
+    defaults = {"header": "true", "escape": '"'} if file_format == "csv" else {}
+    found = spark.read.format(file_format).options(**defaults, **(options or {})).load(path)
+    missing = [f.name for f in declared.fields if f.name not in found.columns]
     if missing:
         raise MissingColumnsError(f"{name} at {path} lacks columns {missing}")
-    return spark.read.format(file_format).schema(declared).load(path)
+    typed = [
+        F.col(f.name) if found.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in declared.fields
+    ]
+    return found.select(*typed, *(extra or []))
 
 
 class Tables:
@@ -109,8 +116,8 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, source: str, file_format: str = "parquet") -> Tables:
-    """The six tables under ``<source>/<name>.parquet``, each loaded when first used."""
-    return Tables(lambda name: load_table(spark, name, table_path(source, name), file_format))
+    """The six tables under ``<source>/<name>.<file_format>``, each loaded when first used."""
+    return Tables(lambda name: load_table(spark, name, table_path(source, name, file_format), file_format))
 
 
 def day_start(day: dt.date | str) -> Column:

@@ -1,18 +1,17 @@
 """Jobs that persist results: the weekly pack, curated tables, upserts and streams."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import orders as order_reports
-from ledgerlens.plans import merge
-from ledgerlens.plans.pack import REPORTS, health_pack, report_folder
-from ledgerlens.plans.versions import latest_version
-from ledgerlens.sources.schemas import ORDER_HEADERS
+from ledgerlens.plans import jobs, merge, pack
+from ledgerlens.plans.versions import latest_version, new_version
+from ledgerlens.sources.schemas import ORDER_HEADERS, ORDER_LINE_ITEMS
 from ledgerlens.sources.tables import MissingColumnsError, load_tables
 from ledgerlens.streaming import incremental
-from ledgerlens.functions.metrics import AS_OF
 from tests import builders as b
 from tests.compare import diff, rows_of
 
@@ -22,22 +21,30 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_pack_writes_every_report_and_resumes(spark, small, scratch):
-    out = os.path.join(scratch, "pack")
-    counts = {r.report: r.rows for r in health_pack(spark, load_tables(spark, small), out).collect()}
-    assert set(counts) == set(REPORTS) and counts["dso_distribution"] == 1
-    current = {r: latest_version(spark, report_folder(out, AS_OF, r)) for r in REPORTS}
-    assert all(current.values())
-    # the test's own output: make one report look unfinished
-    os.remove(os.path.join(current["fill_rate_weekly"], "_SUCCESS"))
-    again = {r.report: r.rows for r in health_pack(spark, load_tables(spark, small), out, resume=True).collect()}
-    assert again == counts
-    after = {r: latest_version(spark, report_folder(out, AS_OF, r)) for r in REPORTS}
-    assert after["invoice_aging"] == current["invoice_aging"]
-    assert after["fill_rate_weekly"] not in (None, current["fill_rate_weekly"])
-    rerun = {r.report: r.rows for r in health_pack(spark, load_tables(spark, small), out).collect()}
-    assert rerun == counts
-    assert latest_version(spark, report_folder(out, AS_OF, "invoice_aging")) != current["invoice_aging"]
+def test_stopped_pack_run_is_taken_up_again(spark, small, monkeypatch):
+    source = small + "/"  # a source of its own, so that other tests' runs do not count
+    as_of = dt.date(2025, 10, 14)
+    out = jobs._target(spark, "health_pack", source)
+    written = []
+
+    def version(folder, order):
+        if len(written) == 4:
+            raise OSError("stopped by the test")
+        written.append(folder)
+        return new_version(folder, order)
+
+    monkeypatch.setattr(pack, "new_version", version)
+    with pytest.raises(OSError):
+        jobs.health_pack_run(spark, source, as_of)
+    monkeypatch.undo()
+    before = {r: latest_version(spark, pack.report_folder(out, as_of, r)) for r in pack.REPORTS}
+    counts = {r.report: r.rows for r in jobs.health_pack_run(spark, source, as_of).collect()}
+    after = {r: latest_version(spark, pack.report_folder(out, as_of, r)) for r in pack.REPORTS}
+    assert set(counts) == set(pack.REPORTS) and counts["dso_distribution"] == 1
+    kept = [r for r in pack.REPORTS if pack.report_folder(out, as_of, r) in written]
+    assert len(kept) == 4 and all(before[r] == after[r] for r in kept)
+    jobs.health_pack_run(spark, source, as_of)  # the run before was complete, so this one is new
+    assert all(latest_version(spark, pack.report_folder(out, as_of, r)) != after[r] for r in pack.REPORTS)
 
 
 def test_pack_fails_before_writing_when_a_column_is_missing(spark, small, scratch):
@@ -51,44 +58,109 @@ def test_pack_fails_before_writing_when_a_column_is_missing(spark, small, scratc
     )
     out = os.path.join(scratch, "pack")
     with pytest.raises(MissingColumnsError):
-        health_pack(spark, load_tables(spark, src), out)
+        pack.health_pack(spark, load_tables(spark, src), out)
     assert not os.path.exists(out)
 
 
-def test_upsert_replaces_keys_and_ignores_replays(spark, scratch):
-    target = os.path.join(scratch, "t")
+def export(spark, folder, *rows):
+    b.orders(spark, *rows).coalesce(1).write.parquet(folder)
+    return folder
+
+
+DAY_1, DAY_2 = b.ts("2025-10-01 09:00:00"), b.ts("2025-10-02 09:00:00")
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_next_export_adds_late_orders_and_replaces_changed_ones(spark, scratch, scheme):
+    target = f"{scheme}{scratch}/orders"
+    old = {"id": "a", "status": "open", "order_date": DAY_1}
+    first = export(spark, f"{scratch}/week-1", old, {"id": "b", "order_date": DAY_2})
+    second = export(
+        spark, f"{scratch}/week-2", old | {"status": "delivered"}, {"id": "late", "order_date": DAY_1}, {"id": "b", "order_date": DAY_2}
+    )
+    merge.orders_upsert_merge(spark, first, target)
+    got = merge.orders_upsert_merge(spark, second, target)
+    assert {r.id: r.status for r in got.collect()} == {"a": "delivered", "b": "delivered", "late": "delivered"}
+    table = merge.UpsertTable(spark, target, ORDER_HEADERS)
+    done = table.merges()
+    merge.orders_upsert_merge(spark, second, target)
+    merge.orders_upsert_merge(spark, first, target)  # an export that was merged before changes nothing
+    assert table.merges() == done
+    assert table.current().where("id = 'a'").first().status == "delivered"
+
+
+def test_last_row_of_an_export_counts(spark, scratch):
+    rows = [{"id": "a", "status": s, "order_date": DAY_1} for s in ("open", "packed", "delivered")]
+    got = merge.orders_upsert_merge(spark, export(spark, f"{scratch}/export", *rows), f"{scratch}/orders")
+    assert [r.status for r in got.collect()] == ["delivered"]
+
+
+def test_stopped_merge_goes_on_after_its_last_commit(spark, small, scratch, monkeypatch):
+    path, target = f"{small}/order_headers.parquet", f"{scratch}/orders"
+    commit, seen = merge.UpsertTable._commit, []
+
+    def stopping(self, merged):
+        if len(seen) == 5:
+            raise OSError("stopped by the test")
+        seen.append(merged.through)
+        commit(self, merged)
+
+    monkeypatch.setattr(merge.UpsertTable, "_commit", stopping)
+    with pytest.raises(OSError):
+        merge.orders_upsert_merge(spark, path, target)
+    monkeypatch.undo()
     table = merge.UpsertTable(spark, target, ORDER_HEADERS)
-    first = b.orders(spark, {"id": "a", "status": "open"}, {"id": "b", "status": "open"})
-    second = b.orders(spark, {"id": "a", "status": "delivered"})
-    assert table.merge(first, "day-1")
-    assert table.merge(second, "day-2")
-    assert not table.merge(first, "day-1")
-    reopened = merge.UpsertTable(spark, target, ORDER_HEADERS)
-    assert reopened.last_committed() == "day-2"
-    got = {r.id: r.status for r in reopened.current().collect()}
-    assert got == {"a": "delivered", "b": "open"}
-
-
-def test_day_merge_resumes_after_last_commit(spark, small, scratch):
-    path = os.path.join(small, "order_headers.parquet")
-    target = os.path.join(scratch, "orders")
+    day = F.unix_date(F.to_date("order_date"))
+    raw = spark.read.parquet(path).distinct()
+    part = table.current()
+    assert 0 < part.count() == raw.where(day <= seen[-1]).count()
     done = merge.orders_upsert_merge(spark, path, target)
-    expected = spark.read.parquet(path).distinct()
-    assert done.exceptAll(expected).count() == 0 and expected.exceptAll(done).count() == 0
-    commits = merge.UpsertTable(spark, target, ORDER_HEADERS).committed()
-    again = merge.orders_upsert_merge(spark, path, target)
-    assert merge.UpsertTable(spark, target, ORDER_HEADERS).committed() == commits
-    assert again.count() == done.count()
-
-
-def test_line_chunks_follow_file_order(spark, small, scratch):
-    path = os.path.join(small, "order_line_items.parquet")
-    target = os.path.join(scratch, "lines")
-    got = merge.line_items_upsert_merge(spark, path, target, chunk_rows=500)
-    expected = spark.read.parquet(path).distinct()
+    assert done.exceptAll(raw).count() == 0 and raw.exceptAll(done).count() == 0
+    rest = spark.read.parquet(f"{target}/merges/{table.merges()[-1].folder}/rows")
+    assert rest.agg(F.min("_batch")).first()[0] > seen[-1]
+
+
+def test_chunk_that_has_grown_is_merged_again(spark, small, scratch):
+    raw = spark.read.parquet(f"{small}/order_line_items.parquet").coalesce(1)
+    raw.limit(700).write.parquet(f"{scratch}/export-1")
+    raw.limit(1200).write.parquet(f"{scratch}/export-2")
+    target = f"{scratch}/lines"
+    merge.line_items_upsert_merge(spark, f"{scratch}/export-1", target, chunk_rows=500)
+    got = merge.line_items_upsert_merge(spark, f"{scratch}/export-2", target, chunk_rows=500)
+    expected = spark.read.parquet(f"{scratch}/export-2").distinct()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    n = spark.read.parquet(path).count()
-    assert len(merge.UpsertTable(spark, target, ORDER_HEADERS).committed()) == -(-n // 500)
+    last = merge.UpsertTable(spark, target, ORDER_LINE_ITEMS).merges()[-1]
+    merged = spark.read.parquet(f"{target}/merges/{last.folder}/rows")
+    assert {r[0] for r in merged.select("_batch").distinct().collect()} == {1, 2}
+
+
+def test_compacted_table_reads_its_snapshot_and_later_merges(spark, scratch):
+    target = f"{scratch}/orders"
+    for i, status in enumerate(["open", "packed"]):
+        rows = [{"id": k, "status": status, "order_date": DAY_1} for k in "ab"]
+        merge.orders_upsert_merge(spark, export(spark, f"{scratch}/export-{i}", *rows), target)
+    table = merge.UpsertTable(spark, target, ORDER_HEADERS)
+    table.compact()
+    snapshot = table.merges()[-1].folder
+    assert {f.split("/merges/")[1].split("/")[0] for f in table.current().inputFiles()} == {snapshot}
+    got = merge.orders_upsert_merge(spark, export(spark, f"{scratch}/export-2", {"id": "b", "status": "delivered", "order_date": DAY_1}), target)
+    assert {r.id: r.status for r in got.collect()} == {"a": "packed", "b": "delivered"}
+    assert len({f.split("/merges/")[1].split("/")[0] for f in got.inputFiles()}) == 2
+
+
+def test_streamed_orders_replace_earlier_ones(spark, scratch):
+    incoming = f"{scratch}/incoming"
+    where = (incoming, f"{scratch}/orders", f"{scratch}/checkpoint")
+    b.orders(spark, {"id": "a", "status": "open"}, {"id": "b"}).coalesce(1).write.parquet(incoming)
+    merge.orders_stream_upsert(spark, *where)
+    b.orders(spark, {"id": "a", "status": "delivered"}, {"id": "c"}).coalesce(1).write.mode("append").parquet(incoming)
+    got = {r.id: r.status for r in merge.orders_stream_upsert(spark, *where).collect()}
+    assert got == {"a": "delivered", "b": "delivered", "c": "delivered"}
+
+
+def test_streamed_late_patterns_equal_the_batch_report(spark, small):
+    streamed = jobs.late_delivery_stream(spark, small).toPandas()
+    assert not diff(rows_of(streamed), rows_of(jobs.late_delivery_patterns(spark, small).toPandas()))
 
 
 def test_snapshot_load_counts_and_rerun(spark, small, scratch):
