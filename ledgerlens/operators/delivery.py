@@ -150,8 +150,8 @@ def driver_scorecard(
         .distinct()
     )
     o = live_orders(orders, columns=["order_number", "cancelled_at", "on_time_delivery"])
-    per_order = order_line_totals(lines, "order_quantity", "quantity_received")
     driver_orders = pairs.join(o, "order_number", "inner")
+    per_order = order_line_totals(lines, driver_orders, "order_quantity", "quantity_received")
     rated = F.col("cancelled_at").isNull() & F.col("on_time_delivery").isNotNull()
     return (
         driver_orders.join(per_order, driver_orders["id"] == per_order["order_id"], "left")
@@ -200,7 +200,7 @@ def route_day_load(
     columns = ["order_number", "order_date", "cancelled_at", "on_time_delivery"]
     o = live_orders(orders, start, end, columns)
     routed = pairs.join(o, "order_number", "inner")
-    per_order = order_line_totals(lines, "order_quantity", "quantity_received")
+    per_order = order_line_totals(lines, routed, "order_quantity", "quantity_received")
     rated = F.col("cancelled_at").isNull() & F.col("on_time_delivery").isNotNull()
     return (
         routed.join(per_order, routed["id"] == per_order["order_id"], "left")

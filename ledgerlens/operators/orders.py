@@ -21,6 +21,7 @@ from ledgerlens.functions.metrics import (
     ordered_quantity,
     ratio,
     week_start,
+    zero_if_null,
 )
 from ledgerlens.sources.tables import (
     day_start,
@@ -77,29 +78,19 @@ def order_health_daily(
     return finish_daily_health(daily_health_counts(live_orders(orders, start, end, HEALTH_COLUMNS)))
 
 
-def order_line_totals(lines: DataFrame, *measures: str) -> DataFrame:
-    """Per order id: live line count and the sums of ``measures`` with NULL as 0.
+def order_line_totals(lines: DataFrame, orders: DataFrame, *measures: str) -> DataFrame:
+    """Per ``id`` of ``orders``: live line count and the sums of ``measures`` with NULL as 0.
 
-    Lines are reduced to one row per order before they meet the order table, so the join moves one
-    row per order instead of every line, and a hot order is collapsed by the map-side partial sum.
+    Lines of other orders drop first, before any other shuffle. What is left lies together by order,
+    and so do its distinct lines, its sums and a join with the orders.
     """
+    lines = lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     aggs = [F.count(F.lit(1)).alias("lines")]
     for m in measures:
-        aggs.append(F.sum(F.coalesce(F.col(m), F.lit(0).cast(_type(m)))).alias(m))
+        aggs.append(F.sum(zero_if_null(m)).alias(m))
     return live_lines(lines, ["order_id", *measures]).groupBy("order_id").agg(*aggs)
 
 
-def _type(measure: str) -> T.DataType:
-    return {
-        "order_quantity": T.DecimalType(14, 3),
-        "quantity_received": T.DecimalType(14, 3),
-        "kgs_rescued": T.DecimalType(14, 3),
-        "co2_tonnes": T.DecimalType(18, 6),
-        "selling_price": T.DecimalType(18, 2),
-        "cogs": T.DecimalType(18, 2),
-    }[measure]
-
-
 def weekly_fill_counts(lines_with_week: DataFrame) -> DataFrame:
     """Ordered and received sums (NULL as 0) per ``week_start`` of line rows that carry it."""
     return lines_with_week.groupBy("week_start").agg(
@@ -136,8 +127,8 @@ def fill_rate_weekly(
     own. The fill rate is received over ordered, NULL when nothing was ordered and never capped.
     Lines are summed per order first, so the join moves one row per order.
     """
-    per_order = order_line_totals(lines, "order_quantity", "quantity_received")
     o = window_weeks(orders, start, end)
+    per_order = order_line_totals(lines, o, "order_quantity", "quantity_received")
     joined = per_order.join(o, per_order["order_id"] == o["id"], "inner")
     return finish_weekly_fill(weekly_fill_counts(joined))
 
@@ -153,10 +144,10 @@ def daily_kpi_board(
     Order measures follow :func:`order_health_daily`; line measures come from the live lines of that
     day's orders. A day whose orders have no lines has a NULL fill rate and 0 kg.
     """
-    per_order = order_line_totals(lines, "order_quantity", "quantity_received", "kgs_rescued")
     o = live_orders(orders, start, end, HEALTH_COLUMNS).select(
         "id", "status", "cancelled_at", "on_time_delivery", order_day().alias("order_day")
     )
+    per_order = order_line_totals(lines, o, "order_quantity", "quantity_received", "kgs_rescued")
     return (
         o.join(per_order, o["id"] == per_order["order_id"], "left")
         .groupBy("order_day")

@@ -218,12 +218,12 @@ def price_consistency(
     lines: DataFrame,
     products: DataFrame,
     start: dt.date | None = days_before(AS_OF, MEDIUM_DAYS),
-    end: dt.date | None = None,
+    end: dt.date | None = AS_OF,
     min_companies: int = 2,
 ) -> DataFrame:
     """Per product and Monday week: how far the unit selling price varies across buying companies.
 
-    Lines of live orders in the window with a known product, a known company and a unit price
+    Lines of live orders in the window with a known product, a company id and a unit price
     count. Prices are first reduced per (product, week, company) to their lowest, highest, sum and
     count, then per (product, week); the two-level aggregation replaces a distinct count, and the
     map-side partial aggregate keeps a product with a large share of lines from landing on one task.

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions.metrics import (
     AS_OF,
@@ -19,6 +18,7 @@ from ledgerlens.functions.metrics import (
     zero_if_null,
 )
 from ledgerlens.operators.orders import order_line_totals
+from ledgerlens.session import work_table
 from ledgerlens.sources.tables import lines_with_orders, live_lines, live_orders
 
 
@@ -56,8 +56,8 @@ def impact_monthly(
     Unrounded sums with NULL as 0, so a month whose values are all NULL shows 0. Lines are summed
     per order before the join with the orders of the window.
     """
-    per_order = order_line_totals(lines, "kgs_rescued", "co2_tonnes")
     o = window_months(orders, start, end)
+    per_order = order_line_totals(lines, o, "kgs_rescued", "co2_tonnes")
     joined = per_order.join(o, per_order["order_id"] == o["id"], "inner")
     return finish_monthly_impact(monthly_impact_counts(joined))
 
@@ -218,67 +218,37 @@ def basket_pairs(
 ) -> DataFrame:
     """Pairs of products bought together in at least ``min_orders`` window orders, with their lift.
 
-    Baskets are the distinct products of each order. Frequent pairs are mined with Spark's parallel
-    PrefixSpan, each basket one itemset and patterns capped at two items, so only single products
-    and pairs are grown, and only from products that are themselves frequent; no basket has its
-    pairs listed. lift = together * all_orders / (orders_a * orders_b), where all_orders counts
-    window orders with at least one live line.
+    Baskets are the distinct products of each order and are built once. Only products that are in
+    enough orders themselves can be in such a pair, so the others drop first; the pairs of what is
+    left of each basket are added up before they are shuffled, which spreads a staple product's.
+    lift = together * all_orders / (orders_a * orders_b), where all_orders counts window orders with
+    at least one live line.
     """
-    from pyspark.ml.fpm import PrefixSpan
-
-    baskets = (
+    bought = work_table(
         lines_with_orders(lines, orders, [], start, end, ["product_unit_variant_id"])
-        .groupBy("order_id")
-        .agg(F.array(F.array_sort(F.collect_set("product_unit_variant_id"))).alias("basket"))
+        .select("order_id", F.col("product_unit_variant_id").alias("product")).distinct(),
+        "baskets",
     )
-    all_orders = baskets.count()
-    if all_orders == 0:
-        return _empty_pairs(orders)
-    support = (min_orders - 0.5) / all_orders
-    miner = PrefixSpan(
-        minSupport=min(support, 1.0), maxPatternLength=2, sequenceCol="basket"
+    all_orders = bought.agg(F.count_distinct("order_id").cast("double").alias("all_orders"))
+    common = bought.groupBy("product").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
+    baskets = (
+        bought.join(common, "product", "left_semi")
+        .groupBy("order_id").agg(F.array_sort(F.collect_set("product")).alias("basket"))
     )
-    patterns = miner.findFrequentSequentialPatterns(baskets)
-    singles = patterns.where(
-        (F.size("sequence") == 1) & (F.size(F.col("sequence")[0]) == 1)
-    ).select(F.col("sequence")[0][0].alias("item"), F.col("freq").alias("n"))
-    pairs = patterns.where(
-        (F.size("sequence") == 1) & (F.size(F.col("sequence")[0]) == 2)
-    ).select(
-        F.array_min(F.col("sequence")[0]).alias("product_a"),
-        F.array_max(F.col("sequence")[0]).alias("product_b"),
-        F.col("freq").alias("orders_together"),
+    pairs = (
+        baskets.select("basket", F.posexplode("basket").alias("place", "product_a"))
+        .select("product_a", F.explode(F.slice("basket", F.col("place") + 2, F.size("basket"))).alias("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+        .where(F.col("orders_together") >= min_orders)
     )
-    a = singles.select(F.col("item").alias("product_a"), F.col("n").alias("orders_a"))
-    b = singles.select(F.col("item").alias("product_b"), F.col("n").alias("orders_b"))
-    total = F.lit(float(all_orders))
+    a = common.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a"))
+    b = common.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b"))
+    expected = F.col("orders_a").cast("double") * F.col("orders_b").cast("double")
     return (
-        pairs.join(a, "product_a").join(b, "product_b")
+        pairs.join(a, "product_a").join(b, "product_b").crossJoin(F.broadcast(all_orders))  # one row
         .select(
-            "product_a",
-            "product_b",
-            F.col("orders_together").cast(T.LongType()).alias("orders_together"),
-            F.col("orders_a").cast(T.LongType()).alias("orders_a"),
-            F.col("orders_b").cast(T.LongType()).alias("orders_b"),
-            (
-                F.col("orders_together").cast(T.DoubleType())
-                * total
-                / (F.col("orders_a").cast(T.DoubleType()) * F.col("orders_b").cast(T.DoubleType()))
-            ).alias("lift"),
+            "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+            (F.col("orders_together").cast("double") * F.col("all_orders") / expected).alias("lift"),
         )
         .orderBy(F.desc("orders_together"), "product_a", "product_b")
     )
-
-
-def _empty_pairs(orders: DataFrame) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("product_a", T.StringType()),
-            T.StructField("product_b", T.StringType()),
-            T.StructField("orders_together", T.LongType()),
-            T.StructField("orders_a", T.LongType()),
-            T.StructField("orders_b", T.LongType()),
-            T.StructField("lift", T.DoubleType()),
-        ]
-    )
-    return orders.sparkSession.createDataFrame([], schema)

@@ -44,3 +44,9 @@ def test_no_python_evaluation(spark, source, name):
     text = plan(getattr(jobs, name)(spark, source))
     for node in ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]:
         assert node not in text
+
+
+@pytest.mark.parametrize("name", ["fill_rate_weekly", "daily_kpi_board", "driver_scorecard", "route_day_load"])
+def test_lines_of_other_orders_drop_before_a_shuffle(spark, source, name):
+    below = plan(getattr(jobs, name)(spark, source)).split("LeftSemi")[1].split("Scan parquet")[0]
+    assert "Exchange" not in below

@@ -18,7 +18,6 @@ SHARED = {
     "order_health_daily_stream": "order_health_daily",
     "fill_rate_weekly_stream": "fill_rate_weekly",
     "impact_monthly_stream": "impact_monthly",
-    "late_delivery_stream": "late_delivery_patterns",
 }
 PAIRS = [(n, n) for n in available() if hasattr(jobs, n)] + sorted(SHARED.items())
 
