@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.metrics import as_double, count_ratio, order_day, ratio, weekday_sunday_zero
 from ledgerlens.operators.orders import order_line_totals
+from ledgerlens.session import work_table
 from ledgerlens.sources.tables import live_orders
 
 
@@ -138,8 +139,8 @@ def driver_scorecard(
     """Per driver: routed orders, late rate and fill rate over all history.
 
     Links are de-duplicated and joined to known routes; each (driver, order) pair counts once even
-    when the order sits on two of the driver's routes. Line quantities are summed per order before
-    they meet the pairs.
+    when the order sits on two of the driver's routes. The few routed orders are written down first,
+    so that Spark knows their size when it picks out their lines.
     """
     r = routes.select(F.col("id").alias("route_id"), "driver_id")
     pairs = (
@@ -150,7 +151,7 @@ def driver_scorecard(
         .distinct()
     )
     o = live_orders(orders, columns=["order_number", "cancelled_at", "on_time_delivery"])
-    driver_orders = pairs.join(o, "order_number", "inner")
+    driver_orders = work_table(pairs.join(o, "order_number", "inner"), "routed-orders")
     per_order = order_line_totals(lines, driver_orders, "order_quantity", "quantity_received")
     rated = F.col("cancelled_at").isNull() & F.col("on_time_delivery").isNotNull()
     return (
@@ -187,8 +188,8 @@ def route_day_load(
     The day is the calendar day the order was placed (the tables carry no delivery date). Links
     are de-duplicated and joined to known routes, so each (route, order) pair counts once; an order
     on two routes counts on both. Cancelled orders count as routed orders, while the late rate
-    covers orders not cancelled by time that carry an on-time flag. Line quantities are summed per
-    order before they meet the routed orders; NULL quantities are 0 and the fill rate is received
+    covers orders not cancelled by time that carry an on-time flag. The routed orders are written
+    down first, as in :func:`driver_scorecard`. NULL quantities are 0 and the fill rate is received
     over ordered, NULL when nothing was ordered. ``start``/``end`` bound the order time.
     """
     r = routes.select(F.col("id").alias("route_id"), "driver_id")
@@ -199,7 +200,7 @@ def route_day_load(
     )
     columns = ["order_number", "order_date", "cancelled_at", "on_time_delivery"]
     o = live_orders(orders, start, end, columns)
-    routed = pairs.join(o, "order_number", "inner")
+    routed = work_table(pairs.join(o, "order_number", "inner"), "routed-orders")
     per_order = order_line_totals(lines, routed, "order_quantity", "quantity_received")
     rated = F.col("cancelled_at").isNull() & F.col("on_time_delivery").isNotNull()
     return (
