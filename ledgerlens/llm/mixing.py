@@ -106,7 +106,7 @@ def mix_plan(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), epochs: int
 def join_hot_or_small(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Join facts of sources, in ``key``, to rows with a ``source``, one of which may be very common."""
     keyed = rows.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    small = small_or_shuffled(plan, 10_000)
+    small = small_or_shuffled(plan)
     return keyed.join(small, "key") if small is not plan else join_hot(keyed, plan, "key", "doc_id", "inner")
 
 

@@ -27,7 +27,6 @@ ANCHOR = 48
 FLUSH = 1 << 19
 HOT = 20_000
 HOT_RANGES = 8
-NOTED_ROWS = 500_000
 _LOW = np.uint64(0xFFFFFF)
 
 
@@ -328,7 +327,7 @@ def without_repeats(docs: DataFrame, length: int = 200, with_text: bool = True)
     notes = work_table(
         met.repartition("text_key").sortWithinPartitions("text_key", "place").mapInArrow(_noted(length), "text_key long, spans binary, asks binary"), "repeats"
     )
-    asked = small_or_shuffled(notes.where(F.octet_length("asks") > 0).select("text_key", "asks"), NOTED_ROWS)
+    asked = small_or_shuffled(notes.where(F.octet_length("asks") > 0).select("text_key", "asks"))
     more = (
         long.join(asked, "text_key").select("text_key", "text", "asks")
         .mapInArrow(_compared(length), "core long, text_key long, a long, before int, body binary, low int, high int, known boolean")
@@ -337,7 +336,7 @@ def without_repeats(docs: DataFrame, length: int = 200, with_text: bool = True)
         .groupBy("text_key").agg(F.collect_set(F.struct("first", "end")).alias("more"))
     )
     spans = work_table(notes.select("text_key", "spans").join(more, "text_key", "left"), "repeat-spans")
-    found = texts.join(small_or_shuffled(spans, NOTED_ROWS), "text_key", "left").select("doc_id", "text", "spans", "more")
+    found = texts.join(small_or_shuffled(spans), "text_key", "left").select("doc_id", "text", "spans", "more")
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = found.mapInArrow(_removed(with_text), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
     return found if with_text else found.drop("kept")

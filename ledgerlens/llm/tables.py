@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import work_table
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 SALTS = 16
 
 
-def small_or_shuffled(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for a broadcast if it was counted to have at most ``rows`` narrow rows.
+def small_or_shuffled(small: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """``small`` marked for a broadcast if its values were measured to take at most ``most`` bytes.
 
-    Give it a table already written, so that the count is cheap. A larger one is joined by a shuffle.
+    Give it a table already written, so that measuring is cheap. A larger one is joined by a shuffle.
     """
-    return F.broadcast(small) if small.limit(rows + 1).count() <= rows else small
+    widths = F.lit(8)
+    for name, kind in small.dtypes:
+        if kind in ("string", "binary"):
+            width = F.octet_length(name)
+        else:
+            width = F.size(name) * 16 if kind.startswith("array") else F.lit(8)
+        widths += F.greatest(F.coalesce(width, F.lit(0)), F.lit(0))
+    return F.broadcast(small) if (small.agg(F.sum(widths)).first()[0] or 0) <= most else small
 
 
 def join_hot(rows: DataFrame, facts: DataFrame, key: str, spread: str, how: str = "left") -> DataFrame:
