@@ -22,7 +22,7 @@ from ledgerlens.functions.metrics import (
     week_start,
     zero_if_null,
 )
-from ledgerlens.sources.tables import lines_with_orders, live_orders
+from ledgerlens.sources.tables import lines_with_orders, live_lines, live_orders
 
 
 def _audit_lines(orders: DataFrame, lines: DataFrame, products: DataFrame, start, end) -> DataFrame:
@@ -213,6 +213,36 @@ def coupon_uplift(
     )
 
 
+def price_guardrail_breaches(orders: DataFrame, lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """Every live line sold below its purchase price without an approved override.
+
+    ``costs`` has the purchase price of a line per unit and what became of a request to sell below it:
+    approved, refused or, if NULL, never made. Lines without both prices cannot be judged and drop.
+    ``loss`` is for the quantity ordered. Only the breaches go on to meet their orders.
+    """
+    open_costs = (
+        costs.where(F.col("buying_price").isNotNull() & ~F.coalesce("override_approved", F.lit(False)))
+        .select(F.col("line_id").alias("id"), "buying_price", F.col("override_approved").isNotNull().alias("override_refused"))
+        .distinct()
+    )
+    breaches = (
+        live_lines(lines, ["order_id", "product_unit_variant_id", "selling_price", "order_quantity"])
+        .join(open_costs, "id")
+        .where(F.col("selling_price") < F.col("buying_price"))
+    )
+    buyers = live_orders(orders, columns=["company_id"]).select(F.col("id").alias("order_id"), "company_id")
+    return breaches.join(buyers, "order_id").select(
+        F.col("id").alias("line_id"),
+        "order_id",
+        "company_id",
+        "product_unit_variant_id",
+        as_double("selling_price").alias("selling_price"),
+        as_double("buying_price").alias("buying_price"),
+        "override_refused",
+        as_double((F.col("buying_price") - F.col("selling_price")) * F.col("order_quantity")).alias("loss"),
+    )
+
+
 def price_consistency(
     orders: DataFrame,
     lines: DataFrame,

@@ -21,6 +21,7 @@ from ledgerlens.operators import (
     quality,
     receivables,
 )
+from ledgerlens.sources.schemas import LINE_PURCHASE_COSTS
 from ledgerlens.sources.tables import load_table, load_tables, table_path
 
 
@@ -397,3 +398,10 @@ def price_consistency(spark: SparkSession, source: str) -> DataFrame:
 def route_day_load(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return delivery.route_day_load(t.orders, t.lines, t.route_orders, t.routes)
+
+
+def price_guardrail_breaches(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    path = table_path(source, "line_purchase_costs")
+    costs = load_table(spark, "line_purchase_costs", path, schema=LINE_PURCHASE_COSTS)
+    return pricing.price_guardrail_breaches(t.orders, t.lines, costs)

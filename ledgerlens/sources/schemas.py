@@ -82,3 +82,12 @@ SCHEMAS = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
+
+#: What each order line was bought for. Kept beside the six tables, and read by the pricing rule alone.
+LINE_PURCHASE_COSTS = T.StructType(
+    [
+        T.StructField("line_id", T.StringType()),
+        T.StructField("buying_price", T.DecimalType(18, 2)),
+        T.StructField("override_approved", T.BooleanType()),
+    ]
+)

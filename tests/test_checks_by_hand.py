@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerlens.operators import pricing, products, quality, receivables
+from ledgerlens.sources.schemas import LINE_PURCHASE_COSTS
 from ledgerlens.sources.tables import load_table
 from tests import builders as b
 from tests.builders import d, ts
@@ -146,6 +147,20 @@ def test_price_consistency_ends_with_its_window(spark):
     assert [(r.week_start, r.min_price, r.max_price) for r in found.collect()] == [(d("2025-09-29"), 10.0, 15.0)]
 
 
+def test_price_guardrail(spark):
+    o = b.orders(spark, {"id": "o1"}, {"id": "gone", "deleted_at": NOON})
+    li = b.lines(
+        spark,
+        *[{"id": i, "order_id": "o1", "selling_price": 8, "order_quantity": 2.5} for i in ("asked", "silent", "silent", "agreed", "equal", "unknown", "no cost")],
+        {"id": "no quantity", "order_id": "o1", "selling_price": 8},
+        {"id": "deleted", "order_id": "gone", "selling_price": 8},
+    )
+    prices = [("asked", 10, False), ("silent", 9, None), ("silent", 9, None), ("agreed", 10, True), ("equal", 8, None), ("unknown", None, None), ("no quantity", 9, None), ("deleted", 9, None)]
+    costs = spark.createDataFrame([(i, b.dec(p), a) for i, p, a in prices], LINE_PURCHASE_COSTS)
+    found = {r.line_id: (r.company_id, r.buying_price, r.override_refused, r.loss) for r in pricing.price_guardrail_breaches(o, li, costs).collect()}
+    assert found == {"asked": ("c1", 10.0, True, 5.0), "silent": ("c1", 9.0, False, 2.5), "no quantity": ("c1", 9.0, False, None)}
+
+
 def test_tables_load_with_declared_types_from_csv_and_from_integral_ids(spark, scratch):
     o = b.orders(spark, {"id": "1", "total_amount": 12.5, "on_time_delivery": True, "status": 'a "b", c'}, {"id": "2", "invoice_due_date": d("2025-10-11")})
     o.write.option("header", "true").option("escape", '"').csv(f"{scratch}/order_headers.csv")
