@@ -1,12 +1,17 @@
-"""Customer behaviour: ordering cadence and monthly cohorts."""
+"""Customers: ordering cadence, monthly cohorts, and accounts that belong to the same customer."""
 
 from __future__ import annotations
 
+import datetime as dt
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.metrics import count_ratio, month_start, order_day
+from ledgerlens.functions.metrics import AS_OF, as_double, count_ratio, month_start, order_day
+from ledgerlens.operators.receivables import overdue_by_company
 from ledgerlens.sources.tables import live_orders
 
 
@@ -76,3 +81,48 @@ def company_cohorts(orders: DataFrame) -> DataFrame:
         )
         .orderBy("cohort_month", "months_since")
     )
+
+
+def _accents_apart(names: pd.Series) -> pd.Series:
+    """Letters with their accents as separate combining marks, which Spark has no function for."""
+    return names.map(lambda name: unicodedata.normalize("NFD", name), na_action="ignore")
+
+
+def same_name(name: str) -> F.Column:
+    """A name as it reads without accents, letter case, punctuation and extra space; Limited is Ltd."""
+    split = F.pandas_udf(_accents_apart, T.StringType())(F.col(name))
+    words = F.regexp_replace(F.lower(F.regexp_replace(split, r"\p{M}", "")), r"[^\p{L}\p{Nd}]+", " ")
+    return F.trim(F.regexp_replace(words, r"(?<![^ ])limited(?![^ ])", "ltd"))
+
+
+def duplicate_company_accounts(
+    companies: DataFrame, orders: DataFrame, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Accounts that share a name (:func:`same_name`) with others, and what they owe together.
+
+    A credit hold on one of them should cover all. ``group_id`` is the least company id of the group.
+    Names without letters or digits belong to no group.
+    """
+    owed = overdue_by_company(orders, as_of).select(F.col("company_id"), "overdue_value")
+    accounts = (
+        companies.select(F.col("id").alias("company_id"), same_name("name").alias("_name"))
+        .where(F.col("_name") != "")
+        .join(owed, "company_id", "left")
+        .withColumn("overdue_value", F.coalesce("overdue_value", F.lit(0)))
+    )
+    groups = (
+        accounts.groupBy("_name")
+        .agg(
+            F.min("company_id").alias("group_id"),
+            F.count(F.lit(1)).alias("accounts"),
+            F.sum("overdue_value").alias("group_overdue"),
+        )
+        .where(F.col("accounts") > 1)
+    )
+    return accounts.join(groups, "_name").select(
+        "company_id",
+        "group_id",
+        "accounts",
+        as_double("overdue_value").alias("overdue_amount"),
+        as_double("group_overdue").alias("group_overdue"),
+    )

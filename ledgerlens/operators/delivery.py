@@ -1,4 +1,4 @@
-"""Delivery performance: late-delivery patterns by weekday, slot, route and driver."""
+"""Delivery performance: late deliveries by weekday, slot, route and driver, and how late they are."""
 
 from __future__ import annotations
 
@@ -227,3 +227,56 @@ def route_day_load(
         )
         .orderBy("route_id", F.desc_nulls_last("order_day"))
     )
+
+
+TIME = "([01][0-9]|2[0-3]):([0-5][0-9])"
+
+
+def delivery_delay_hours(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How many hours after the end of their slot deliveries arrive, per promised weekday and slot.
+
+    An order that comes in several drops has arrived with the last one, and its latest promise counts.
+    Orders without promise, arrival or a slot of two times drop, as do deleted and cancelled ones.
+    ``flag_conflicts`` counts orders whose on-time flag says otherwise than the clock. Orders are
+    counted per second of delay first, so the exact percentiles keep one counter per distinct delay.
+    """
+    arrivals = deliveries.groupBy(F.col("order_id").alias("id")).agg(
+        F.max("promised_date").alias("promised"), F.max("delivered_at").alias("arrived")
+    ).where(F.col("promised").isNotNull() & F.col("arrived").isNotNull())
+    slot = F.regexp_replace("delivery_slot", r"(?U)\s", "")
+    slotted = (
+        live_orders(orders, columns=["cancelled_at", "delivery_slot", "on_time_delivery"])
+        .where(F.col("cancelled_at").isNull())
+        .select("id", slot.alias("delivery_slot"), "on_time_delivery")
+        .where(F.col("delivery_slot").rlike(f"^{TIME}-{TIME}$"))
+    )
+    hours, minutes = (F.regexp_extract("delivery_slot", f"-{TIME}$", i).cast("int") for i in (1, 2))
+    clock = F.hour("arrived") * 3600 + F.minute("arrived") * 60 + F.extract(F.lit("SECOND"), "arrived")
+    seconds = F.datediff(F.to_date("arrived"), "promised") * 86400 + clock - hours * 3600 - minutes * 60
+    late = F.col("seconds") > 0
+    per_delay = (
+        slotted.join(arrivals, "id")
+        .select((F.dayofweek("promised") - 1).alias("dow"), "delivery_slot", seconds.alias("seconds"), "on_time_delivery")
+        .groupBy("dow", "delivery_slot", "seconds")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("on_time_delivery") == late).alias("conflicts"))
+    )
+    return (
+        per_delay.groupBy("dow", "delivery_slot")
+        .agg(
+            F.sum("n").alias("orders"),
+            F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_orders"),
+            F.percentile(as_double("seconds") / 3600, [0.5, 0.9], F.col("n")).alias("_p"),
+            F.sum("conflicts").alias("flag_conflicts"),
+        )
+        .select(
+            "dow",
+            "delivery_slot",
+            "orders",
+            "late_orders",
+            count_ratio(F.col("late_orders"), F.col("orders")).alias("late_rate"),
+            F.col("_p")[0].alias("p50_delay"),
+            F.col("_p")[1].alias("p90_delay"),
+            "flag_conflicts",
+        )
+        .orderBy("dow", "delivery_slot")
+    )

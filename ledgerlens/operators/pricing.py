@@ -243,6 +243,44 @@ def price_guardrail_breaches(orders: DataFrame, lines: DataFrame, costs: DataFra
     )
 
 
+def cogs_reconciliation(orders: DataFrame, lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """On which quantity the cost of order lines was booked, judged by their purchase price.
+
+    A line fits the ordered quantity, the received quantity or a single unit if its cost is within 1%
+    of the purchase price of that; it may fit several or none. ``cost_gap`` is by how much the booked
+    costs exceed those of the ordered quantities. Lines without a cost or a purchase price drop.
+    """
+    prices = (
+        costs.where(F.col("buying_price").isNotNull())
+        .select(F.col("line_id").alias("id"), "buying_price")
+        .distinct()
+    )
+    booked = (
+        live_lines(lines.where(F.col("cogs").isNotNull()), ["order_id", "order_quantity", "quantity_received", "cogs"])
+        .join(prices, "id")
+        .join(live_orders(orders, columns=[]).select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    )
+    price = F.col("buying_price")
+
+    def fits(cost: Column) -> Column:
+        return F.coalesce(F.abs(F.col("cogs") - cost) * 100 <= F.abs(cost), F.lit(False))
+
+    ordered = price * F.col("order_quantity")
+    return (
+        booked.groupBy(
+            fits(ordered).alias("fits_ordered"),
+            fits(price * F.col("quantity_received")).alias("fits_received"),
+            fits(price).alias("fits_unit"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            as_double(F.sum("cogs")).alias("cogs"),
+            as_double(F.coalesce(F.sum(F.col("cogs") - ordered), F.lit(0))).alias("cost_gap"),
+        )
+        .orderBy(F.desc("lines"), "fits_ordered", "fits_received", "fits_unit")
+    )
+
+
 def price_consistency(
     orders: DataFrame,
     lines: DataFrame,

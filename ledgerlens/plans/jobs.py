@@ -16,12 +16,14 @@ from ledgerlens.operators import (
     customers,
     delivery,
     orders,
+    payments,
     pricing,
     products,
     quality,
     receivables,
+    review,
 )
-from ledgerlens.sources.schemas import LINE_PURCHASE_COSTS
+from ledgerlens.sources.schemas import LINE_PURCHASE_COSTS, ORDER_DELIVERIES
 from ledgerlens.sources.tables import load_table, load_tables, table_path
 
 
@@ -400,8 +402,42 @@ def route_day_load(spark: SparkSession, source: str) -> DataFrame:
     return delivery.route_day_load(t.orders, t.lines, t.route_orders, t.routes)
 
 
+def _purchase_costs(spark: SparkSession, source: str) -> DataFrame:
+    path = table_path(source, "line_purchase_costs")
+    return load_table(spark, "line_purchase_costs", path, schema=LINE_PURCHASE_COSTS)
+
+
 def price_guardrail_breaches(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
-    path = table_path(source, "line_purchase_costs")
-    costs = load_table(spark, "line_purchase_costs", path, schema=LINE_PURCHASE_COSTS)
-    return pricing.price_guardrail_breaches(t.orders, t.lines, costs)
+    return pricing.price_guardrail_breaches(t.orders, t.lines, _purchase_costs(spark, source))
+
+
+def cogs_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return pricing.cogs_reconciliation(t.orders, t.lines, _purchase_costs(spark, source))
+
+
+def delivery_delay_hours(spark: SparkSession, source: str) -> DataFrame:
+    path = table_path(source, "order_deliveries")
+    deliveries = load_table(spark, "order_deliveries", path, schema=ORDER_DELIVERIES)
+    return delivery.delivery_delay_hours(_one(spark, source, "order_headers"), deliveries)
+
+
+def duplicate_company_accounts(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return customers.duplicate_company_accounts(t.companies, t.orders)
+
+
+def payment_survival_curve(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return payments.payment_survival_curve(t.orders, t.companies)
+
+
+def collections_forecast_weekly(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return payments.collections_forecast_weekly(t.orders, t.companies)
+
+
+def weekly_review_history(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return review.weekly_review_history(t.orders, t.lines)

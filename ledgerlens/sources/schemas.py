@@ -83,7 +83,16 @@ SCHEMAS = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
-#: What each order line was bought for. Kept beside the six tables, and read by the pricing rule alone.
+#: Drops at the customer. Kept beside the six tables, and read by the report on delays alone.
+ORDER_DELIVERIES = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("promised_date", T.DateType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+    ]
+)
+
+#: What each order line was bought for. Kept beside the six tables, and read by the pricing checks alone.
 LINE_PURCHASE_COSTS = T.StructType(
     [
         T.StructField("line_id", T.StringType()),

@@ -9,7 +9,10 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["order_headers", "order_line_items", "companies", "products", "routes", "route_orders"]
+TABLES = [
+    "order_headers", "order_line_items", "companies", "products", "routes", "route_orders",
+    "order_deliveries", "line_purchase_costs",
+]
 
 
 def duckdb_result(sql: str, source: str) -> pd.DataFrame:
