@@ -23,6 +23,11 @@ from pyspark.sql import types as T
 from ledgerlens.sources.schemas import SCHEMAS
 
 
+#: CSV as exported: a header line, doubled quotes, line breaks within quotes. Only a field without
+#: quotes and text is NULL, so the marker for NULL is a code point that no text may contain.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\ufffe"}
+
+
 class MissingColumnsError(ValueError):
     """A source file lacks columns that its declared schema requires."""
 
@@ -48,8 +53,8 @@ def load_table(
     ``extra`` columns, such as those of the files' metadata, are added.
     """
     declared = schema if schema is not None else SCHEMAS[name]
-    defaults = {"header": "true", "escape": '"'} if file_format == "csv" else {}
-    found = spark.read.format(file_format).options(**defaults, **(options or {})).load(path)
+    defaults = CSV_OPTIONS if file_format == "csv" else {}
+    found = spark.read.format(file_format).options(**{**defaults, **(options or {})}).load(path)
     missing = [f.name for f in declared.fields if f.name not in found.columns]
     if missing:
         raise MissingColumnsError(f"{name} at {path} lacks columns {missing}")
