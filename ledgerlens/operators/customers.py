@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import unicodedata
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,15 +84,22 @@ def company_cohorts(orders: DataFrame) -> DataFrame:
     )
 
 
-def _accents_apart(names: pd.Series) -> pd.Series:
-    """Letters with their accents as separate combining marks, which Spark has no function for."""
-    return names.map(lambda name: unicodedata.normalize("NFD", name), na_action="ignore")
+@cache
+def accented_letters() -> tuple[str, str]:
+    """Every character that Unicode composes of another and accents, and those others in the same order."""
+    plain = {}
+    for letter in map(chr, range(0xC0, sys.maxunicode + 1)):
+        parts = unicodedata.normalize("NFD", letter)
+        if parts != letter:
+            plain[letter] = "".join(c for c in parts if not unicodedata.category(c).startswith("M"))
+    pairs = [(letter, base) for letter, base in plain.items() if len(base) == 1]
+    return "".join(letter for letter, _ in pairs), "".join(base for _, base in pairs)
 
 
 def same_name(name: str) -> F.Column:
     """A name as it reads without accents, letter case, punctuation and extra space; Limited is Ltd."""
-    split = F.pandas_udf(_accents_apart, T.StringType())(F.col(name))
-    words = F.regexp_replace(F.lower(F.regexp_replace(split, r"\p{M}", "")), r"[^\p{L}\p{Nd}]+", " ")
+    plain = F.lower(F.regexp_replace(F.translate(F.col(name), *accented_letters()), r"\p{M}", ""))
+    words = F.regexp_replace(plain, r"[^\p{L}\p{Nd}]+", " ")
     return F.trim(F.regexp_replace(words, r"(?<![^ ])limited(?![^ ])", "ltd"))
 
 
