@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 KEPT_LENGTH = 200
 SHORT = 40
 OTHER = 1 << 24
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 NEVER = np.iinfo(np.int32).max
 
 
@@ -213,7 +213,9 @@ def encode_documents(docs: DataFrame, model_file: str, with_ids: bool = True) ->
                     "decoded_sha256": pa.array([digest(x) for x in decoded]),
                 }
                 if with_ids:
-                    columns["ids"] = pa.array([[int(i) for i in x.split(",") if i] for x in ids], pa.list_(pa.int32()))
+                    ends = np.cumsum([0, *counts], dtype=np.int32)
+                    numbers = np.fromstring(",".join(filter(None, ids)), np.int32, sep=",")
+                    columns["ids"] = pa.ListArray.from_arrays(ends, numbers)
                 yield pa.RecordBatch.from_pydict(columns)
                 start = end
 
