@@ -6,7 +6,8 @@ until no source is above its cap. A source's target is then some whole number of
 its documents and a seeded part of them once more.
 
 That part is found without sorting: documents fall into hash buckets, whole buckets are taken as long
-as they fit, and of the next one each document that still fits.
+as they fit, and of the next one each document that still fits. What a long document left open there is
+filled from the buckets that follow, in the same way, until no document fits any more.
 """
 
 from __future__ import annotations
@@ -55,11 +56,11 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), F.col("size"))
 
 
-def mix_plan(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), epochs: int = 3, seed: int = 11) -> DataFrame:
+def mix_plan(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), epochs: int = 3, seed: int = 11) -> tuple[DataFrame, DataFrame]:
     """Per source: its size and target, and which documents it repeats how often.
 
     ``sized`` has ``doc_id``, ``source`` and ``size``. Every document is taken ``whole`` times, and once
-    more if its bucket is below ``edge`` or its draw is among ``picked``.
+    more if its bucket is below ``edge`` or its draw is in the second table, of ``key`` and ``draw``.
     """
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -75,32 +76,54 @@ def mix_plan(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), epochs: int
         join_hot_or_small(sized, plan.select("key", "buckets")).withColumn("draw", _draw(seed))
         .withColumn("bucket", F.pmod("draw", "buckets"))
     )
+    edges = work_table(_edges(drawn, plan.select("key", F.col("rest").alias("gap"))), "mix-edges")
+    filled = work_table(_filled(drawn, edges), "mix-filled")
+    picked = filled.select("key", F.explode("picked").alias("draw"))
+    plan = plan.join(edges.select("key", "edge"), "key", "left")
+    while True:
+        left = work_table(
+            drawn.join(F.broadcast(filled.select("key", "edge", "gap")), "key").where("bucket > edge and size > 0 and size <= gap")
+            .groupBy("key", "gap", "bucket", "draw").agg(F.sum("size").alias("size")).where("size <= gap").drop("gap"),
+            "mix-left",
+        )
+        if left.isEmpty():
+            return work_table(plan, "mix-plan"), work_table(picked, "mix-picked")
+        edges = work_table(_edges(left, filled.select("key", "gap")), "mix-edges")
+        below = left.join(F.broadcast(edges), "key", "left").where("edge is null or bucket < edge")
+        filled = work_table(_filled(left, edges), "mix-filled")
+        picked = picked.unionByName(below.select("key", "draw")).unionByName(filled.select("key", F.explode("picked").alias("draw")))
+
+
+def _edges(drawn: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Per source the first bucket that does not fit its gap whole, and the gap that those before leave."""
     below = W.partitionBy("key").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
-    edges = (
+    return (
         drawn.groupBy("key", "bucket").agg(F.sum("size").alias("n"))
         .withColumn("before", F.coalesce(F.sum("n").over(below), F.lit(0)))
-        .join(F.broadcast(plan.select("key", "rest")), "key")
-        .where("before <= rest and before + n > rest")
-        .groupBy("key").agg(F.max(F.struct("bucket", F.col("rest") - F.col("before"))).alias("e"))
-        .select("key", F.col("e.bucket").alias("edge"), F.col("e.col2").alias("gap"))
+        .join(F.broadcast(gaps), "key")
+        .where("before <= gap and before + n > gap")
+        .select("key", F.col("bucket").alias("edge"), (F.col("gap") - F.col("before")).alias("gap"))
     )
-    edges = work_table(edges, "mix-edges")
+
+
+def _filled(drawn: DataFrame, edges: DataFrame) -> DataFrame:
+    """Draws ``picked`` one by one from the bucket at the edge as far as they fit, and the gap left then."""
     items = F.array_sort(F.collect_list(F.struct("draw", F.col("n").alias("size"))))
     start = F.struct(F.first("gap").alias("gap"), F.array().cast("array<bigint>").alias("picked"))
-    picks = (
+    return (
         drawn.join(F.broadcast(edges), "key").where("bucket = edge")
-        .groupBy("key", "gap", "draw").agg(F.sum("size").alias("n"))
-        .groupBy("key").agg(
+        .groupBy("key", "edge", "gap", "draw").agg(F.sum("size").alias("n"))
+        .groupBy("key", "edge").agg(
             F.aggregate(
                 items, start,
                 lambda a, x: F.when(
                     x["size"] <= a["gap"],
                     F.struct((a["gap"] - x["size"]).alias("gap"), F.array_append(a["picked"], x["draw"]).alias("picked")),
                 ).otherwise(a),
-            )["picked"].alias("picked")
+            ).alias("end")
         )
+        .select("key", "edge", "end.gap", "end.picked")
     )
-    return work_table(plan.join(edges.select("key", "edge"), "key", "left").join(picks, "key", "left"), "mix-plan")
 
 
 def join_hot_or_small(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -110,11 +133,14 @@ def join_hot_or_small(rows: DataFrame, plan: DataFrame) -> DataFrame:
     return keyed.join(small, "key") if small is not plan else join_hot(keyed, plan, "key", "doc_id", "inner")
 
 
-def copies(seed: int = 11) -> Column:
-    """How often the mix takes a document, from the columns of its source's plan."""
-    draw = _draw(seed)
-    more = (F.pmod(draw, "buckets") < F.col("edge")) | F.array_contains("picked", draw)
-    return F.when(F.col("size") > 0, F.col("whole") + F.coalesce(more, F.pmod(draw, "buckets") < F.col("edge"), F.lit(False)).cast("int")).otherwise(0)
+def with_copies(rows: DataFrame, plan: DataFrame, picked: DataFrame, seed: int = 11) -> DataFrame:
+    """Adds ``copies``, how often the mix takes a document, and the columns of its source's plan."""
+    placed = join_hot_or_small(rows, plan).withColumn("draw", _draw(seed))
+    chosen = small_or_shuffled(picked.withColumn("chosen", F.lit(True)))
+    more = F.coalesce(F.col("chosen"), F.pmod("draw", "buckets") < F.col("edge"), F.lit(False))
+    return placed.join(chosen, ["key", "draw"], "left").withColumn(
+        "copies", F.when(F.col("size") > 0, F.col("whole") + more.cast("int")).otherwise(0)
+    )
 
 
 def mix_report(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), epochs: int = 3, seed: int = 11) -> DataFrame:
@@ -125,17 +151,18 @@ def mix_report(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), epochs: in
     repeat are drawn together. Documents without words are never taken.
     """
     sized = work_table(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")), "sizes")
-    plan = mix_plan(sized, weights, epochs, seed).select("key", "source_size", "target", "whole", "buckets", "edge", "picked")
-    return join_hot_or_small(sized, plan).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * copies(seed)).alias("taken")
+    plan, picked = mix_plan(sized, weights, epochs, seed)
+    plan = plan.select("key", "source_size", "target", "whole", "buckets", "edge")
+    return with_copies(sized, plan, picked, seed).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), epochs: int = 3, seed: int = 11) -> DataFrame:
     """The rows of the mix with the columns of ``docs``, each document as often as it is taken."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"))
-    plan = mix_plan(work_table(rows.drop("row"), "sizes"), weights, epochs, seed).select("key", "whole", "buckets", "edge", "picked")
+    plan, picked = mix_plan(work_table(rows.drop("row"), "sizes"), weights, epochs, seed)
     return (
-        join_hot_or_small(rows, plan).withColumn("n", copies(seed)).where("n > 0")
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("n")))).select("row.*")
+        with_copies(rows, plan.select("key", "whole", "buckets", "edge"), picked, seed).where("copies > 0")
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
     )

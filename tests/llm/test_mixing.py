@@ -47,3 +47,14 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.size, r.target) for r in mix_report(docs).collect()) == [(0, 0, 0.0), (1, 0, 0.0), (2, 2, 4.0), (2, 2, 4.0)]
     assert mixed_documents(docs).columns == docs.columns and mixed_documents(docs).count() == 2
     assert mix_report(docs.limit(0)).collect() == []
+
+
+def test_a_long_document_leaves_no_gap(spark):
+    rng = random.Random(2)
+    rows = [(i, "ab"[i % 2], " w" * rng.randrange(20, 60)) for i in range(6000)]
+    rows += [(6000 + i, "ab"[i % 2], " w" * 30_000) for i in range(4)]
+    found = mix_report(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(3, 1)).collect()
+    for source in (0, 1):
+        mine = [r for r in found if r.doc_id % 2 == source]
+        gap = mine[0].target - sum(r.taken for r in mine)
+        assert -1 < gap < 20, (source, gap)
