@@ -63,11 +63,11 @@ def mix_plan(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), epochs: int
     more if its bucket is below ``edge`` or its draw is in the second table, of ``key`` and ``draw``.
     """
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    words, whole_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     plan = work_table(
         targets(per_source, weights, epochs)
-        .withColumn("whole", F.floor(share + 1e-9).cast("int"))
-        .withColumn("rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"))
+        .withColumn("whole", F.floor(words / whole_size).cast("int"))
+        .withColumn("rest", words % whole_size)
         .withColumn("buckets", F.least(F.lit(MOST_BUCKETS), F.greatest(F.lit(1), F.col("n_docs") / BUCKET_DOCS)).cast("long"))
         .withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))),
         "mix-targets",

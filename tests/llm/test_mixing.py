@@ -58,3 +58,8 @@ def test_a_long_document_leaves_no_gap(spark):
         mine = [r for r in found if r.doc_id % 2 == source]
         gap = mine[0].target - sum(r.taken for r in mine)
         assert -1 < gap < 20, (source, gap)
+
+
+def test_a_target_just_below_the_whole_source(spark):
+    docs = spark.createDataFrame([(1, "a", "w w w w"), (2, "a", "w w w"), (3, "b", "w w"), (4, "b", "w")], "doc_id long, source string, text string")
+    assert sorted((r.doc_id, r.taken) for r in mix_report(docs).collect()) == [(1, 4), (2, 3), (3, 2), (4, 1)]
