@@ -6,7 +6,8 @@ least-hashed ``ANCHOR`` bytes in it, so equal windows have equal anchors at the
 share an anchor form a context. Contexts met twice repeat whole. For the rest, the suffixes that start at
 equal anchors are sorted; a stack scan of their common prefixes walks the interval tree, and each interval
 whose members extend differently to the left gives the maximal repeats through that anchor, with all
-their occurrences.
+their occurrences. An anchor met in very many contexts is not sorted by one task: there each window is
+counted by itself, and counts add up before they are brought together.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import textblocks as tb
-from ledgerlens.llm.tables import small_or_shuffled
+from ledgerlens.llm.tables import join_hot, small_or_shuffled
 from ledgerlens.session import work_table
 
 ANCHOR = 48
 FLUSH = 1 << 19
 HOT = 20_000
-HOT_RANGES = 8
+WINDOW_ROWS = 1 << 16
 _LOW = np.uint64(0xFFFFFF)
 
 
@@ -100,9 +101,10 @@ def _anchored(length: int, buckets: int):
     return run
 
 
-def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Contexts whose anchor is met twice: ``ask`` is 0 if the context repeats whole, else 1, or 2 for
-    a very common anchor; ``also`` marks one of each repeated context that others must be compared with."""
+def _sorted_out(hot: int):
+    """Contexts whose anchor is met twice: ``ask`` is 0 if the context repeats whole, else 1, or 2 for an
+    anchor with more than ``hot`` contexts; ``also`` marks one of each repeated context that others must be
+    compared with."""
 
     def met(parts: list[bytes]) -> pa.RecordBatch:
         records = np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 4)
@@ -115,9 +117,9 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor = np.cumsum(new_anchor) - 1
         kinds = np.bincount(anchor, new)[anchor]
         whole_too = times > 1
-        ask = np.where(whole_too, 0, np.where(kinds > HOT, 2, 1))
+        ask = np.where(whole_too, 0, np.where(kinds > hot, 2, 1))
         also = whole_too & new & (kinds > 1)
-        ask[also] = np.where(kinds[also] > HOT, 2, 1)
+        ask[also] = np.where(kinds[also] > hot, 2, 1)
         keep = whole_too | (kinds > 1)
         return pa.RecordBatch.from_arrays(
             [pa.array(records[keep, 2].view(np.int64)), pa.array((records[keep, 3] & ~np.uint64(1)).view(np.int64)), pa.array(hashes[keep].view(np.int64)),
@@ -125,16 +127,19 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["text_key", "place", "anchor", "ask", "whole"],
         )
 
-    bucket, held = None, []
-    for batch in batches:
-        for b, records in zip(batch["bucket"].to_pylist(), batch["records"], strict=True):
-            if b != bucket and held:
-                yield met(held)
-                held = []
-            bucket = b
-            held.append(records.as_py())
-    if held:
-        yield met(held)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held = None, []
+        for batch in batches:
+            for b, records in zip(batch["bucket"].to_pylist(), batch["records"], strict=True):
+                if b != bucket and held:
+                    yield met(held)
+                    held = []
+                bucket = b
+                held.append(records.as_py())
+        if held:
+            yield met(held)
+
+    return run
 
 
 def merged(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +153,8 @@ def merged(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _noted(length: int):
-    """From rows sorted by text: per text, the spans that repeat whole and the contexts to compare."""
+    """From rows sorted by text: per text, the spans that repeat whole, the contexts to compare (``asks``)
+    and those whose windows are to be counted (``counts``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -156,15 +162,16 @@ def _noted(length: int):
         def notes(rows: pa.Table) -> pa.RecordBatch:
             keys, place, anchor, ask, whole = (rows[c].to_numpy() for c in ("text_key", "place", "anchor", "ask", "whole"))
             edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            spans, asks = [], []
+            spans, asks, counts = [], [], []
             for a, b in zip(edges, np.append(edges[1:], len(keys)), strict=True):
                 p = place[a:b]
                 good = whole[a:b]
                 first = p[good] >> 21
                 spans.append(np.stack(merged(first, first + (p[good] >> 11 & 1023) + length), axis=1).astype(np.int64).tobytes())
-                open_ = ask[a:b] > 0
-                asks.append(np.stack([p[open_], anchor[a:b][open_], ask[a:b][open_] * 2 + good[open_]], axis=1).astype(np.int64).tobytes())
-            return pa.RecordBatch.from_arrays([pa.array(keys[edges]), pa.array(spans, pa.binary()), pa.array(asks, pa.binary())], ["text_key", "spans", "asks"])
+                for kind, out in ((1, asks), (2, counts)):
+                    open_ = ask[a:b] == kind
+                    out.append(np.stack([p[open_], anchor[a:b][open_], good[open_]], axis=1).astype(np.int64).tobytes())
+            return pa.RecordBatch.from_arrays([pa.array(keys[edges]), *[pa.array(c, pa.binary()) for c in (spans, asks, counts)]], ["text_key", "spans", "asks", "counts"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -184,32 +191,58 @@ def _noted(length: int):
 
 
 def _compared(length: int):
-    """Cuts the contexts to compare out of their texts, keyed by what all windows of a range share."""
-    widest = length - ANCHOR
+    """Cuts the contexts to compare out of their texts, keyed by their anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for key, text, asks in zip(batch["text_key"].to_pylist(), batch["text"], batch["asks"], strict=True):
                 body = text.as_py().encode()
-                for place, anchor, kind in np.frombuffer(asks.as_py(), np.int64).reshape(-1, 3).tolist():
+                for place, anchor, known in np.frombuffer(asks.as_py(), np.int64).reshape(-1, 3).tolist():
                     first, size, before = place >> 21, place >> 11 & 1023, place >> 1 & 1023
-                    a, known = first + before, bool(kind & 1)
-                    if kind < 4:
-                        rows.append((anchor, key, a, before, body[first : first + size + length], 0, widest, known))
-                        continue
-                    for r in range(HOT_RANGES):
-                        low, high = widest * r // HOT_RANGES + (r > 0), widest * (r + 1) // HOT_RANGES
-                        if before >= low and before - size <= high and a + length - high <= len(body):
-                            core = hashlib.blake2b(body[max(a - low, 0) : a + length - high], digest_size=8, key=bytes([r])).digest()
-                            rows.append((int.from_bytes(core, "little", signed=True), key, a, before, body[first : first + size + length], low, high, known))
-            columns = list(zip(*rows, strict=True)) or [[]] * 8
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int32(), pa.bool_()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["core", "text_key", "a", "before", "body", "low", "high", "known"])
+                    rows.append((anchor, key, first + before, before, body[first : first + size + length], bool(known)))
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "text_key", "a", "before", "body", "known"])
 
     return run
 
 
+def _windows(length: int):
+    """A digest of each window of the contexts to count, and where it starts."""
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = [pa.binary(), pa.int64(), pa.int64(), pa.bool_()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["window", "text_key", "first", "known"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for key, text, counts in zip(batch["text_key"].to_pylist(), batch["text"], batch["counts"], strict=True):
+                body = text.as_py().encode()
+                for place, _, known in np.frombuffer(counts.as_py(), np.int64).reshape(-1, 3).tolist():
+                    first, size = place >> 21, place >> 11 & 1023
+                    rows += [(hashlib.blake2b(body[i : i + length], digest_size=16).digest(), key, i, bool(known)) for i in range(first, first + size + 1)]
+                    if len(rows) >= WINDOW_ROWS:
+                        yield packed(rows)
+                        rows = []
+        if rows:
+            yield packed(rows)
+
+    return run
+
+
+def counted(windows: DataFrame, length: int) -> DataFrame:
+    """The spans of windows that start at two places or more, but for those known to repeat."""
+    place = F.xxhash64("text_key", "first")
+    twice = work_table(
+        windows.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("window"), "repeated-windows"
+    )
+    small, open_ = small_or_shuffled(twice), windows.where("not known")
+    found = open_.join(small, "window") if small is not twice else join_hot(open_, twice, "window", "text_key", "inner")
+    return found.select("text_key", "first", (F.col("first") + length).alias("end"))
+
+
 def common(a: bytes, b: bytes) -> int:
     """Length of the common prefix."""
     if a == b:
@@ -252,34 +285,30 @@ def maximal_repeats(left: list[bytes], right: list[bytes], length: int) -> Itera
 
 
 def _repeated(length: int):
-    """From rows sorted by core: the spans that repeat in contexts that do not repeat whole."""
+    """From rows sorted by anchor: the spans that repeat in contexts that do not repeat whole."""
 
     def spans(rows: list[tuple]) -> list[tuple[int, int, int]]:
-        once = {(key, a): (key, a, before, body, low, high, known) for _, key, a, before, body, low, high, known in rows}
-        rows = list(once.values())
         if len(rows) < 2:
             return []
-        left = [body[:before][::-1] for _, _, before, body, *_ in rows]
-        right = [body[before:] for _, _, before, body, *_ in rows]
+        left = [body[:before][::-1] for *_, before, body, _ in rows]
+        right = [body[before:] for *_, before, body, _ in rows]
         found = []
         for i, back, ahead in maximal_repeats(left, right, length):
-            key, a, *_, low, high, known = rows[i]
-            # windows of this range only: they start between `low` and `high` bytes before the anchor
-            back, ahead = min(back, high), min(ahead, length - low)
-            if not known and back + ahead >= length:
+            _, key, a, *_, known = rows[i]
+            if not known:
                 found.append((key, a - back, a + ahead))
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        core, held = None, []
+        held: list[tuple] = []
         for batch in batches:
             found = []
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if row[0] != core and held:
+                if held and row[0] != held[-1][0]:
                     found += spans(held)
                     held = []
-                core = row[0]
-                held.append(row)
+                if not held or row[:3] != held[-1][:3]:  # copies of a text bring the same context
+                    held.append(row)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in zip(*found, strict=True)] or [pa.array([], pa.int64())] * 3, ["text_key", "first", "end"])
         found = spans(held)
         yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in zip(*found, strict=True)] or [pa.array([], pa.int64())] * 3, ["text_key", "first", "end"])
@@ -322,19 +351,23 @@ def without_repeats(docs: DataFrame, length: int = 200, with_text: bool = True)
     met = (
         long.select("text_key", "text").mapInArrow(_anchored(length, buckets), "bucket int, records binary")
         .repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_sorted_out, "text_key long, place long, anchor long, ask int, whole boolean")
+        .mapInArrow(_sorted_out(HOT), "text_key long, place long, anchor long, ask int, whole boolean")
     )
     notes = work_table(
-        met.repartition("text_key").sortWithinPartitions("text_key", "place").mapInArrow(_noted(length), "text_key long, spans binary, asks binary"), "repeats"
+        met.repartition("text_key").sortWithinPartitions("text_key", "place").mapInArrow(_noted(length), "text_key long, spans binary, asks binary, counts binary"), "repeats"
     )
     asked = small_or_shuffled(notes.where(F.octet_length("asks") > 0).select("text_key", "asks"))
     more = (
         long.join(asked, "text_key").select("text_key", "text", "asks")
-        .mapInArrow(_compared(length), "core long, text_key long, a long, before int, body binary, low int, high int, known boolean")
-        .repartition("core").sortWithinPartitions("core", "text_key", "a")
+        .mapInArrow(_compared(length), "anchor long, text_key long, a long, before int, body binary, known boolean")
+        .repartition("anchor").sortWithinPartitions("anchor", "text_key", "a")
         .mapInArrow(_repeated(length), "text_key long, first long, end long")
-        .groupBy("text_key").agg(F.collect_set(F.struct("first", "end")).alias("more"))
     )
+    common_anchors = notes.where(F.octet_length("counts") > 0).select("text_key", "counts")
+    if not common_anchors.isEmpty():
+        windows = long.join(small_or_shuffled(common_anchors), "text_key").select("text_key", "text", "counts")
+        more = more.unionByName(counted(windows.mapInArrow(_windows(length), "window binary, text_key long, first long, known boolean"), length))
+    more = more.groupBy("text_key").agg(F.collect_set(F.struct("first", "end")).alias("more"))
     spans = work_table(notes.select("text_key", "spans").join(more, "text_key", "left"), "repeat-spans")
     found = texts.join(small_or_shuffled(spans), "text_key", "left").select("doc_id", "text", "spans", "more")
     kind = docs.schema["doc_id"].dataType.simpleString()

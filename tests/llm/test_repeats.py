@@ -55,3 +55,21 @@ def test_no_rows_and_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "y" * 150 + "z" * 100), (None, "y" * 150 + "z" * 100), (1, "short")], "doc_id long, text string")
     assert sorted((r.n_bytes, r.n_removed, r.n_spans, r.kept) for r in without_repeats(docs).collect()) == [(5, 0, 0, "short"), (250, 250, 1, ""), (250, 250, 1, "")]
     assert without_repeats(docs.limit(0)).collect() == []
+
+
+def test_a_passage_of_very_many_texts_is_not_gathered(spark, monkeypatch):
+    compare = repeats.maximal_repeats
+
+    def bounded(left, right, length):
+        assert len(right) <= 50, len(right)
+        return compare(left, right, length)
+
+    monkeypatch.setattr(repeats, "HOT", 50)
+    monkeypatch.setattr(repeats, "maximal_repeats", bounded)
+    monkeypatch.setattr(repeats, "small_or_shuffled", lambda table: table)  # as if too large for a broadcast
+    rng = random.Random(5)
+    passage = invented(rng, 60)
+    texts = [invented(rng, 40) + passage + invented(rng, 40) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in without_repeats(docs).collect()}
+    assert found == dict(enumerate(brute(texts, 200)))
