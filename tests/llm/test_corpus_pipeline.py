@@ -23,3 +23,12 @@ def test_empty_tables(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_near_copies_with_shared_or_missing_ids(spark):
+    def text(name, end=""):
+        return " ".join(f"{name}{i}" for i in range(60)) + end
+
+    rows = [(1, text("a")), (2, text("a", " x")), (2, text("b")), (3, text("c")), (3, text("c", " x")), (None, text("d")), (None, text("d", " x")), (None, text("e")), (4, text("e", " x"))]
+    kept = corpus_pipeline.dissimilar_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text[0], r.doc_id or 0) for r in kept) == [("a", 1), ("b", 2), ("c", 3), ("d", 0), ("e", 4)]
