@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import archives, content_sort, jaccard_join, mixing, pieces, quality, repeats, secrets, token_trees, vectors
+from ledgerlens.llm import (
+    alignment, archives, content_sort, jaccard_join, mixing, pieces, quality, repeats, secrets, token_trees, toxicity, vectors,
+)
 from ledgerlens.session import shared_dir
 
 GOOD_QUALITY = 0.3
+TOXIC = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,9 +61,9 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.secret_report(table(spark, folder, "documents"))
 
 
-def fold(doc_id: str = "doc_id") -> Column:
-    """One of five parts of the documents, by a checksum of their id; part 0 is held out of learning."""
-    return F.crc32(F.col(doc_id).cast("string")) % 5
+def fold(doc_id: str = "doc_id", parts: int = 5) -> Column:
+    """One of some parts of the documents, by a checksum of their id, so that one can be held out of learning."""
+    return F.crc32(F.col(doc_id).cast("string")) % parts
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +87,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's piece ids and of the text decoded from them."""
     return pieces.encode_documents(table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"), with_ids=False)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from the rated ones not held out."""
+    docs, part = table(spark, folder, "documents"), fold(parts=3)
+    model = toxicity.fit_toxicity(docs, table(spark, folder, "labels"), part != 1)
+    held_out = F.coalesce(part == 1, F.lit(False)).alias("held_out")
+    scored = docs.select("doc_id", held_out, toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def vocabulary_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how common those matches are."""
+    return alignment.link_counts(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
