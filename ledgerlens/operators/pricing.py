@@ -25,19 +25,15 @@ from ledgerlens.functions.metrics import (
 from ledgerlens.sources.tables import lines_with_orders, live_lines, live_orders
 
 
-def _audit_lines(orders: DataFrame, lines: DataFrame, products: DataFrame, start, end) -> DataFrame:
-    """Live lines of live orders in the window with a known product and the audit measures.
+def _audit_lines(orders: DataFrame, lines: DataFrame, start, end) -> DataFrame:
+    """Live lines of live orders in the window with the audit measures.
 
-    qty is received, else ordered, else 0; price and cost are 0 when NULL. The product join is a
-    semi join: names are attached after aggregation, to one row per group.
+    qty is received, else ordered, else 0; price and cost are 0 when NULL. Lines of unknown products are
+    still there: they drop when names are attached after aggregation, to one row per group.
     """
     line_columns = ["product_unit_variant_id", "order_quantity", "quantity_received"]
     line_columns += ["selling_price", "cogs"]
-    joined = lines_with_orders(lines, orders, ["company_id"], start, end, line_columns).join(
-        products.select(F.col("id").alias("product_unit_variant_id")),
-        "product_unit_variant_id",
-        "left_semi",
-    )
+    joined = lines_with_orders(lines, orders, ["company_id"], start, end, line_columns)
     qty = audit_quantity()
     price = zero_if_null("selling_price")
     cogs = zero_if_null("cogs")
@@ -93,7 +89,7 @@ def below_cost_sales(
     below its **whole-line** cost, so profitable multi-unit lines pass (5 x 100 against a cost of 400
     shows +100) and small losses can be missed. :func:`negative_margin_sales` is the correct audit.
     """
-    audit = _audit_lines(orders, lines, products, start, end)
+    audit = _audit_lines(orders, lines, start, end)
     return _margin_ranking(audit, F.col("price") < F.col("cogs"), products, limit)
 
 
@@ -109,7 +105,7 @@ def negative_margin_sales(
 
     A line is a loss when qty x price is below the line's cost; margins are therefore negative.
     """
-    audit = _audit_lines(orders, lines, products, start, end)
+    audit = _audit_lines(orders, lines, start, end)
     return _margin_ranking(audit, F.col("margin") < 0, products, limit)
 
 
@@ -122,7 +118,7 @@ def loss_by_product(
     min_companies: int = 2,
 ) -> DataFrame:
     """Products sold below cost to at least ``min_companies`` companies, with their total loss."""
-    audit = _audit_lines(orders, lines, products, start, end).where(F.col("margin") < 0)
+    audit = _audit_lines(orders, lines, start, end).where(F.col("margin") < 0)
     names = products.select(
         F.col("id").alias("product_unit_variant_id"), F.col("name").alias("product_name")
     )
@@ -304,11 +300,6 @@ def price_consistency(
             ["product_unit_variant_id", "selling_price"],
         )
         .where(F.col("company_id").isNotNull() & F.col("selling_price").isNotNull())
-        .join(
-            products.select(F.col("id").alias("product_unit_variant_id")),
-            "product_unit_variant_id",
-            "left_semi",
-        )
         .select(
             "product_unit_variant_id", "company_id", "selling_price",
             week_start().alias("week_start"),

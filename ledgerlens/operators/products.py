@@ -154,14 +154,14 @@ def product_monthly_performance(
     end: dt.date | None = AS_OF,
 ) -> DataFrame:
     """Revenue, margin and fill rate per known product and month, without a top-k cut."""
-    known = products.select(F.col("id").alias("product_unit_variant_id"))
+    known = products.select(F.col("id").alias("product_id"))
     return (
         lines_with_orders(
             lines, orders, ["order_date"], start, end, ["product_unit_variant_id", *MEASURES]
         )
-        .join(known, "product_unit_variant_id", "left_semi")
         .groupBy(month_start().alias("month"), F.col("product_unit_variant_id").alias("product_id"))
         .agg(*_delivered_measures())
+        .join(known, "product_id", "left_semi")
         .select(
             "month",
             "product_id",

@@ -3,9 +3,9 @@
 An upserted table is a log. Each merge writes the batches that the table does not hold yet into a new
 folder, every row with the number of its merge, its batch and its place in the export, and then commits
 them in order by small markers. What has no marker is not part of the table, so a stopped merge leaves
-the batches committed so far, and the next one takes up the rest. A batch is known by its content: an
-export that comes again changes nothing, and a day or chunk that has gained or changed rows is merged
-again. Readers get the last row of each key; :meth:`UpsertTable.compact` writes that down once, and later
+the batches committed so far, and the next one takes up the rest. An export that was merged before, by its
+name, changes nothing. Of a new one, the days or chunks are merged whose content differs from what was
+merged last for them, also if they are as they were once before. Readers get the last row of each key; :meth:`UpsertTable.compact` writes that down once, and later
 reads start from there.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.plans.versions import exists, new_version, read_latest, write_marker
+from ledgerlens.plans.versions import exists, files_name, new_version, read_latest, write_marker
 from ledgerlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from ledgerlens.sources.tables import load_table, table_path
 
@@ -55,9 +55,10 @@ def row_number_in_export(placed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Merged:
-    """Batches of one merge that are committed: those up to ``through``."""
+    """Batches of one merge of an export that are committed: those up to ``through``."""
 
     merge: int
+    export: str
     folder: str
     through: int
     whole: bool
@@ -78,7 +79,7 @@ class UpsertTable:
         folder = f"{self.path}/commits"
         if not exists(self.spark, folder):
             return []
-        kind = "merge long, folder string, through long, whole boolean, snapshot boolean"
+        kind = "merge long, export string, folder string, through long, whole boolean, snapshot boolean"
         markers = self.spark.read.schema(kind).json(folder)
         last = markers.groupBy("merge").agg(F.max_by(F.struct("*"), "through").alias("m")).orderBy("merge")
         return [Merged(**r.m.asDict()) for r in last.collect()]
@@ -101,20 +102,27 @@ class UpsertTable:
             out = out.unionByName(more)
         return out
 
-    def merge(self, rows: DataFrame) -> int:
-        """Merge the batches of ``rows`` that the table does not hold yet; returns how many these are.
+    def merge(self, rows: DataFrame, export: str) -> int:
+        """Merge the batches of ``rows`` that differ from the last ones of their number; returns how many do.
 
-        ``rows`` has the table's columns, ``_batch`` (a number; batches are applied in its order) and
+        ``export`` names the rows as a whole. Nothing is done if it was merged before, or if another export
+        followed one that had been stopped. ``rows`` has the table's columns, ``_batch`` (a number; batches are applied in its order) and
         ``_pos``. A row replaces what the table holds under its key, and the last one in a batch counts.
         """
         done, names = self.merges(), self.schema.fieldNames()
+        exports = [m for m in done if not m.snapshot]
+        before = [m for m in exports if m.export == export]
+        if before and (before[-1].whole or before[-1] is not exports[-1]):
+            return 0
         content = F.sum(F.xxhash64(*names).cast("decimal(38,0)")).cast("decimal(38,0)")
         found = rows.groupBy(BATCH).agg(F.count("*").alias("n"), content.alias("content"))
-        known = self._read(done, "batches", found.schema)
+        merged = T.StructType([*found.schema.fields, T.StructField(MERGE, T.LongType())])
+        latest = self._read(done, "batches", merged).groupBy(BATCH).agg(F.max_by(F.struct("n", "content"), MERGE).alias("known"))
+        known = latest.select(BATCH, "known.*")
         number = done[-1].merge + 1 if done else 0
         folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         batches = f"{self._folder(folder)}/batches"
-        found.join(known, [BATCH, "n", "content"], "left_anti").write.parquet(batches)
+        found.join(known, [BATCH, "n", "content"], "left_anti").withColumn(MERGE, F.lit(number).cast("long")).write.parquet(batches)
         new = self.spark.read.schema(found.schema).parquet(batches)
         n, first, last = new.agg(F.count("*"), F.min(BATCH), F.max(BATCH)).first()
         if n:
@@ -123,7 +131,7 @@ class UpsertTable:
             ).write.parquet(f"{self._folder(folder)}/rows")
             step = ceil((last - first + 1) / COMMITS)
             for through in [*range(first + step - 1, last, step), last]:
-                self._commit(Merged(number, folder, through, through == last, False))
+                self._commit(Merged(number, export, folder, through, through == last, False))
         return n
 
     def current(self) -> DataFrame:
@@ -148,16 +156,16 @@ class UpsertTable:
         self.current().withColumns(
             {MERGE: F.lit(number).cast("long"), BATCH: F.lit(0).cast("long"), POSITION: place}
         ).write.parquet(f"{self._folder(folder)}/rows")
-        kind = T._parse_datatype_string(f"{BATCH} long, n long, content decimal(38,0)")
+        kind = T._parse_datatype_string(f"{BATCH} long, n long, content decimal(38,0), {MERGE} long")
         self.spark.createDataFrame([], kind).write.parquet(f"{self._folder(folder)}/batches")
-        self._commit(Merged(number, folder, 0, True, True))
+        self._commit(Merged(number, "", folder, 0, True, True))
 
 
 def orders_upsert_merge(spark: SparkSession, orders_path: str, target: str) -> DataFrame:
     """Merge an order export into a table keyed by id, a batch per calendar day of ``order_date``."""
     table = UpsertTable(spark, target, SCHEMAS["order_headers"])
     day = F.coalesce(F.unix_date(F.to_date("order_date")), F.lit(-1)).cast("long")
-    table.merge(load_table(spark, "order_headers", orders_path, extra=[file_place()]).withColumn(BATCH, day))
+    table.merge(load_table(spark, "order_headers", orders_path, extra=[file_place()]).withColumn(BATCH, day), files_name(spark, orders_path))
     return table.current()
 
 
@@ -167,7 +175,7 @@ def line_items_upsert_merge(
     """Merge a line export into a table keyed by id, a batch per ``chunk_rows`` rows in file order."""
     table = UpsertTable(spark, target, SCHEMAS["order_line_items"])
     placed = row_number_in_export(load_table(spark, "order_line_items", lines_path, extra=[file_place()]))
-    table.merge(placed.withColumn(BATCH, F.floor(F.col("_number") / chunk_rows).cast("long")))
+    table.merge(placed.withColumn(BATCH, F.floor(F.col("_number") / chunk_rows).cast("long")), files_name(spark, lines_path))
     return table.current()
 
 
@@ -184,7 +192,7 @@ def orders_stream_upsert(
     table = UpsertTable(spark, target, SCHEMAS["order_headers"])
 
     def upsert(rows: DataFrame, number: int) -> None:
-        table.merge(rows.withColumn(BATCH, F.lit(number).cast("long")))
+        table.merge(rows.withColumn(BATCH, F.lit(number).cast("long")), f"batch {number}")
 
     written = F.lpad(F.unix_millis("_metadata.file_modification_time").cast("string"), 16, "0")
     query = (

@@ -196,12 +196,14 @@ def lines_with_orders(
 ) -> DataFrame:
     """Live lines joined to live orders in a window, carrying ``order_columns`` from the order.
 
-    Lines of unknown orders drop (inner join). The order side is filtered and de-duplicated before
-    the join, so only window orders are shuffled; Spark picks broadcast or sort-merge at run time
-    from the measured size of that side.
+    Lines of unknown orders drop (inner join). Lines meet their orders as they are exported and copies
+    go afterwards, so lines of other orders are never shuffled where the window's orders are few enough
+    for a broadcast, and else once, by order; the copies of a line then lie in one task already.
     """
     o = live_orders(orders, start, end, order_columns).select(
         F.col("id").alias("_oid"), *[F.col(c) for c in order_columns]
     )
-    lv = live_lines(lines, None if line_columns is None else ["order_id", *line_columns])
-    return lv.join(o, lv["order_id"] == o["_oid"], "inner").drop("_oid")
+    kept = live_rows(lines)
+    if line_columns is not None:
+        kept = kept.select("id", "order_id", *[c for c in line_columns if c not in ("id", "order_id")])
+    return kept.join(o, kept["order_id"] == o["_oid"], "inner").drop("_oid").distinct()

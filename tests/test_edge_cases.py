@@ -232,6 +232,22 @@ def test_sub_unit_loss_missed_by_old_filter(spark):
     assert one(pricing.negative_margin_sales(o, li, p)).gross_margin_value == -10.0
 
 
+def test_products_that_lose_money_with_several_companies(spark):
+    o = b.orders(spark, {"id": "o1", "company_id": "c1"}, {"id": "o2", "company_id": "c2"}, {"id": "o3", "company_id": "c2"}, {"id": "old", "company_id": "c3", "order_date": ts("2024-10-01 09:00:00")})
+    p = b.products(spark, ("p1", "Kale"), ("p2", "Beans"))
+    loss = {"quantity_received": 2, "selling_price": 10, "cogs": 50}
+    li = b.lines(
+        spark,
+        {"id": "a", "order_id": "o1"} | loss, {"id": "a", "order_id": "o1"} | loss,  # exported twice
+        {"id": "b", "order_id": "o2"} | loss, {"order_id": "o3", "quantity_received": None, "order_quantity": 1, "selling_price": None, "cogs": 5},
+        {"order_id": "o3", "quantity_received": 1, "selling_price": 9, "cogs": 5},  # no loss
+        {"order_id": "old"} | loss, {"order_id": "gone"} | loss,  # outside the window, unknown order
+        *[{"order_id": k, "product_unit_variant_id": "unknown"} | loss for k in ("o1", "o2")],
+        *[{"order_id": k, "product_unit_variant_id": "p2"} | loss for k in ("o2", "o3")],  # one company only
+    )
+    assert [tuple(r) for r in pricing.loss_by_product(o, li, p).collect()] == [("p1", "Kale", 2, 3, -65.0)]
+
+
 def test_pricing_has_no_end_date(spark):
     o = b.orders(spark, {"id": "late", "order_date": ts("2025-11-01 09:00:00")})
     p = b.products(spark, ("p1", "Onions"))

@@ -89,6 +89,17 @@ def test_next_export_adds_late_orders_and_replaces_changed_ones(spark, scratch,
     assert table.current().where("id = 'a'").first().status == "delivered"
 
 
+def test_change_that_is_taken_back_counts(spark, scratch):
+    target = f"{scratch}/orders"
+    for i, status in enumerate(["open", "disputed", "open"]):
+        path = export(spark, f"{scratch}/week-{i}", {"id": "a", "status": status, "order_date": DAY_1}, {"id": "b", "order_date": DAY_2})
+        assert {r.id: r.status for r in merge.orders_upsert_merge(spark, path, target).collect()} == {"a": status, "b": "delivered"}
+    lines = f"{scratch}/lines.parquet"
+    for cost in (5, 6, 5):
+        b.lines(spark, {"id": "x", "order_id": "a", "cogs": cost}).write.mode("overwrite").parquet(lines)
+        assert [r.cogs for r in merge.line_items_upsert_merge(spark, lines, f"{scratch}/lines").collect()] == [cost]
+
+
 def test_last_row_of_an_export_counts(spark, scratch):
     rows = [{"id": "a", "status": s, "order_date": DAY_1} for s in ("open", "packed", "delivered")]
     got = merge.orders_upsert_merge(spark, export(spark, f"{scratch}/export", *rows), f"{scratch}/orders")

@@ -50,3 +50,25 @@ def test_no_python_evaluation(spark, source, name):
 def test_lines_of_other_orders_drop_before_a_shuffle(spark, source, name):
     below = plan(getattr(jobs, name)(spark, source)).split("LeftSemi")[1].split("Scan parquet")[0]
     assert "Exchange" not in below
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["below_cost_sales", "negative_margin_sales", "loss_by_product", "price_consistency", "product_leaderboard", "product_monthly_performance"],
+)
+def test_lines_are_shuffled_by_order_alone(spark, source, name):
+    """Where nothing is small enough for a broadcast, lines go to their orders once and are summed from there."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(getattr(jobs, name)(spark, source))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = text[: text.index("order_line_items.parquet")].splitlines()
+    above = []
+    for line in reversed(lines):  # from the scan up to the first sum of the report, the nodes that hold the lines
+        if "partial_sum" in line or "partial_min" in line or "partial_count" in line:
+            break
+        above.append(line)
+    assert sum("Exchange hashpartitioning(order_id" in line for line in above) == 1
+    assert not any("Exchange hashpartitioning(product_unit" in line or "Exchange hashpartitioning(id" in line for line in above if "_oid" not in line)
