@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.functions.metrics import AS_OF
 from ledgerlens.operators import (
     approximate,
+    credit,
     customers,
     delivery,
     orders,
@@ -22,8 +23,10 @@ from ledgerlens.operators import (
     quality,
     receivables,
     review,
+    route_links,
 )
-from ledgerlens.sources.schemas import LINE_PURCHASE_COSTS, ORDER_DELIVERIES
+from ledgerlens.session import work_table
+from ledgerlens.sources.schemas import LINE_PURCHASE_COSTS, LOADING_SHEETS, ORDER_DELIVERIES
 from ledgerlens.sources.tables import load_table, load_tables, table_path
 
 
@@ -441,3 +444,18 @@ def collections_forecast_weekly(spark: SparkSession, source: str) -> DataFrame:
 def weekly_review_history(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return review.weekly_review_history(t.orders, t.lines)
+
+
+def orders_despite_credit_hold(spark: SparkSession, source: str) -> DataFrame:
+    return credit.orders_despite_credit_hold(_one(spark, source, "order_headers"))
+
+
+def route_links_from_sheets(spark: SparkSession, source: str) -> DataFrame:
+    """What each loading sheet entry matches; the links found are written as a new version of a table."""
+    from ledgerlens.plans.versions import new_version
+
+    orders_ = _one(spark, source, "order_headers")
+    sheets = load_table(spark, "loading_sheets", table_path(source, "loading_sheets"), schema=LOADING_SHEETS)
+    matches = work_table(route_links.match_sheets(sheets, orders_), "sheet-matches")
+    route_links.sheet_links(matches, orders_).write.parquet(new_version(_target(spark, "route_links", source)))
+    return matches

@@ -100,3 +100,14 @@ LINE_PURCHASE_COSTS = T.StructType(
         T.StructField("override_approved", T.BooleanType()),
     ]
 )
+
+#: Orders loaded on vans, with order numbers typed by hand. Kept beside the six tables, for linking orders to routes.
+LOADING_SHEETS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("route_id", T.StringType()),
+        T.StructField("company_id", T.StringType()),
+        T.StructField("load_date", T.DateType()),
+        T.StructField("order_number_typed", T.StringType()),
+    ]
+)

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "order_headers", "order_line_items", "companies", "products", "routes", "route_orders",
-    "order_deliveries", "line_purchase_costs",
+    "order_deliveries", "line_purchase_costs", "loading_sheets",
 ]
 
 
