@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.functions.metrics import AS_OF
 from ledgerlens.operators import (
     approximate,
+    certainty,
     credit,
     customers,
     delivery,
@@ -24,6 +25,7 @@ from ledgerlens.operators import (
     receivables,
     review,
     route_links,
+    service,
 )
 from ledgerlens.session import work_table
 from ledgerlens.sources.schemas import LINE_PURCHASE_COSTS, LOADING_SHEETS, ORDER_DELIVERIES
@@ -459,3 +461,20 @@ def route_links_from_sheets(spark: SparkSession, source: str) -> DataFrame:
     matches = work_table(route_links.match_sheets(sheets, orders_), "sheet-matches")
     route_links.sheet_links(matches, orders_).write.parquet(new_version(_target(spark, "route_links", source)))
     return matches
+
+
+def gap_confidence(spark: SparkSession, source: str) -> DataFrame:
+    return certainty.gap_confidence(_one(spark, source, "order_headers"))
+
+
+def service_change_points(spark: SparkSession, source: str) -> DataFrame:
+    return service.service_change_points(_one(spark, source, "order_headers"))
+
+
+def rolling_windows_approx(spark: SparkSession, source: str) -> DataFrame:
+    """Active companies and order values of recent spans of days, from daily summaries brought up to date."""
+    from ledgerlens.plans.summaries import DailySummaries, recent_windows
+
+    summaries = DailySummaries(spark, _target(spark, "daily_summaries", source))
+    summaries.update(_one(spark, source, "order_headers"))
+    return summaries.windows(recent_windows(spark))
