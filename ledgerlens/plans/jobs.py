@@ -17,8 +17,10 @@ from ledgerlens.operators import (
     credit,
     customers,
     delivery,
+    demand,
     orders,
     payments,
+    predictions,
     pricing,
     products,
     quality,
@@ -26,6 +28,7 @@ from ledgerlens.operators import (
     review,
     route_links,
     service,
+    statements,
 )
 from ledgerlens.session import work_table
 from ledgerlens.sources.schemas import LINE_PURCHASE_COSTS, LOADING_SHEETS, ORDER_DELIVERIES
@@ -478,3 +481,41 @@ def rolling_windows_approx(spark: SparkSession, source: str) -> DataFrame:
     summaries = DailySummaries(spark, _target(spark, "daily_summaries", source))
     summaries.update(_one(spark, source, "order_headers"))
     return summaries.windows(recent_windows(spark))
+
+
+def customer_statements_monthly(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return statements.customer_statements_monthly(t.orders, t.companies)
+
+
+def anonymised_extract(spark: SparkSession, source: str) -> DataFrame:
+    """A shared copy under the secret in the setting ``ledgerlens.extract.secret``; without it, under one that is forgotten."""
+    import secrets
+
+    from ledgerlens.plans import extract
+
+    secret = spark.conf.get("ledgerlens.extract.secret", None) or secrets.token_hex(32)
+    return extract.anonymised_extract(spark, _t(spark, source), _target(spark, "anonymised_extract", source), secret)
+
+
+# --- predictions ------------------------------------------------------------------------------
+
+
+def demand_forecast_weekly(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return demand.demand_forecast_weekly(t.orders, t.lines, t.products)
+
+
+def late_delivery_model(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return predictions.late_delivery_model(t.orders, t.route_orders, t.routes)
+
+
+def payment_delay_model(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return predictions.payment_delay_model(t.orders, t.companies)
+
+
+def payment_behaviour_clusters(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return predictions.payment_behaviour_clusters(t.orders, t.companies)
