@@ -217,8 +217,8 @@ def added(vocab: Vocabularies, x: dict, y: dict) -> dict:
     return total(closed) | {"same": x["same"] and y["same"], "cut": x["cut"] or y["cut"]} | edges
 
 
-def ranges(text: str) -> Iterator[tuple[int, str, int, int]]:
-    """Byte ranges of a long text: number, the text around it, and where it starts and ends in a space and that.
+def ranges(text: str, most: int) -> Iterator[tuple[int, str, int, int]]:
+    """Ranges of ``most`` bytes of a long text: number, the text around it, and where it starts and ends in a space and that.
 
     No token of either vocabulary crosses from one visible ASCII character over a single space to the next, so
     the text around a range reaches from such a space to another. Ranges within a longer stretch without one
@@ -228,9 +228,9 @@ def ranges(text: str) -> Iterator[tuple[int, str, int, int]]:
     raw = np.frombuffer(data, np.uint8)
     seen = (raw > 32) & (raw < 127)
     spaces = np.concatenate([[0], np.flatnonzero((raw[1:-1] == 32) & seen[:-2] & seen[2:]) + 1, [len(raw)]])
-    edges = np.arange(RANGE_BYTES, len(raw), RANGE_BYTES)
+    edges = np.arange(most, len(raw), most)
     before, after = np.searchsorted(spaces, edges, side="right") - 1, np.searchsorted(spaces, edges)
-    near = spaces[after] - spaces[before] < RANGE_BYTES
+    near = spaces[after] - spaces[before] < most
     edges, before, after = edges[near], spaces[before[near]], spaces[after[near]]
     for i, (a, b, start, end) in enumerate(
         zip([0, *edges], [*edges, len(raw)], [0, *before], [*after, len(raw)], strict=True)
@@ -238,7 +238,7 @@ def ranges(text: str) -> Iterator[tuple[int, str, int, int]]:
         yield i, data[start + 1 : end].decode(), int(a - start), int(b - start)
 
 
-def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
+def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The groups that two vocabularies cut each text into, one row per row of ``docs``.
 
     A space comes before every text. Returns ``doc_id``; ``n_a``, ``n_b``, ``n_groups`` and ``n_links``: tokens,
@@ -246,7 +246,7 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     ``A id * size of B + B id``, and how often it is linked; ``groups``: the ids, written as
     ``a1,a2|b1;a3|b2,b3``. Null and empty texts, and texts that the tokens of either vocabulary don't write
     byte for byte, have no tokens. Repeated rows and ids are rows like any other. No other column is read.
-    Both files must be readable on every executor.
+    Both files must be readable on every executor. Texts over ``range_bytes`` are shared among tasks.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     part = f"row long, doc_id {kind}, number int"
@@ -264,7 +264,7 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     def parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch["text"]):
-                number, around, low, high = zip(*ranges(text.as_py()), strict=True)
+                number, around, low, high = zip(*ranges(text.as_py(), range_bytes), strict=True)
                 same = pa.array([i] * len(number))
                 columns = [batch["row"].take(same), batch["doc_id"].take(same), pa.array(number, pa.int32()), pa.array(around), pa.array(low), pa.array(high)]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "number", "text", "low", "high"])
@@ -285,10 +285,10 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
         F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     size = F.octet_length("text").cast("long") + 1
-    short = texts.where(size <= RANGE_BYTES).select(
+    short = texts.where(size <= range_bytes).select(
         "row", "doc_id", F.lit(0).alias("number"), "text", F.lit(0).cast("long").alias("low"), size.alias("high")
     )
-    long = texts.where(size > RANGE_BYTES).mapInArrow(parted, f"{part}, text string, low long, high long")
+    long = texts.where(size > range_bytes).mapInArrow(parted, f"{part}, text string, low long, high long")
     schema = f"{part}, {STATS}, {OPEN}"
     found = work_table(long.repartition("row", "number").mapInArrow(aligned, schema), "fragments")
     last = found.agg(F.max("number")).first()[0]
@@ -306,7 +306,7 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     )
 
 
-def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
+def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """How common each text's links are among all texts, one row per row of ``docs``.
 
     The count of a pair of ids is the number of rows in which it is linked. To ``doc_id``, ``n_a``, ``n_b``,
@@ -315,7 +315,7 @@ def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     """
     size_b = sentencepiece.SentencePieceProcessor(model_file=piece_file).get_piece_size()
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    texts = align_texts(docs, byte_level_file, piece_file).select(
+    texts = align_texts(docs, byte_level_file, piece_file, range_bytes).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"
     )
     texts = work_table(texts, "alignments")

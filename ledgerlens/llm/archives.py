@@ -5,7 +5,7 @@ A record's parts and the records themselves are separated by the same two line e
 source needs to know. A page whose payload equals another's is written as a revisit of it.
 
 The reader streams each archive line by line and gives a record as rows of its id and chunk number. Each
-chunk carries the payload's digest so far, so that no record is ever held whole.
+chunk carries the payload's digest so far, so that a record is never held whole, only its longest line.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Non
         F.when(again, F.concat(F.lit("WARC-Refers-To: "), page_urn("original"))),
         F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("about:blank")), "[\r\n]+", " ")),
-        F.date_format(F.current_timestamp(), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.concat(F.lit("X-Payload-Length: "), F.col("n")),
         F.lit("Content-Type: application/http; msgtype=response"),

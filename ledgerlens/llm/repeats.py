@@ -29,10 +29,19 @@ FLUSH = 1 << 19
 HOT = 20_000
 WINDOW_ROWS = 1 << 16
 _LOW = np.uint64(0xFFFFFF)
+LONGEST = 1 << 24  # bytes whose anchors are looked for together; their places fit in the bits of ``_LOW``
 
 
 def contexts(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The contexts of a block: hash of the anchor, hash of the context, first and last window, anchor."""
+    if len(data) > LONGEST:  # one very long text: parts that share no window; contexts cut in two are compared like any others
+        step = LONGEST - length + 1
+        parts = []
+        for begin in range(0, len(data) - length + 1, step):
+            part = data[begin : begin + LONGEST]
+            hashes, whole, *places = contexts(part, np.array([0, len(part)]), length)
+            parts.append((hashes, whole, *(p + begin for p in places)))
+        return tuple(np.concatenate(c) for c in zip(*parts, strict=True))
     span = length - ANCHOR + 1
     n = len(data) - length + 1
     if n <= 0:
@@ -42,9 +51,7 @@ def contexts(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     np.cumsum(tb._BYTE[data] * up[: len(data)], out=sums[1:])
     starts = len(data) - ANCHOR + 1
     hashes = tb.mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * down[:starts])
-    wide = len(data) > int(_LOW)  # one very long text
-    low = np.uint64(0xFFFFFFFF) if wide else _LOW
-    ranked = np.concatenate([(hashes & ~low) | np.arange(starts, dtype=np.uint64), np.full(-starts % span, 2**64 - 1, np.uint64)]).reshape(-1, span)
+    ranked = np.concatenate([(hashes & ~_LOW) | np.arange(starts, dtype=np.uint64), np.full(-starts % span, 2**64 - 1, np.uint64)]).reshape(-1, span)
     ahead = np.minimum.accumulate(ranked, axis=1).ravel()
     behind = np.minimum.accumulate(ranked[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(behind[:n], ahead[span - 1 : span - 1 + n])
@@ -56,7 +63,7 @@ def contexts(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     new = np.append(True, (least[1:] != least[:-1]) | (window[1:] != window[:-1] + 1))
     first = window[new]
     last = window[np.append(np.flatnonzero(new)[1:] - 1, len(window) - 1)]
-    anchor = (least[new] & low).astype(np.int64)
+    anchor = (least[new] & _LOW).astype(np.int64)
     end = last + length
     shape = ((end - first) * 1024 + anchor - first).astype(np.uint64)
     return hashes[anchor], tb.mixed((sums[end] - sums[first]) * down[first] + shape * np.uint64(0x9E3779B97F4A7C15)), first, last, anchor

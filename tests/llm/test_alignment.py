@@ -76,12 +76,11 @@ def expected(docs, files):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("range_bytes", [1 << 16, 40])
-def test_equals_plain_alignment(spark, files, monkeypatch, range_bytes):
-    monkeypatch.setattr(alignment, "RANGE_BYTES", range_bytes)
+@pytest.mark.parametrize("range_bytes", [1 << 16, 40, 300])
+def test_equals_plain_alignment(spark, files, range_bytes):
     docs = list(enumerate(TEXTS)) + [(None, "a cat"), (None, "a cat")]
     frame = spark.createDataFrame([(i, t, "x", 1) for i, t in docs], "doc_id long, text string, groups string, row int")
-    assert sorted(map(tuple, alignment.link_counts(frame, *files).collect()), key=str) == expected(docs, files)
+    assert sorted(map(tuple, alignment.link_counts(frame, *files, range_bytes).collect()), key=str) == expected(docs, files)
 
 
 def test_shuffled_counts_and_real_texts(spark, data_root, files, monkeypatch):
@@ -94,3 +93,10 @@ def test_shuffled_counts_and_real_texts(spark, data_root, files, monkeypatch):
 
 def test_no_rows(spark, files):
     assert alignment.link_counts(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
+
+
+def test_ranges_of_a_text_over_a_mebibyte(spark, files):
+    text = "It's a long, long text; é 日本 1234. " * 40_000
+    docs = spark.createDataFrame([(1, text), (2, text[:-1])], "doc_id long, text string")
+    whole, parts = (sorted(map(tuple, alignment.link_counts(docs, *files, n).collect())) for n in (1 << 24, 1 << 16))
+    assert whole == parts and whole[0][1] > 400_000

@@ -1,4 +1,5 @@
 import base64
+import datetime as dt
 import gzip
 import hashlib
 from pathlib import Path
@@ -50,3 +51,15 @@ def test_no_pages_and_repeated_ones(spark, scratch):
     assert read_archives(spark, f"{scratch}/a").collect() == []
     write_archives(spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (None, "b", "x")], "page_id long, url string, html string"), f"{scratch}/b")
     assert sorted((r.page_id or 0, r.record_type, r.refers_to) for r in page_records(read_archives(spark, f"{scratch}/b")).collect()) == [(0, "revisit", 1), (1, "response", None), (1, "response", None)]
+
+
+def test_dates_are_in_utc(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        write_archives(spark.createDataFrame(ROWS[:1], "page_id long, url string, html string"), f"{scratch}/a")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = b"".join(gzip.decompress(p.read_bytes()) for p in Path(f"{scratch}/a").glob("*.gz")).decode()
+    written = dt.datetime.fromisoformat(text.split("WARC-Date: ")[1].split("\r\n")[0])
+    assert abs(dt.datetime.now(dt.UTC) - written) < dt.timedelta(minutes=10)

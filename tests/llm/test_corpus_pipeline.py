@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerlens.llm.jobs import table
 
@@ -30,5 +32,7 @@ def test_near_copies_with_shared_or_missing_ids(spark):
         return " ".join(f"{name}{i}" for i in range(60)) + end
 
     rows = [(1, text("a")), (2, text("a", " x")), (2, text("b")), (3, text("c")), (3, text("c", " x")), (None, text("d")), (None, text("d", " x")), (None, text("e")), (4, text("e", " x"))]
-    kept = corpus_pipeline.dissimilar_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"row_key": F.lit("own"), "row": F.lit(7)})
+    kept = corpus_pipeline.dissimilar_texts(spark, docs, "").collect()
+    assert {(r.row_key, r.row) for r in kept} == {("own", 7)}
     assert sorted((r.text[0], r.doc_id or 0) for r in kept) == [("a", 1), ("b", 2), ("c", 3), ("d", 0), ("e", 4)]

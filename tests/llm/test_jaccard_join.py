@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from ledgerlens.llm import textblocks as tb
 from ledgerlens.llm.jaccard_join import near_duplicates
 
 SCHEMA = "doc_id long, text string, n_shingles string, set_key string"
@@ -69,3 +71,9 @@ def test_large_families_are_dealt_out_in_blocks(spark, monkeypatch):
     rows = [(n, " ".join(edited(rng, base, rng.randrange(8)))) for n in range(80)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute(rows, 4, 85)
+
+
+def test_long_words_that_mirror_each_other_differ():
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    data = np.frombuffer((word + " " + word.translate(str.maketrans("ab", "ba"))).encode(), np.uint8)
+    assert len(set(tb.word_hashes(data, *tb.word_bounds(data, np.array([0, len(data)]))[:2]).tolist())) == 2

@@ -73,3 +73,12 @@ def test_a_passage_of_very_many_texts_is_not_gathered(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in without_repeats(docs).collect()}
     assert found == dict(enumerate(brute(texts, 200)))
+
+
+def test_passages_of_a_text_over_16_mebibytes(spark):
+    rng = random.Random(9)
+    passage = invented(rng, 80)
+    letters = bytes(rng.randbytes(17 << 20)).translate(bytes(97 + b % 26 for b in range(256))).decode()
+    docs = spark.createDataFrame([(1, letters + passage), (2, "short " + passage)], "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in without_repeats(docs, with_text=False).collect()}
+    assert found == dict.fromkeys((1, 2), len(passage.encode()))
