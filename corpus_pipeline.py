@@ -35,13 +35,13 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Ids may repeat or be missing. Texts are distinct by now, so a hash of id and text stands for a row.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     found = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
     groups = work_table(found.select(F.col("doc_id").alias("row_key"), "component_id"), "near-groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
     stay = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first["row_key"].alias("row_key"))
     copies = work_table(groups.join(stay.select("row_key"), "row_key", "left_anti").select("row_key"), "near-copies")
-    return keyed.join(small_or_shuffled(copies), "row_key", "left_anti").select(docs.columns)
+    return keyed.join(small_or_shuffled(copies), "row_key", "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
