@@ -7,13 +7,14 @@ of shingles is partitioned into more than ``k`` parts: linked sets then agree in
 Each set gives a signature per part (small sets: per two parts), and linked sets share one.
 
 Copies of a set count once. The sets that share a signature meet in the family of the least of them,
-where exact intersections decide; a family too large for one task is dealt out in blocks, every two
-of which meet.
+where exact intersections decide. A family too large for one task is dealt out in blocks, and each block meets
+only the family's head and a few other members. As near copies of one text link with some of these, most of the
+family is connected by then; only the sets that are not yet connected with the head still meet all blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -28,6 +29,7 @@ from ledgerlens.session import work_table
 PAIRED_PARTS = 3  # up to this many differences, signatures take two parts each
 FLUSH = 1 << 20
 FAMILY_SHINGLES = 4_000_000
+PIVOTS = 8  # members of a large family that every block meets, about
 
 
 def bands(percent: int, largest: int) -> np.ndarray:
@@ -117,6 +119,8 @@ def _signed(words: int, percent: int, buckets: int):
 
     def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
         pairs = np.concatenate(parts)
+        pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+        pairs = pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))]  # copies of a text come once
         bucket = ((pairs[:, 0] >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         pairs, bucket = pairs[order], bucket[order]
@@ -258,6 +262,53 @@ def _linked(percent: int):
     return run
 
 
+def set_links(texts: DataFrame, cells: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a`` and ``b`` among the sets that ``cells`` (``first_id``, ``set_key``, ``head``, ``i``, ``j``) brings together."""
+    asked = work_table(cells.groupBy("first_id", "set_key").agg(F.collect_list(F.struct("head", "i", "j")).alias("cells")), "asked")
+    return (
+        texts.join(small_or_shuffled(asked.withColumnRenamed("first_id", "doc_id")), "doc_id")
+        .mapInArrow(_shipped(words), "set_key long, shingles binary, cells array<struct<head:long,i:int,j:int>>")
+        .select("set_key", "shingles", F.inline("cells"))
+        .repartition("head", "i", "j").sortWithinPartitions("head", "i", "j", "set_key")
+        .mapInArrow(_linked(percent), "a long, b long")
+    )
+
+
+def dealt(members: DataFrame, name: str) -> DataFrame:
+    """Large families with the number of blocks that their ``members`` fill, ``name``, and of members, ``n``."""
+    weights = members.groupBy("head").agg(F.sum("size").alias("weight"), F.count("*").alias("n"))
+    return weights.select("head", F.ceil(F.col("weight") / (FAMILY_SHINGLES // 2)).cast("int").alias(name), "n", "weight")
+
+
+def family_links(members: DataFrame, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect all members of each family that any links between them connect.
+
+    ``members`` has ``head``, ``set_key``, ``first_id`` and ``size``; ``links`` compares what shares a cell.
+    """
+    large = work_table(dealt(members, "blocks").where(F.col("weight") > FAMILY_SHINGLES).drop("weight"), "large-families")
+    placed = join_hot(members, large, "head", "set_key")
+    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    pivot = (F.col("set_key") == F.col("head")) | (F.pmod(F.xxhash64("head", "set_key"), F.col("n")) < PIVOTS)
+    first = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).when(pivot, every).otherwise(F.array(block))
+    found = links(placed.withColumn("i", F.explode(first)).withColumn("j", F.lit(-1)))
+    if large.isEmpty():
+        return found
+    found = work_table(found, "family-links")
+    roots = connected(found, "a", "b").withColumnRenamed("node", "set_key")
+    rooted = work_table(placed.where("blocks is not null").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key")), "large-members")
+    main = rooted.where("set_key = head").select("head", F.col("root").alias("main"))
+    rest = work_table(join_hot(rooted, main, "head", "set_key", "inner").where("root <> main").drop("root", "main", "n"), "unconnected")
+    if rest.isEmpty():
+        return found
+    parts = dealt(rest, "parts").select("head", "parts")
+    part = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
+    asking = join_hot(rest, parts, "head", "set_key", "inner").withColumn("j", part).withColumn("i", F.explode(every))
+    all_ = join_hot(rooted, parts, "head", "set_key", "inner").withColumn("i", block).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    columns = ["first_id", "set_key", "head", "i", "j"]
+    return found.unionByName(links(asking.select(columns).unionByName(all_.select(columns)).distinct()))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose shingle sets link, directly or by way of others.
 
@@ -289,30 +340,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     members = pairs.unionByName(pairs.select("head", F.col("head").alias("set_key")).distinct())
     members = members.join(sets.select("set_key", "first_id", "size"), "set_key")
-    weights = members.groupBy("head").agg(F.sum("size").alias("weight")).where(F.col("weight") > FAMILY_SHINGLES)
-    blocks = weights.select("head", F.ceil(F.col("weight") / (FAMILY_SHINGLES // 2)).cast("int").alias("n"))
-    block = F.pmod(F.xxhash64("set_key"), F.col("n")).cast("int")
-    cells = join_hot(members, blocks, "head", "set_key").withColumn(
-        "cell",
-        F.explode(
-            F.when(F.col("n").isNull(), F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
-                F.transform(
-                    F.sequence(F.lit(0), F.col("n") - 1),
-                    lambda x: F.struct(F.least(x, block).alias("i"), F.greatest(x, block).alias("j")),
-                )
-            )
-        ),
-    )
-    asked = work_table(
-        cells.groupBy("first_id", "set_key").agg(F.collect_list(F.struct("head", "cell.i", "cell.j")).alias("cells")), "asked"
-    )
-    found = (
-        texts.join(small_or_shuffled(asked.withColumnRenamed("first_id", "doc_id")), "doc_id")
-        .mapInArrow(_shipped(words), "set_key long, shingles binary, cells array<struct<head:long,i:int,j:int>>")
-        .select("set_key", "shingles", F.inline("cells"))
-        .repartition("head", "i", "j").sortWithinPartitions("head", "i", "j", "set_key")
-        .mapInArrow(_linked(percent), "a long, b long")
-    )
+    found = family_links(members, lambda cells: set_links(texts, cells, words, percent))
     roots = connected(found, "a", "b")
     grouped = (
         sets.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")

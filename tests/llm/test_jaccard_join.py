@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from ledgerlens.llm import jaccard_join
 from ledgerlens.llm import textblocks as tb
 from ledgerlens.llm.jaccard_join import near_duplicates
 
@@ -73,6 +74,25 @@ def test_large_families_are_dealt_out_in_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute(rows, 4, 85)
 
 
+def test_work_grows_with_the_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FAMILY_SHINGLES", 4000)
+    links, sent = jaccard_join.set_links, []
+
+    def counted(texts, cells, *more):
+        sent[-1] += cells.count()
+        return links(texts, cells, *more)
+
+    monkeypatch.setattr(jaccard_join, "set_links", counted)
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(100)]
+    for copies in (150, 600):
+        sent.append(0)
+        rows = [(n, " ".join(edited(rng, base, rng.randrange(1, 4)))) for n in range(copies)]
+        found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+        assert {r.doc_id: r.component_id for r in found.collect()} == {i: root for i, (_, root) in brute(rows, 4, 85).items()}
+    assert sent[1] < 1.5 * 4 * sent[0], sent
+
+
 def test_long_words_that_mirror_each_other_differ():
     word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
     data = np.frombuffer((word + " " + word.translate(str.maketrans("ab", "ba"))).encode(), np.uint8)
