@@ -61,17 +61,16 @@ def approx_quantiles(
 
     Pass one builds a quantile sketch per group and reads two candidates per quantile. Pass two
     counts, per group, the values at or below each candidate, in one aggregate whose state is a
-    handful of counters. The candidates table has one row per group; the join carries no broadcast
-    hint, so adaptive execution broadcasts it only when its measured size is under the broadcast
-    threshold (a few months are) and otherwise shuffles both sides on the group key. Without a
-    group the candidates are scalar subqueries.
+    handful of counters. ``group`` must have few values, such as months: the candidates, one row per
+    group, go to every task, so no value is shuffled to its group. Without a group the candidates are
+    scalar subqueries.
     """
     keys = [group] if group else []
     cand = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), _candidate_quantiles(F.col(value), qs).alias("_c")
     )
     if group:
-        joined = df.select(group, value).join(cand, group)
+        joined = df.select(group, value).join(F.broadcast(cand), group)
         counts = [
             F.count_if(F.col(value) <= F.col("_c")[i]).alias(f"_k{i}")
             for i in range(2 * len(qs))
