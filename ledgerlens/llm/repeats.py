@@ -8,6 +8,10 @@ equal anchors are sorted; a stack scan of their common prefixes walks the interv
 whose members extend differently to the left gives the maximal repeats through that anchor, with all
 their occurrences. An anchor met in very many contexts is not sorted by one task: there each window is
 counted by itself, and counts add up before they are brought together.
+
+A passage that half of all texts share has its anchors in half of all texts. So each task first settles what its own
+texts tell: of contexts that it meets again and again it passes on one, and an anchor crowded with different contexts
+is only announced.
 """
 
 from __future__ import annotations
@@ -27,8 +31,11 @@ from ledgerlens.session import work_table
 ANCHOR = 48
 FLUSH = 1 << 19
 HOT = 20_000
+CROWD = 64  # different contexts of an anchor among ``FLUSH`` records from which on its windows are counted
 WINDOW_ROWS = 1 << 16
 _LOW = np.uint64(0xFFFFFF)
+STATE = np.uint64(60)  # a record's place has its state in these bits and those above:
+OPEN, REPEATS, COUNTED, COUNTED_REPEAT, CROWDED = (np.uint64(i) for i in range(5))
 LONGEST = 1 << 24  # bytes whose anchors are looked for together; their places fit in the bits of ``_LOW``
 
 
@@ -69,8 +76,38 @@ def contexts(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     return hashes[anchor], tb.mixed((sums[end] - sums[first]) * down[first] + shape * np.uint64(0x9E3779B97F4A7C15)), first, last, anchor
 
 
-def _anchored(length: int, buckets: int):
-    """Rows of (bucket, packed records): anchor hash, context hash, text key, place; copies come once."""
+def grouped(records: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Records sorted by anchor and context, and of each: whether it is the first of its context, whether its
+    context came again, how many contexts its anchor has, and whether it is the first of its anchor."""
+    records = records[np.lexsort((records[:, 1], records[:, 0]))]
+    new_anchor = np.append(True, records[1:, 0] != records[:-1, 0])[: len(records)]
+    new = new_anchor | np.append(True, records[1:, 1] != records[:-1, 1])[: len(records)]
+    context, anchor = np.cumsum(new) - 1, np.cumsum(new_anchor) - 1
+    again = np.bincount(context, 1 + (records[:, 3] & np.uint64(1)).astype(np.float64))[context] > 1
+    return records, new, again, np.bincount(anchor, new)[anchor], new_anchor
+
+
+def settled(records: np.ndarray, crowd: int) -> np.ndarray:
+    """Records with the state that they alone can tell.
+
+    Of a context that comes again one record stays open, marked as copied. No record of an anchor with more than
+    ``crowd`` contexts does; another record announces the anchor, so that its windows are counted everywhere.
+    """
+    records, new, again, kinds, new_anchor = grouped(records)
+    crowded = kinds > crowd
+    state = np.where(again & ~new, REPEATS, np.where(crowded, np.where(again, COUNTED_REPEAT, COUNTED), OPEN))
+    announced = records[new_anchor & crowded]
+    announced[:, 1:] = 0
+    announced[:, 3] = CROWDED << STATE
+    records[:, 3] |= state << STATE | (again & new).astype(np.uint64)
+    return np.concatenate([records, announced])
+
+
+def _anchored(length: int, buckets: int, crowd: int):
+    """Rows of (bucket, packed records): anchor hash, context hash, text key, place; copies come once.
+
+    Open records have their anchor's bucket, settled ones that of their text.
+    """
 
     def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
         records = np.concatenate(parts)
@@ -80,7 +117,10 @@ def _anchored(length: int, buckets: int):
         copied = np.append(same, False)[new]
         records = records[new]
         records[copied, 3] |= np.uint64(1)  # the text came again, so all of it repeats
-        bucket = ((records[:, 0] >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
+        records = settled(records, crowd)
+        state = records[:, 3] >> STATE
+        dealt_by = np.where((state == OPEN) | (state == CROWDED), records[:, 0], records[:, 2])
+        bucket = ((dealt_by >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         records, bucket = records[order], bucket[order]
         edges = np.flatnonzero(np.diff(bucket, prepend=-1))
@@ -115,22 +155,21 @@ def _sorted_out(hot: int):
 
     def met(parts: list[bytes]) -> pa.RecordBatch:
         records = np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 4)
-        records = records[np.lexsort((records[:, 1], records[:, 0]))]
-        hashes, whole = records[:, 0], records[:, 1]
-        new_anchor = np.append(True, hashes[1:] != hashes[:-1])
-        new = new_anchor | np.append(True, whole[1:] != whole[:-1])
-        context = np.cumsum(new) - 1
-        times = np.bincount(context, 1 + (records[:, 3] & np.uint64(1)).astype(np.float64))[context]
-        anchor = np.cumsum(new_anchor) - 1
-        kinds = np.bincount(anchor, new)[anchor]
-        whole_too = times > 1
-        ask = np.where(whole_too, 0, np.where(kinds > hot, 2, 1))
-        also = whole_too & new & (kinds > 1)
-        ask[also] = np.where(kinds[also] > hot, 2, 1)
-        keep = whole_too | (kinds > 1)
+        state = records[:, 3] >> STATE
+        done, crowds = records[(state != OPEN) & (state != CROWDED)], records[state == CROWDED, 0]
+        known = done[:, 3] >> STATE
+        records, new, again, kinds, _ = grouped(records[state == OPEN])
+        crowded = np.isin(records[:, 0], crowds)
+        others = (kinds > 1) | crowded
+        count = (kinds > hot) | crowded
+        ask = np.where(again & ~(new & others), 0, np.where(count, 2, 1))
+        keep = again | others
+        records = np.concatenate([records[keep], done])
+        ask = np.concatenate([ask[keep], np.where(known == REPEATS, 0, 2)])
+        whole = np.concatenate([again[keep], known != COUNTED])
+        place = records[:, 3] & ((np.uint64(1) << STATE) - np.uint64(2))
         return pa.RecordBatch.from_arrays(
-            [pa.array(records[keep, 2].view(np.int64)), pa.array((records[keep, 3] & ~np.uint64(1)).view(np.int64)), pa.array(hashes[keep].view(np.int64)),
-             pa.array(ask[keep].astype(np.int32)), pa.array(whole_too[keep])],
+            [pa.array(records[:, 2].view(np.int64)), pa.array(place.view(np.int64)), pa.array(records[:, 0].view(np.int64)), pa.array(ask.astype(np.int32)), pa.array(whole)],
             ["text_key", "place", "anchor", "ask", "whole"],
         )
 
@@ -241,10 +280,7 @@ def _windows(length: int):
 
 def counted(windows: DataFrame, length: int) -> DataFrame:
     """The spans of windows that start at two places or more, but for those known to repeat."""
-    place = F.xxhash64("text_key", "first")
-    twice = work_table(
-        windows.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("window"), "repeated-windows"
-    )
+    twice = work_table(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "repeated-windows")
     small, open_ = small_or_shuffled(twice), windows.where("not known")
     found = open_.join(small, "window") if small is not twice else join_hot(open_, twice, "window", "text_key", "inner")
     return found.select("text_key", "first", (F.col("first") + length).alias("end"))
@@ -356,7 +392,7 @@ def without_repeats(docs: DataFrame, length: int = 200, with_text: bool = True)
     long = texts.where(F.octet_length("text") >= length)
     buckets = min(1 << 16, max(64, docs.count() // 1000))
     met = (
-        long.select("text_key", "text").mapInArrow(_anchored(length, buckets), "bucket int, records binary")
+        long.select("text_key", "text").mapInArrow(_anchored(length, buckets, CROWD), "bucket int, records binary")
         .repartition("bucket").sortWithinPartitions("bucket")
         .mapInArrow(_sorted_out(HOT), "text_key long, place long, anchor long, ask int, whole boolean")
     )

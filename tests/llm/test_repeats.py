@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,9 +31,10 @@ def invented(rng, n):
     return " ".join("".join(rng.choices("abcdeé", k=rng.randrange(1, 9))) for _ in range(n))
 
 
-@pytest.mark.parametrize("hot", [20_000, 3])
-def test_same_bytes_as_all_strings(spark, monkeypatch, hot):
+@pytest.mark.parametrize(("hot", "crowd"), [(20_000, 64), (3, 64), (20_000, 2), (3, 5)])
+def test_same_bytes_as_all_strings(spark, monkeypatch, hot, crowd):
     monkeypatch.setattr(repeats, "HOT", hot)
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rng = random.Random(4)
     shared = [invented(rng, n) for n in (20, 34, 40, 45, 60, 300)]
     texts = [None, "", "x" * 199, "x" * 200, "x" * 201, "ab" * 300, "And " * 80 + "is " * 90]
@@ -75,6 +77,27 @@ def test_a_passage_of_very_many_texts_is_not_gathered(spark, monkeypatch):
     assert found == dict(enumerate(brute(texts, 200)))
 
 
+def test_tasks_pass_on_little_of_a_common_passage():
+    """Half of all texts have the same passage; its anchors make up a small part of what is left open."""
+    rng = random.Random(6)
+    passage = invented(rng, 200)
+    texts = [invented(rng, 60) + passage * (i % 2) + invented(rng, 60) for i in range(1000)]
+    found = []
+    for key, text in enumerate(texts):
+        data = np.frombuffer(text.encode(), np.uint8)
+        hashes, whole, first, last, anchor = repeats.contexts(data, np.array([0, len(data)]), 200)
+        place = (first << 21 | (last - first) << 11 | (anchor - first) << 1).astype(np.uint64)
+        found.append(np.stack([hashes, whole, np.full(len(hashes), key, np.uint64), place], axis=1))
+    records = np.concatenate(found)
+    before = np.unique(records[:, 0], return_counts=True)[1]
+    after = repeats.settled(records, 64)
+    state = after[:, 3] >> repeats.STATE
+    sent = np.unique(after[(state == repeats.OPEN) | (state == repeats.CROWDED), 0], return_counts=True)[1]
+    assert before.max() >= 500 and sent.max() <= 64
+    assert len(after) - (state == repeats.CROWDED).sum() == len(records)
+    assert all(len(part) == 0 for part in repeats.grouped(records[:0]))
+
+
 def test_passages_of_a_text_over_16_mebibytes(spark):
     rng = random.Random(9)
     passage = invented(rng, 80)
