@@ -6,6 +6,8 @@ source needs to know. A page whose payload equals another's is written as a revi
 
 The reader streams each archive line by line and gives a record as rows of its id and chunk number. Each
 chunk carries the payload's digest so far, so that a record is never held whole, only its longest line.
+Payloads above a mebibyte are written in segments, each a record of its own, as the format provides for. So
+no line of an archive written here is longer than that, and the reader gives the segments as one record again.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from ledgerlens.llm.tables import join_hot
 BREAK = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 CHUNK_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 20
 CHUNKS = (
     "record_id string, record_type string, refers_to string, target_uri string, payload_bytes long, "
     "payload_digest string, chunk_no int, digest_so_far string, last boolean, data binary"
@@ -48,6 +51,50 @@ def page_of(column: str) -> Column:
     return F.expr(f"try_cast(regexp_extract({column}, '<urn:page:(-?[0-9]+)>', 1) as long)")
 
 
+def segments(text: Column) -> Column:
+    """A text cut after every ``SEGMENT_BYTES`` of its bytes in UTF-8; one part at least."""
+    cut = F.transform(
+        F.sequence(F.lit(0), ((F.octet_length(text) - 1) / SEGMENT_BYTES).cast("int")),
+        lambda i: F.substring(text.cast("binary"), i * SEGMENT_BYTES + 1, F.lit(SEGMENT_BYTES)).cast("string"),
+    )
+    return F.when(F.octet_length(text) > SEGMENT_BYTES, cut).otherwise(F.array(text))
+
+
+def record(i: Column, part: Column) -> Column:
+    """The record of a page's segment ``i``, counted from 0: the page's own one or one that continues it."""
+    again, size = F.col("again"), F.col("size")
+    parted, start, end = size > SEGMENT_BYTES, i == 0, (i + 1) * SEGMENT_BYTES >= size
+    date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'")
+    number = F.when(parted, F.concat(F.lit("WARC-Segment-Number: "), i + 1))
+    page = F.concat_ws(
+        "\r\n",
+        F.lit("WARC/1.0"),
+        F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
+        F.concat(F.lit("WARC-Record-ID: "), page_urn("page_id")),
+        F.when(again, F.concat(F.lit("WARC-Refers-To: "), page_urn("original"))),
+        F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
+        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("about:blank")), "[\r\n]+", " ")),
+        date,
+        number,
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
+        F.concat(F.lit("X-Payload-Length: "), F.col("n")),
+        F.lit("Content-Type: application/http; msgtype=response"),
+        F.concat(F.lit("Content-Length: "), F.lit(len(HTTP + BREAK)) + F.octet_length(part)),
+    )
+    more = F.concat_ws(
+        "\r\n",
+        F.lit("WARC/1.0"),
+        F.lit("WARC-Type: continuation"),
+        F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), F.uuid(), F.lit(">")),
+        F.concat(F.lit("WARC-Segment-Origin-ID: "), page_urn("page_id")),
+        date,
+        number,
+        F.when(end, F.concat(F.lit("WARC-Segment-Total-Length: "), F.lit(len(HTTP + BREAK)) + size)),
+        F.concat(F.lit("Content-Length: "), F.octet_length(part)),
+    )
+    return F.when(start, F.concat_ws(BREAK, page, F.lit(HTTP), part)).otherwise(F.concat_ws(BREAK, more, part))
+
+
 def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to gzip archives in ``folder``.
 
@@ -62,24 +109,12 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Non
         .where("copies > 1").select("digest", "original")
     )
     again = F.coalesce(F.col("original") != F.col("page_id"), F.col("original").isNotNull())
-    head = F.concat_ws(
-        "\r\n",
-        F.lit("WARC/1.0"),
-        F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: "), page_urn("page_id")),
-        F.when(again, F.concat(F.lit("WARC-Refers-To: "), page_urn("original"))),
-        F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
-        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("about:blank")), "[\r\n]+", " ")),
-        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
-        F.concat(F.lit("X-Payload-Length: "), F.col("n")),
-        F.lit("Content-Type: application/http; msgtype=response"),
-        F.concat(F.lit("Content-Length: "), F.lit(len(HTTP + BREAK)) + F.when(again, 0).otherwise(F.col("n"))),
-    )
-    records = join_hot(rows, first, "digest", "page_id").select(
-        F.concat_ws(BREAK, head, F.lit(HTTP), F.when(again, "").otherwise(F.col("html"))).alias("value")
+    body = F.when(again, "").otherwise(F.col("html"))
+    joined = join_hot(rows, first, "digest", "page_id").select(
+        "page_id", "url", "digest", "n", "original", again.alias("again"), F.octet_length(body).alias("size"), segments(body).alias("parts")
     )
-    records.write.option("lineSep", BREAK).option("compression", "gzip").text(folder)
+    records = joined.select("*", F.posexplode("parts").alias("i", "part")).select(record(F.col("i"), F.col("part")).alias("value"))
+    records.write.option("maxRecordsPerFile", 0).option("lineSep", BREAK).option("compression", "gzip").text(folder)
 
 
 def _field(headers: dict[str, str], name: str) -> str | None:
@@ -93,6 +128,14 @@ class _Payload:
         self.headers, self.with_data = headers, with_data
         self.digest, self.size, self.chunk, self.held, self.held_bytes = hashlib.sha1(), 0, 0, [], 0
         self.kind = _field(headers, "WARC-Type")
+        self.goes_on = _field(headers, "WARC-Segment-Number") is not None
+
+    def continued(self, headers: dict[str, str]) -> _Payload:
+        """The same payload, ready for the segment that ``headers`` announce."""
+        if _field(headers, "WARC-Segment-Origin-ID") != _field(self.headers, "WARC-Record-ID"):
+            raise ValueError(f"the next segment of {_field(self.headers, 'WARC-Record-ID')} is missing")
+        self.goes_on = _field(headers, "WARC-Segment-Total-Length") is None
+        return self
 
     def add(self, data: bytes) -> Iterator[tuple]:
         for i in range(0, len(data), CHUNK_BYTES):
@@ -132,6 +175,7 @@ def _chunks(with_data: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         headers: dict[str, str] | None = None
         payload, left, http = None, 0, False
+        parted: _Payload | None = None  # a payload of which more segments follow
         for batch in batches:
             lines, rows, i = batch["value"].to_pylist(), [], 0
             ends = np.cumsum([len(x) + 1 for x in lines])
@@ -145,7 +189,8 @@ def _chunks(with_data: bool):
                         continue
                     left = int(_field(headers, "Content-Length") or 0)
                     http = (_field(headers, "Content-Type") or "").startswith("application/http")
-                    payload, headers = _Payload(headers, with_data), None
+                    payload = parted.continued(headers) if parted else _Payload(headers, with_data)
+                    parted, headers = None, None
                     i += 1
                 elif payload is None:
                     if line.startswith(b"WARC/"):
@@ -165,10 +210,13 @@ def _chunks(with_data: bool):
                     left -= min(left, len(body))
                     i = j + 1
                 if payload is not None and not http and not left:
-                    rows.append(payload.row(True))
+                    if payload.goes_on:
+                        parted = payload
+                    else:
+                        rows.append(payload.row(True))
                     payload = None
             yield packed(rows)
-        if payload is not None or headers is not None:
+        if payload is not None or headers is not None or parted is not None:
             raise ValueError("an archive ends within a record")
 
     return run

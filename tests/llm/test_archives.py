@@ -46,6 +46,21 @@ def test_archives_follow_the_format(spark, scratch):
     assert rest[:size].partition(b"\r\n\r\n")[2] == ROWS[0][2].encode()
 
 
+def test_a_long_line_is_written_and_read_in_pieces(spark, scratch):
+    body = "é" + "0123456789é" * 500_000
+    rows = [(1, "a", "short"), (2, "b", body), (3, "c", body), (4, "d", "\n" * (1 << 20)), (5, "e", "x" * (1 << 21))]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch}/a")
+    lines = b"".join(gzip.decompress(p.read_bytes()) for p in Path(f"{scratch}/a").glob("part-*")).split(b"\n")
+    assert max(map(len, lines)) <= (1 << 20) + 1
+    chunks = read_archives(spark, f"{scratch}/a")
+    pages = {r.page_id: r for r in page_records(chunks).collect()}
+    assert {i: r.payload_bytes for i, r in pages.items()} == {i: len(html.encode()) for i, _, html in rows}
+    assert all(pages[i].payload_digest == digest(html.encode()) for i, _, html in rows) and pages[2].refers_to == 3
+    parts = sorted(chunks.where("record_id = '<urn:page:3>'").select("chunk_no", "data").collect())
+    assert [n for n, _ in parts] == list(range(len(parts))) and b"".join(bytes(d) for _, d in parts) == body.encode()
+    assert max(len(d) for _, d in parts) <= 1 << 20
+
+
 def test_no_pages_and_repeated_ones(spark, scratch):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/a")
     assert read_archives(spark, f"{scratch}/a").collect() == []
