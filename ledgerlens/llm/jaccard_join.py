@@ -6,7 +6,8 @@ band the number of shingles in which two linked sets can differ is bounded by so
 of shingles is partitioned into more than ``k`` parts: linked sets then agree in some parts whole.
 Each set gives a signature per part (small sets: per two parts), and linked sets share one.
 
-Copies of a set count once. The sets that share a signature meet in the family of the least of them,
+Copies of a set count once. Of a very common signature each task sends on only the least set that it met, and the others
+learn afterwards which one is the least of all, so that they never meet in one task. The sets that share a signature meet in the family of the least of them,
 where exact intersections decide. A family too large for one task is dealt out in blocks, and each block meets
 only the family's head and a few other members. As near copies of one text link with some of these, most of the
 family is connected by then; only the sets that are not yet connected with the head still meet all blocks.
@@ -28,6 +29,7 @@ from ledgerlens.session import work_table
 
 PAIRED_PARTS = 3  # up to this many differences, signatures take two parts each
 FLUSH = 1 << 20
+CROWD = 32  # sets of one signature among ``FLUSH`` pairs from which on they learn of its least set by a join
 FAMILY_SHINGLES = 4_000_000
 PIVOTS = 8  # members of a large family that every block meets, about
 
@@ -114,21 +116,34 @@ def _measured(words: int):
     return run
 
 
-def _signed(words: int, percent: int, buckets: int):
-    """Rows of (bucket, packed pairs of signature and set key)."""
+OPEN, LEAST, WAITING = range(3)
+
+
+def crowds(pairs: np.ndarray, crowd: int) -> np.ndarray:
+    """For sorted pairs of signature and set: ``OPEN``, or of a signature with more than ``crowd`` sets, ``LEAST``
+    for the first and ``WAITING`` for the others."""
+    new = np.append(True, pairs[1:, 0] != pairs[:-1, 0])
+    group = np.cumsum(new) - 1
+    return np.where((np.bincount(group) <= crowd)[group], OPEN, np.where(new, LEAST, WAITING))
+
+
+def _signed(words: int, percent: int, buckets: int, crowd: int):
+    """Rows of (bucket, kind, packed pairs of signature and set key); waiting pairs are dealt out by their set."""
 
     def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
         pairs = np.concatenate(parts)
         pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
         pairs = pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))]  # copies of a text come once
-        bucket = ((pairs[:, 0] >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        pairs, bucket = pairs[order], bucket[order]
-        edges = np.flatnonzero(np.diff(bucket, prepend=-1))
-        ends = np.append(edges[1:], len(bucket))
+        kind = crowds(pairs, crowd)
+        place = ((np.where(kind == WAITING, pairs[:, 1], pairs[:, 0]) >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64) * 3 + kind
+        order = np.argsort(place, kind="stable")
+        pairs, place = pairs[order], place[order]
+        edges = np.flatnonzero(np.diff(place, prepend=-1))
+        ends = np.append(edges[1:], len(place))
         return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[edges]), pa.array([pairs[a:b].tobytes() for a, b in zip(edges, ends, strict=True)], pa.binary())],
-            ["bucket", "pairs"],
+            [pa.array((place[edges] // 3).astype(np.int32)), pa.array((place[edges] % 3).astype(np.int32)),
+             pa.array([pairs[a:b].tobytes() for a, b in zip(edges, ends, strict=True)], pa.binary())],
+            ["bucket", "kind", "pairs"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,35 +167,54 @@ def _signed(words: int, percent: int, buckets: int):
 
 
 def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by bucket: every set that shares a signature, with the least set that has it."""
-
-    def met(parts: list[bytes]) -> pa.RecordBatch:
-        pairs = np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 2)
-        order = np.argsort(pairs[:, 0])
-        pairs = pairs[order]
-        new = np.append(True, pairs[1:, 0] != pairs[:-1, 0])
-        group = np.cumsum(new) - 1
-        shared = (np.bincount(group) > 1)[group]
-        pairs, new = pairs[shared], new[shared]
+    """From rows sorted by bucket: every set that shares a signature, with the least set that has it.
+
+    For a very common ``signature`` a row without ``set_key`` names the least set, and rows without ``head`` the
+    sets that wait for it.
+    """
+
+    def met(parts: list[tuple[int, bytes]]) -> pa.RecordBatch:
+        opened, least, waiting = (np.frombuffer(b"".join(p for k, p in parts if k == kind), np.uint64).reshape(-1, 2) for kind in (OPEN, LEAST, WAITING))
+        common, waiting = np.unique(least[:, 0]), waiting.view(np.int64)
+        pairs = np.concatenate([opened, least])
+        pairs = pairs[np.argsort(pairs[:, 0])]
         keys = pairs[:, 1].view(np.int64)
-        starts = np.flatnonzero(new)
-        least = np.minimum.reduceat(keys, starts) if len(starts) else keys
-        head = np.repeat(least, np.diff(np.append(starts, len(keys))))
+        starts = np.flatnonzero(np.append(True, pairs[1:, 0] != pairs[:-1, 0])[: len(pairs)])
+        lows = np.minimum.reduceat(keys, starts) if len(starts) else keys
+        head = np.repeat(lows, np.diff(np.append(starts, len(keys))))
         both = np.unique(np.stack([head, keys], axis=1)[head != keys], axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["head", "set_key"])
+        named = np.isin(pairs[starts, 0], common)
+        no_head, no_set, no_sign = (pa.nulls(n, pa.int64()) for n in (len(waiting), int(named.sum()), len(both)))
+        columns = [
+            [pa.array(both[:, 0]), pa.array(lows[named]), no_head],
+            [pa.array(both[:, 1]), no_set, pa.array(waiting[:, 1])],
+            [no_sign, pa.array(pairs[starts, 0][named].view(np.int64)), pa.array(waiting[:, 0])],
+        ]
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["head", "set_key", "signature"])
 
     bucket, held = None, []
     for batch in batches:
-        for b, pairs in zip(batch["bucket"].to_pylist(), batch["pairs"], strict=True):
+        for b, kind, pairs in zip(batch["bucket"].to_pylist(), batch["kind"].to_pylist(), batch["pairs"], strict=True):
             if b != bucket and held:
                 yield met(held)
                 held = []
             bucket = b
-            held.append(pairs.as_py())
+            held.append((kind, pairs.as_py()))
     if held:
         yield met(held)
 
 
+def families(signed: DataFrame) -> DataFrame:
+    """Distinct pairs of a family's ``head`` and another ``set_key`` in it."""
+    met = work_table(signed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_families, "head long, set_key long, signature long"), "met")
+    pairs = met.where("head is not null and set_key is not null").select("head", "set_key")
+    heads = met.where("set_key is null").select("signature", "head")
+    if not heads.isEmpty():
+        waiting = met.where("head is null").select("signature", "set_key")
+        pairs = pairs.unionByName(join_hot(waiting, heads, "signature", "set_key", "inner").where("head <> set_key").select("head", "set_key"))
+    return work_table(pairs.distinct(), "families")
+
+
 def forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between the given sets that connect all that any links between them connect."""
     if len(sets) == 2:
@@ -332,12 +366,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "distinct-sets",
     )
     buckets = min(1 << 16, max(64, sets.count() // 1000))
-    signed = texts.where("doc_id is not null").select("text").mapInArrow(_signed(words, percent, buckets), "bucket int, pairs binary")
-    pairs = work_table(
-        signed.repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_families, "head long, set_key long").distinct(),
-        "families",
-    )
+    signed = texts.where("doc_id is not null").select("text").mapInArrow(_signed(words, percent, buckets, CROWD), "bucket int, kind int, pairs binary")
+    pairs = families(signed)
     members = pairs.unionByName(pairs.select("head", F.col("head").alias("set_key")).distinct())
     members = members.join(sets.select("set_key", "first_id", "size"), "set_key")
     found = family_links(members, lambda cells: set_links(texts, cells, words, percent))

@@ -41,8 +41,9 @@ def edited(rng, words, n):
     return out
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (1, 60)])
-def test_same_groups_as_all_pairs(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "crowd"), [(4, 85, 32), (5, 80, 32), (1, 60, 32), (4, 85, 1), (1, 60, 2)])
+def test_same_groups_as_all_pairs(spark, monkeypatch, words, percent, crowd):
+    monkeypatch.setattr(jaccard_join, "CROWD", crowd)
     rng = random.Random(percent)
     rows, n = [], 0
     for size in (1, 2, 3, 5, 7, 9, 12, 15, 20, 30, 45, 80, 200, 700):
