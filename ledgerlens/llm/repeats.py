@@ -31,7 +31,9 @@ from ledgerlens.session import work_table
 ANCHOR = 48
 FLUSH = 1 << 19
 HOT = 20_000
-CROWD = 64  # different contexts of an anchor among ``FLUSH`` records from which on its windows are counted
+# Different contexts of an anchor among ``FLUSH`` records from which on its windows are counted. Counting takes a digest
+# for each of some 80 windows of a context, so it is left to anchors with more than 0.4% of all records.
+CROWD = 2048
 WINDOW_ROWS = 1 << 16
 _LOW = np.uint64(0xFFFFFF)
 STATE = np.uint64(60)  # a record's place has its state in these bits and those above:
