@@ -1,4 +1,4 @@
-"""Predictions from the order history: late deliveries, days to pay, and groups of customers that pay alike."""
+"""Predictions from the order history: late deliveries, cancellations, days to pay, and groups of customers that pay alike."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.metrics import AS_OF, LONG_DAYS, days_before, is_overdue, order_day
+from ledgerlens.functions.metrics import AS_OF, LONG_DAYS, days_before, has_coupon, is_cancelled, is_overdue, order_day
 from ledgerlens.operators.delivery import route_links
 from ledgerlens.session import work_table
 from ledgerlens.sources.tables import day_start, distinct_by_id, live_orders, live_rows
@@ -22,6 +22,8 @@ OPEN_DAYS = 7
 LATE_FEATURES = ["weekday", "slot", "weekday_slot", "company_id", "route_id", "driver"]
 HASHED = 1 << 14
 
+CANCEL_FEATURES = ["habit", "log_amount", "no_amount", "coupon"]
+
 KNOWN_AFTER = 60  # days after which an invoice tells how its company pays
 PAYMENT_FEATURES = ["terms", "no_terms", "habit"]
 
@@ -83,6 +85,57 @@ def late_delivery_model(orders: DataFrame, route_orders: DataFrame, routes: Data
     ).orderBy(F.desc("late_chance"), "id")
 
 
+# --- cancellations ------------------------------------------------------------------------------
+
+
+def cancel_features(orders: DataFrame) -> DataFrame:
+    """Live dated orders with what is known of them when they are placed, and whether they were ``cancelled``.
+
+    ``habit`` is the share of the company's orders that were cancelled, as log-odds. It counts orders placed at least
+    ``OPEN_DAYS`` earlier, whose outcome is known by then; a short history is drawn towards one in twenty.
+    """
+    columns = ["company_id", "order_date", "total_amount", "status", "cancelled_at", "coupon_id", "coupon_discount_amount"]
+    amount = F.greatest(F.coalesce(F.col("total_amount").cast("double"), F.lit(0.0)), F.lit(0.0))
+    live = live_orders(orders, columns=columns).where("order_date is not null").select(
+        "id", "company_id", "order_date", order_day().alias("day"), F.when(is_cancelled(), 1.0).otherwise(0.0).alias("cancelled"),
+        F.log1p(amount).alias("log_amount"), F.col("total_amount").isNull().cast("double").alias("no_amount"), has_coupon().cast("double").alias("coupon"),
+    )
+    daily = live.where("company_id is not null").groupBy("company_id", "day").agg(F.sum("cancelled").alias("sum"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("company_id").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -OPEN_DAYS)
+    past = daily.select("company_id", "day", F.sum("sum").over(earlier).alias("sum"), F.sum("n").over(earlier).alias("n"))
+    share = (F.coalesce("sum", F.lit(0.0)) + 1) / (F.coalesce("n", F.lit(0)) + 20)
+    return live.join(past, ["company_id", "day"], "left").select(
+        "id", "company_id", "order_date", "cancelled", F.log(share / (1 - share)).alias("habit"), "log_amount", "no_amount", "coupon"
+    )
+
+
+def fit_cancel_model(known: DataFrame) -> PipelineModel | None:
+    """Logistic regression on :func:`cancel_features`; ``None`` unless some orders were cancelled and some were not."""
+    if known.select("cancelled").distinct().count() < 2:
+        return None
+    assembler = VectorAssembler(inputCols=CANCEL_FEATURES, outputCol="features")
+    regression = LogisticRegression(labelCol="cancelled", regParam=0.0001, maxIter=60)
+    return PipelineModel([assembler, regression.fit(assembler.transform(known))])
+
+
+def cancel_chances(model: PipelineModel | None, orders: DataFrame) -> DataFrame:
+    """Adds ``cancel_chance``; without a model it is NULL."""
+    if model is None:
+        return orders.withColumn("cancel_chance", F.lit(None).cast("double"))
+    return model.transform(orders).withColumn("cancel_chance", vector_to_array("probability")[1])
+
+
+def cancel_risk_model(orders: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """The chance that each live order is cancelled, as it looked when the order was placed.
+
+    The model learns from orders placed earlier than a week before ``as_of``. ``cancelled`` tells what became of the
+    order so far. Orders without a date are left out.
+    """
+    known = work_table(cancel_features(orders), "cancel-features")
+    model = fit_cancel_model(known.where(F.col("order_date") < day_start(days_before(as_of, OPEN_DAYS))))
+    return cancel_chances(model, known).select("id", "company_id", "order_date", (F.col("cancelled") > 0).alias("cancelled"), "cancel_chance")
+
+
 # --- days to pay --------------------------------------------------------------------------------
 
 

@@ -511,6 +511,10 @@ def late_delivery_model(spark: SparkSession, source: str) -> DataFrame:
     return predictions.late_delivery_model(t.orders, t.route_orders, t.routes)
 
 
+def cancel_risk_model(spark: SparkSession, source: str) -> DataFrame:
+    return predictions.cancel_risk_model(_t(spark, source).orders)
+
+
 def payment_delay_model(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return predictions.payment_delay_model(t.orders, t.companies)

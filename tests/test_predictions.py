@@ -57,6 +57,29 @@ def test_later_ratings_change_nothing(spark):
     assert predictions.late_delivery_model(b.orders(spark, *open_), links, routes).first().late_chance is None
 
 
+def test_cancel_chances_hold_for_later_orders(tables):
+    known = predictions.cancel_features(tables.orders).cache()
+    split = day_start(dt.date(2025, 7, 1))
+    model = predictions.fit_cancel_model(known.where(F.col("order_date") < split))
+    rows = np.array(predictions.cancel_chances(model, known.where(F.col("order_date") >= split)).select("cancel_chance", "cancelled").collect())
+    assert len(rows) > 1000 and abs(rows[:, 0].mean() - rows[:, 1].mean()) < 0.02
+
+
+def test_companies_that_cancel_often_are_a_risk(spark):
+    """Company a cancels every other order and b none; what happens within the last week is not known yet."""
+    rows = [
+        {"id": f"{c}{i}", "company_id": c, "order_date": b.ts(f"2025-0{1 + i // 28}-{1 + i % 28:02} 09:00:00"), "status": "cancelled" if c == "a" and i % 2 else "delivered"}
+        for c in "ab" for i in range(140)
+    ]
+    new = [{"id": f"new {c}", "company_id": c, "order_date": b.ts("2025-10-20 09:00:00")} for c in ("a", "b", None)]
+    late = [{"id": f"late{i}", "company_id": "b", "order_date": b.ts("2025-10-19 09:00:00"), "cancelled_at": b.ts("2025-10-19 10:00:00")} for i in range(50)]
+    found = [{r.id: r.cancel_chance for r in predictions.cancel_risk_model(b.orders(spark, *rows, *new, *more)).collect()} for more in ([], late)]
+    assert len(found[0]) == 283 and found[0]["new a"] > 0.35 and found[0]["new b"] < 0.1 and found[0]["new b"] < found[0]["new None"] < found[0]["new a"]
+    assert all(abs(found[1][i] - x) < 1e-6 for i, x in found[0].items())
+    assert {r.cancel_chance for r in predictions.cancel_risk_model(b.orders(spark, *new)).collect()} == {None}
+    assert predictions.cancel_risk_model(b.orders(spark)).collect() == []
+
+
 def invoices(spark, unpaid):
     days = [10, 12, 14, 16, 18, 20, 22, 25] * 4
     paid = [{"id": f"p{i}", "invoice_issue_date": b.d("2025-08-01"), "invoice_paid_at": b.ts("2025-08-01 12:00:00") + dt.timedelta(days=n)} for i, n in enumerate(days)]
