@@ -31,18 +31,23 @@ def shortened(code: Column, most: int) -> Column:
 
 
 def nearest_orders(entries: DataFrame, orders: DataFrame, edits: int) -> DataFrame:
-    """For entries with an order within exactly ``edits`` edits: the first and the last id of such orders.
+    """For entries with an order within exactly ``edits`` edits: the first and the last ``place`` of such orders.
 
     Two codes within ``edits`` edits of each other have a text in common that is left of both when as many
-    characters are deleted. Only orders of the company that share one are compared.
+    characters are deleted. Such texts are many times the orders, so they are made only for orders of a company
+    and day that some entry may mean, and only those that share one are compared.
     """
-    a = entries.select("entry_id", "company_id", "load_date", "code", F.explode(shortened(F.col("code"), edits)).alias("left"))
-    b = orders.select(
-        F.col("id").alias("order_id"), "company_id", "day", F.col("code").alias("order_code"), F.explode(shortened(F.col("code"), edits)).alias("left")
-    )
-    near = F.date_diff("load_date", "day").between(0, MAX_DAYS) & (F.levenshtein("code", "order_code") == edits)
-    return a.join(b, ["company_id", "left"]).where(near).groupBy("entry_id").agg(
-        F.lit(edits).alias("edits"), F.min("order_id").alias("first"), F.max("order_id").alias("last")
+    def texts(code: str) -> Column:
+        return F.explode(shortened(F.col(code), edits)).alias("left")
+
+    days = F.explode(F.sequence(F.date_sub("load_date", MAX_DAYS), "load_date")).alias("day")
+    a = entries.select("entry_id", "company_id", "code", days)
+    b = orders.select("place", "company_id", "day", F.col("code").alias("order_code"))
+    if edits:
+        b = b.join(a.select("company_id", "day").distinct(), ["company_id", "day"], "left_semi")
+    pairs = a.select("*", texts("code")).join(b.select("*", texts("order_code")), ["company_id", "day", "left"])
+    return pairs.where(F.levenshtein("code", "order_code", edits) == edits).groupBy("entry_id").agg(
+        F.lit(edits).alias("edits"), F.min("place").alias("first"), F.max("place").alias("last")
     )
 
 
@@ -63,7 +68,9 @@ def match_sheets(sheets: DataFrame, orders: DataFrame) -> DataFrame:
     numbers = live_orders(orders, columns=["company_id", "order_date", "order_number"]).select(
         "id", "company_id", order_day().alias("day"), number_code("order_number").alias("code")
     )
-    numbers = work_table(numbers.where("company_id is not null"), "order-codes")
+    # numbers in the place of ids keep the smallest and largest per entry in a hash table, without a sort of all pairs
+    numbers = numbers.where("company_id is not null").withColumn("place", F.monotonically_increasing_id())
+    numbers = work_table(numbers, "order-codes")
     longest = numbers.agg(F.max(F.length("code"))).first()[0] or 0
     left = entries.where((F.col("code") != "") & (F.length("code") <= longest + MAX_EDITS))
     found = None
@@ -71,12 +78,10 @@ def match_sheets(sheets: DataFrame, orders: DataFrame) -> DataFrame:
         near = work_table(nearest_orders(left, numbers, edits), f"sheets-{edits}-edits")
         found = near if found is None else found.unionByName(near)
         left = left.join(near, "entry_id", "left_anti")
-    one = F.col("first") == F.col("last")
-    return entries.join(found, "entry_id", "left").select(
-        "entry_id", "route_id",
-        F.when(F.col("edits").isNull(), "NONE").when(one, "MATCHED").otherwise("AMBIGUOUS").alias("outcome"),
-        "edits", F.when(one, F.col("first")).alias("order_id"),
-    )
+    single = numbers.select(F.col("place").alias("first"), F.col("place").alias("last"), F.col("id").alias("order_id"))
+    found = found.join(single, ["first", "last"], "left")
+    outcome = F.when(F.col("edits").isNull(), "NONE").when(F.col("order_id").isNull(), "AMBIGUOUS").otherwise("MATCHED")
+    return entries.join(found, "entry_id", "left").select("entry_id", "route_id", outcome.alias("outcome"), "edits", "order_id")
 
 
 def sheet_links(matches: DataFrame, orders: DataFrame) -> DataFrame:

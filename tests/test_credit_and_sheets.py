@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerlens.operators.credit import orders_despite_credit_hold
-from ledgerlens.operators.route_links import match_sheets, number_code, sheet_links
+from ledgerlens.operators.route_links import match_sheets, nearest_orders, number_code, sheet_links
 from ledgerlens.sources.schemas import LOADING_SHEETS
 from tests import builders as b
 
@@ -65,3 +65,10 @@ def test_planted_typing_errors(spark, typed, outcome, edits, order):
     got = match_sheets(spark.createDataFrame(rows, LOADING_SHEETS), orders)
     assert [tuple(r) for r in got.collect()] == [("s", "r1", outcome, edits, order)]
     assert [tuple(r) for r in sheet_links(got, orders).collect()] == ([("r1", "ORD-10002389")] if order else [])
+
+
+def test_only_orders_that_an_entry_may_mean_are_compared_by_similar_texts(spark):
+    entries = spark.createDataFrame([], "entry_id string, company_id string, load_date date, code string")
+    orders = spark.createDataFrame([], "place bigint, company_id string, day date, code string")
+    plan = nearest_orders(entries, orders, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "SortAggregate" not in plan
