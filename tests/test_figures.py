@@ -76,3 +76,14 @@ def test_no_orders(spark, scratch):
     assert table.figures().count() == 0
     table.take(b.orders(spark), b.lines(spark), DAYS[0])
     assert table.figures().count() == 0
+
+
+def test_lines_are_shuffled_once_for_their_changes(spark, scratch):
+    table = DailyFigures(spark, f"{scratch}/figures")
+    (orders, lines), (_, next_lines), _ = exports(spark)
+    table.take(orders, lines, DAYS[0])
+    changes = table._changed_lines(next_lines)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.id, r.old and r.old.order_id, r.new and r.new.order_id) for r in changes.collect()} == {
+        ("x", "a", None), ("x", None, "a"), ("y", "b", None), ("y", None, "a"),
+    }
